@@ -27,6 +27,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.range(0, 1, numPartitions=1).select(F.inline(records))
 
 
+def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add or replace columns whose expressions are too costly to be evaluated twice.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, once for
+    every mention. It cannot do so with the output of a generator, even one that yields a single row.
+    """
+    entry = F.struct(*(value.alias(name) for name, value in values.items()))
+    return rows.select(*(column(name) for name in rows.columns if name not in values), F.inline(F.array(entry)))
+
+
 def report_field(*path: str) -> Column:
     """A section of a bureau report, or one field of it. A history's field is a list of values."""
     return F.col(".".join(("data", REPORT_ROOT, *path)))

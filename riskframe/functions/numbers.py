@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*\z"
 DECIMAL_PATTERN = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
+_ZERO_PATTERN = r"^\s*[+-]?(?:0+(?:\.0*)?|\.0+)(?:[eE][+-]?[0-9]+)?\s*\z"
 
 # Characters that decorate an amount of money.
 CURRENCY_MARKS = "$,"
@@ -29,19 +30,25 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """Read a decimal number that has a whole value, such as '24.0' or '2.4e1', keeping all 64 bits."""
-    magnitude = F.abs(text.try_cast("double"))
+    in_range = text.rlike(DECIMAL_PATTERN) & F.abs(text.try_cast("double")).between(1, 2.0**63)
     exact = text.try_cast("decimal(38,19)")
     return (
         F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
-        .when(~text.rlike(DECIMAL_PATTERN), None)
-        .when(magnitude == 0, 0)
-        .when(magnitude.between(1, 2.0**63) & (exact % 1 == 0), exact.try_cast("bigint"))
+        .when(text.rlike(_ZERO_PATTERN), 0)
+        .when(in_range & (exact % 1 == 0), exact.try_cast("bigint"))
     )
 
 
+def without_currency_marks(text: Column) -> Column:
+    """An amount's text with every one of ``CURRENCY_MARKS`` removed."""
+    for mark in CURRENCY_MARKS:
+        text = F.replace(text, F.lit(mark))
+    return text
+
+
 def parse_currency(text: Column) -> Column:
     """Read an amount such as '$-1,250.50' as a double."""
-    return parse_decimal(F.translate(text, CURRENCY_MARKS, ""))
+    return parse_decimal(without_currency_marks(text))
 
 
 def nan_to_null(number: Column) -> Column:

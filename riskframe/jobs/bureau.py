@@ -13,15 +13,22 @@ from riskframe.schemas import BUREAU_REPORTS
 from riskframe.sources.deliveries import SCAN_COLUMNS, accepted, read_files, rejected
 from riskframe.sources.json_files import scan_report_bodies
 from riskframe.sources.stored import KeyedTable, no_rows
-from riskframe.sources.tables import quarantine_beside, write_csv, write_table
+from riskframe.sources.tables import over_all_cores, quarantine_beside, write_csv, write_table
 from riskframe.workspace import cached
 
+# Spark hides the value of any setting with "secret" in its name from its logs.
+MASKING_SECRET_SETTING = "spark.riskframe.masking.secret"
+
+
+def _spread(reports: DataFrame) -> DataFrame:
+    return over_all_cores(reports, "report_id")
+
 
 def extract_features(
     spark: SparkSession, input_path: str, output_path: str, as_of: datetime, quarantine_path: str | None = None
 ) -> DataFrame:
     """Turn bureau JSON files into the 48-column feature table and write it as CSV."""
-    scan = scan_report_bodies(read_files(spark.read, input_path))
+    scan = scan_report_bodies(read_files(spark, input_path))
     with cached(feature_table(scan, as_of, keep=(*SCAN_COLUMNS, "application_id"))) as features:
         write_table(rejected(features), quarantine_path or quarantine_beside(output_path))
         return write_csv(accepted(features), output_path)
@@ -31,14 +38,14 @@ def ingest_reports(
     spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None = None
 ) -> DataFrame:
     """Read bureau JSON files into a nested Parquet table that says which file each report came from."""
-    with cached(scan_report_bodies(read_files(spark.read, input_path))) as scan:
+    with cached(scan_report_bodies(read_files(spark, input_path))) as scan:
         write_table(rejected(scan), quarantine_path or quarantine_beside(output_path))
         return write_table(accepted(scan, keep=("file_id", "record_no")), output_path)
 
 
 def build_feature_table(spark: SparkSession, reports_path: str, output_path: str, as_of: datetime) -> DataFrame:
     """Write the features of every stored report as a Parquet table."""
-    return write_table(feature_table(spark.read.parquet(reports_path), as_of), output_path)
+    return write_table(feature_table(_spread(spark.read.parquet(reports_path)), as_of), output_path)
 
 
 def validate_reports(spark: SparkSession, reports_path: str, quarantine_path: str) -> DataFrame:
@@ -48,9 +55,15 @@ def validate_reports(spark: SparkSession, reports_path: str, quarantine_path: st
     return bureau_records.validation_summary(reports, invalid)
 
 
-def mask_reports(spark: SparkSession, reports_path: str, output_path: str, secret: str) -> DataFrame:
-    """Write a copy of the stored reports in which phone numbers are replaced by keyed tokens."""
-    return write_table(masking.mask_reports(spark.read.parquet(reports_path), secret), output_path)
+def mask_reports(spark: SparkSession, reports_path: str, output_path: str) -> DataFrame:
+    """Write a copy of the stored reports in which phone numbers are replaced by keyed tokens.
+
+    The key is the Spark setting spark.riskframe.masking.secret, so that it need not stand in a command.
+    """
+    secret = spark.conf.get(MASKING_SECRET_SETTING, None)
+    if not secret:
+        raise ValueError(f"Set {MASKING_SECRET_SETTING} to mask phone numbers.")
+    return write_table(masking.mask_reports(_spread(spark.read.parquet(reports_path)), secret), output_path)
 
 
 class FeatureStore:
@@ -80,5 +93,5 @@ def upsert_features(
     """Merge reports into the stored table of current features and return that table."""
     store = FeatureStore(spark, table_path, as_of)
     for reports in consecutive_batches(spark.read.schema(BUREAU_REPORTS).parquet(reports_path), "report_id", batches):
-        store.upsert(reports)
+        store.upsert(_spread(reports))
     return store.current.read()

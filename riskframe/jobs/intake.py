@@ -17,8 +17,8 @@ def audit_files(
 ) -> DataFrame:
     """Give each delivered file a status and its counts, and quarantine the files and lines that fail."""
     scans = {
-        "bureau_files": scan_report_bodies(read_files(spark.read, bureau_path)),
-        "training_files": scan_csv(spark, training_path, training_layout()),
+        "bureau_files": scan_report_bodies(read_files(spark, bureau_path)),
+        "training_files": scan_csv(spark, training_path, training_layout(check_label=False)),
         "scoring_files": scan_csv(spark, scoring_path, application_layout()),
     }
     verdicts = (scan.select(F.lit(name).alias("source_table"), *SCAN_COLUMNS) for name, scan in scans.items())

@@ -144,6 +144,7 @@ def permutation_importance(
 def fairness(scored: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Decisions and errors for each value of each attribute, with null as a value of its own."""
     defaulted, flagged = F.col(LABEL) == 1, F.col(PREDICTION) == 1
+    repaid_count = F.col("application_count") - F.col("default_count")
     return (
         stacked(labelled(scored), {name: F.col(name) for name in attributes}, LABEL, PREDICTION)
         .groupBy(F.col("column_name").alias("attribute"), F.col("value").alias("group_value"))
@@ -157,7 +158,7 @@ def fairness(scored: DataFrame, attributes: Sequence[str]) -> DataFrame:
             {
                 "flagged_rate": (F.col("true_positives") + F.col("false_positives")) / F.col("application_count"),
                 "true_positive_rate": F.try_divide("true_positives", "default_count"),
-                "false_positive_rate": F.try_divide("false_positives", F.col("application_count") - F.col("default_count")),
+                "false_positive_rate": F.try_divide("false_positives", repaid_count),
             }
         )
     )

@@ -20,6 +20,8 @@ PROBABILITY = "Probability_Default"
 DECISION_THRESHOLD = 0.5
 
 NUMBER_BINS = 32
+# However small the table, a level with this share of its rows can get a leaf of its own.
+LARGEST_LEAF_MINIMUM = 0.05
 # Every level of every tree is a Spark job, so a task should have enough rows to outweigh its launch.
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 2_000_000
@@ -40,11 +42,11 @@ class Boosting:
     seed: int = 42
     # MLlib does not shrink the values of small leaves, so deep trees would memorise their rows. A leaf
     # must hold this many times the square root of the row count: more data, finer and surer leaves.
-    leaf_size_factor: float = 5.0
+    leaf_size_factor: float = 7.0
 
     def min_leaf_share(self, row_count: int) -> float:
-        """The least share of the training rows in a leaf; capped so that small tables can still split."""
-        return min(self.leaf_size_factor / math.sqrt(row_count), 0.1)
+        """The least share of the training rows in a leaf."""
+        return min(self.leaf_size_factor / math.sqrt(row_count), LARGEST_LEAF_MINIMUM)
 
 
 def preparation(features: Sequence[str] = LOAN_FEATURES, fill: bool = True, interactions: bool = False) -> Pipeline:
@@ -90,7 +92,7 @@ def fit_trees(examples: DataFrame, boosting: Boosting) -> GBTClassificationModel
     if most_categories > example_count:
         # MLlib refuses more categories than examples. It can still split their codes as numbers.
         examples = examples.withMetadata(FEATURE_VECTOR, {"categories": "as numbers"})
-    return GBTClassifier(
+    classifier = GBTClassifier(
         featuresCol=FEATURE_VECTOR,
         labelCol=LABEL,
         weightCol=_WEIGHT,
@@ -104,7 +106,8 @@ def fit_trees(examples: DataFrame, boosting: Boosting) -> GBTClassificationModel
         maxBins=max(NUMBER_BINS, most_categories),
         checkpointInterval=5,
         seed=boosting.seed,
-    ).setRawPredictionCol("_margins").setProbabilityCol(_CLASS_PROBABILITIES).fit(examples)
+    )
+    return classifier.setRawPredictionCol("_margins").setProbabilityCol(_CLASS_PROBABILITIES).fit(examples)
 
 
 def train_model(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskframe.functions import arrays
 from riskframe.functions.columns import history_values, report_field
 from riskframe.functions.dates import days_between, parse_compact_date, parse_date, parse_date_time, wall_clock
-from riskframe.functions.numbers import parse_currency, parse_decimal, parse_integer
+from riskframe.functions.numbers import parse_decimal, parse_integer, without_currency_marks
 from riskframe.operators.bureau_records import latest_reports
 from riskframe.schemas import BAD_COUNTERS, GOOD_COUNTERS
 
@@ -171,7 +171,9 @@ def delinquency(as_of: AsOf) -> Block:
 
 def credit_agreements() -> Block:
     """Accounts by status, their mean balance and total term, and the number of lenders."""
-    balances = F.transform(history_values("creditagreementsummary", "currentbalanceamt"), parse_currency)
+    # Two steps, since a lambda would strip the text again for each mention in the parser.
+    amounts = F.transform(history_values("creditagreementsummary", "currentbalanceamt"), without_currency_marks)
+    balances = F.transform(amounts, parse_decimal)
     terms = F.transform(history_values("creditagreementsummary", "loanduration"), parse_decimal)
     lenders = history_values("creditagreementsummary", "subscribername")
     accounts = _all_accounts()

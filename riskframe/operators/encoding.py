@@ -83,7 +83,8 @@ def encode_ranks(
 
 
 def _levels_reached(rows: DataFrame, levels: DataFrame, name: str) -> DataFrame:
-    values = rows.select(name, F.lit(0).alias("is_level")).dropna()
-    merged = values.union(levels.withColumn("is_level", F.lit(1))).groupBy(name).agg(F.max("is_level").alias("is_level"))
+    """Each distinct value of a column with the number of levels at or below it."""
+    values = rows.select(name, F.lit(0).alias("is_level")).dropna().union(levels.withColumn("is_level", F.lit(1)))
+    merged = values.groupBy(name).agg(F.max("is_level").alias("is_level"))
     placed = running_totals(merged.withColumn("column_name", F.lit(name)), "column_name", name, ["is_level"])
     return placed.select(name, F.col("is_level_before") + F.col("is_level"))

@@ -75,11 +75,12 @@ def missingness_test(rows: DataFrame, columns: Sequence[str], label: str = LABEL
     """
     cells = [F.col(name) for name in _CELLS.values()]
     tested = F.least(*cells) > 0
+    chi2 = F.when(tested, yates_chi2(*cells))
     untested_p_value = F.when(F.col("missing_share") > UNTESTED_MISSING_SHARE, 0.0).otherwise(1.0)
     verdict = F.when(F.col("p_value") < SIGNIFICANCE_LEVEL, MUST_IMPUTE).otherwise(NOT_NECESSARY)
     return (
         _gap_counts(rows, columns, label)
-        .select("column_name", "missing_share", tested.alias("tested"), F.when(tested, yates_chi2(*cells)).alias("chi2"))
+        .select("column_name", "missing_share", tested.alias("tested"), chi2.alias("chi2"))
         .withColumn("p_value", F.coalesce(chi2_tail(F.col("chi2")), untested_p_value))
         .withColumn("verdict", verdict)
     )
@@ -194,4 +195,5 @@ def flags_as_rows(flagged: DataFrame, columns: Sequence[str], key: str) -> DataF
 def flags_as_text(flagged: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace the flags of ``columns`` with ``missing_flags``, the raised ones' names joined by commas."""
     raised = F.filter(_flag_entries(columns), lambda entry: entry["flag"] == 1)["flag_name"]
-    return flagged.withColumn("missing_flags", F.array_join(raised, ",")).drop(*(name + FLAG_SUFFIX for name in columns))
+    listed = flagged.withColumn("missing_flags", F.array_join(raised, ","))
+    return listed.drop(*(name + FLAG_SUFFIX for name in columns))

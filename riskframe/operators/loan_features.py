@@ -36,22 +36,20 @@ def _has(rows: DataFrame, *names: str) -> bool:
     return set(names) <= set(rows.columns)
 
 
+def _duration_fields(rows: DataFrame) -> dict[str, str]:
+    return {prefix: name for prefix, name in DURATION_FIELDS.items() if _has(rows, name)}
+
+
 def add_duration_months(rows: DataFrame) -> DataFrame:
     """Add ``employment_months`` and ``residence_months``."""
-    return rows.withColumns(
-        {f"{prefix}_months": duration_months(F.col(name)) for prefix, name in DURATION_FIELDS.items() if _has(rows, name)}
-    )
+    fields = _duration_fields(rows)
+    return rows.withColumns({f"{prefix}_months": duration_months(F.col(name)) for prefix, name in fields.items()})
 
 
 def add_duration_ordinals(rows: DataFrame) -> DataFrame:
     """Replace the two free-text durations with their months, as a number and as a category label."""
-    months = add_duration_months(rows)
-    labels = {
-        f"{prefix}_ordinal": as_label(F.col(f"{prefix}_months"))
-        for prefix, name in DURATION_FIELDS.items()
-        if _has(rows, name)
-    }
-    return months.withColumns(labels).drop(*DURATION_FIELDS.values())
+    labels = {f"{prefix}_ordinal": as_label(F.col(f"{prefix}_months")) for prefix in _duration_fields(rows)}
+    return add_duration_months(rows).withColumns(labels).drop(*DURATION_FIELDS.values())
 
 
 def regroup_installment_plan(rows: DataFrame, name: str = "installment_plan") -> DataFrame:
@@ -133,7 +131,7 @@ def add_job_interactions(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
 def job_interactions_as_rows(rows: DataFrame, levels: Sequence[str], key: str) -> DataFrame:
     """The indicators and products as one row per input row and level, in a shape fixed for any levels."""
     level = F.col("level")
-    return rows.select(key, "job", "foreign_worker", F.explode(constant(list(levels), "array<string>")).alias("level")).select(
+    return rows.withColumn("level", F.explode(constant(list(levels), "array<string>"))).select(
         key,
         F.concat(F.lit("job_"), level, F.lit("_AND_foreign")).alias("feature_name"),
         _is_foreign_worker().alias("is_foreign_worker"),

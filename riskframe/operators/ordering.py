@@ -21,9 +21,11 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
 
     Rows that tie take consecutive numbers, and even a huge tie is spread over several slices.
     """
+    # Adaptive execution merges slices by their compressed size, which would gather the copies again.
+    slice_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = staged(
         rows.withColumn(SLICE, F.spark_partition_id())
-        .repartitionByRange(*order, SLICE)
+        .repartitionByRange(slice_count, *order, SLICE)
         .sortWithinPartitions(*order)
         .withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}),
         "numbered",
@@ -61,9 +63,7 @@ def running_totals(rows: DataFrame, series: str, order: str, amounts: Sequence[s
     )
 
     through_row = Window.partitionBy(series, SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(F.broadcast(offsets), [series, SLICE]).withColumns(
-        {
-            f"{name}_before": F.col(f"{name}_before") + F.sum(name).over(through_row) - F.col(name)
-            for name in amounts
-        }
-    ).drop(SLICE)
+    before = {
+        f"{name}_before": F.col(f"{name}_before") + F.sum(name).over(through_row) - F.col(name) for name in amounts
+    }
+    return sliced.join(F.broadcast(offsets), [series, SLICE]).withColumns(before).drop(SLICE)

@@ -13,20 +13,21 @@ from riskframe.operators import lenders, links, masking
 from riskframe.operators.correlation import pairwise_correlations
 from riskframe.operators.screening import label_correlations
 from riskframe.schemas import LABEL
-from riskframe.sources.tables import read_table, table_path
+from riskframe.sources.tables import over_all_cores, read_table, table_path
 from riskframe.workspace import new_folder
 
 # The reporting moment of these queries. The jobs and operators take it as an argument.
 AS_OF = datetime(2024, 2, 1, 12)
 
-# Spark hides the value of any setting with "secret" in its name from its logs.
-MASKING_SECRET_SETTING = "spark.riskframe.masking.secret"
-
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bureau_reports")
 
 
+def _latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.latest_features(over_all_cores(_reports(spark, data_dir), "report_id"), AS_OF)
+
+
 def json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports with one column per field, named by its path; histories stay lists."""
     return records.flatten_reports(_reports(spark, data_dir))
@@ -122,12 +123,11 @@ def bureau_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_phone_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the reports with their phone numbers masked, and list the masked values.
 
-    Without ``MASKING_SECRET_SETTING`` a random secret is drawn, and tokens match only within the session.
+    If no masking secret is set, a random one is drawn and tokens match only within this session.
     """
-    if not spark.conf.get(MASKING_SECRET_SETTING, None):
-        spark.conf.set(MASKING_SECRET_SETTING, secrets.token_hex(32))
-    secret = spark.conf.get(MASKING_SECRET_SETTING)
-    masked = jobs.mask_reports(spark, table_path(data_dir, "bureau_reports"), new_folder(spark, "masked"), secret)
+    if not spark.conf.get(jobs.MASKING_SECRET_SETTING, None):
+        spark.conf.set(jobs.MASKING_SECRET_SETTING, secrets.token_hex(32))
+    masked = jobs.mask_reports(spark, table_path(data_dir, "bureau_reports"), new_folder(spark, "masked"))
     return masking.masked_numbers(masked)
 
 
@@ -158,12 +158,12 @@ def linked_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bureau_feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bureau feature's mean per class and its correlation with default."""
-    latest = features.latest_features(_reports(spark, data_dir), AS_OF)
+    latest = _latest_features(spark, data_dir)
     labels = read_table(spark, data_dir, "loan_history").select("application_id", LABEL)
     return label_correlations(latest.join(labels, "application_id"), features.quantitative_features(latest))
 
 
 def bureau_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of bureau features, to find the redundant ones."""
-    latest = features.latest_features(_reports(spark, data_dir), AS_OF)
+    latest = _latest_features(spark, data_dir)
     return pairwise_correlations(latest, features.quantitative_features(latest))

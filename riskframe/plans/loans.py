@@ -30,7 +30,8 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream applications and notices together and keep a table of the labelled applications."""
-    applications, notices = (replay(spark, table_path(data_dir, name)) for name in ("loan_applications", "loan_outcomes"))
+    applications = replay(spark, table_path(data_dir, "loan_applications"))
+    notices = replay(spark, table_path(data_dir, "loan_outcomes"))
     return loan_streams.attach_labels(spark, applications, notices, new_folder(spark, "labels")).result()
 
 
@@ -53,12 +54,14 @@ def ordinal_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = {f"{prefix}_months": f"{prefix}_rank" for prefix in DURATION_FIELDS}
     levels = encoding.learn_levels(loan_features.add_duration_months(_history(spark, data_dir)), list(ranks))
     encoded = encoding.encode_ranks(loan_features.add_duration_ordinals(_applications(spark, data_dir)), levels, ranks)
-    return encoded.select("application_id", *(f"{prefix}_{form}" for prefix in DURATION_FIELDS for form in ("ordinal", "rank")))
+    names = (f"{prefix}_{form}" for prefix in DURATION_FIELDS for form in ("ordinal", "rank"))
+    return encoded.select("application_id", *names)
 
 
 def regroup_installment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's installment plan, with bank and store plans merged into one category."""
-    return loan_features.regroup_installment_plan(_history(spark, data_dir).select("application_id", "installment_plan"))
+    plans = _history(spark, data_dir).select("application_id", "installment_plan")
+    return loan_features.regroup_installment_plan(plans)
 
 
 def loan_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

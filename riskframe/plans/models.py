@@ -43,7 +43,8 @@ def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the default model, then load it to score the application CSV files into CSV."""
     model_path = new_folder(spark, "model")
     jobs.train_default_model(spark, table_path(data_dir, "training_files"), model_path)
-    return jobs.score_applications(spark, model_path, table_path(data_dir, "scoring_files"), new_folder(spark, "scores"))
+    input_path = table_path(data_dir, "scoring_files")
+    return jobs.score_applications(spark, model_path, input_path, new_folder(spark, "scores"))
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
+from riskframe.functions.columns import computed_once
 from riskframe.functions.text import is_blank
 from riskframe.schemas import HISTORIES, REPORT_ROOT, SECTION_TYPES
 from riskframe.sources.deliveries import EMPTY_FILE
@@ -60,23 +61,17 @@ def scan_report_bodies(files: DataFrame) -> DataFrame:
         F.try_variant_get("document", "$", f"array<{_ENVELOPE}>"),
         F.array(F.try_variant_get("document", "$", _ENVELOPE)),
     )
-    reason = (
-        F.when(F.col("document").isNull(), F.when(is_blank(F.col("body")), EMPTY_FILE).otherwise(INVALID_JSON))
-        .when(F.exists("envelopes", F.isnull), NOT_REPORTS)
-    )
-    reports = (
-        _with_document(files)
-        .withColumn("envelopes", envelopes)
-        .withColumn("reason", reason)
-        .withColumn("content", F.when(F.col("reason").isNotNull(), F.col("body")))
-        .select(
-            "file_id",
-            "file_name",
-            "reason",
-            "content",
-            F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("envelopes"))).alias("record_no", "report"),
-        )
+    unparsed = F.when(is_blank(F.col("body")), EMPTY_FILE).otherwise(INVALID_JSON)
+    reason = F.when(F.col("document").isNull(), unparsed).when(F.exists("envelopes", F.isnull), NOT_REPORTS)
+    readable = F.col("reason").isNull()
+    reports = computed_once(_with_document(files).withColumn("envelopes", envelopes), reason=reason).select(
+        "file_id",
+        "file_name",
+        "reason",
+        F.when(~readable, F.col("body")).alias("content"),
+        F.when(readable, F.col("envelopes")).alias("envelopes"),
     )
+    reports = reports.select("*", F.posexplode_outer("envelopes").alias("record_no", "report")).drop("envelopes")
 
     given_id = F.col("report.application_id")
     application_id = F.when(F.schema_of_variant(given_id) == "BIGINT", F.try_variant_get(given_id, "$", "bigint"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from riskframe.functions.dates import month_label
+from riskframe.functions.dates import month_label, month_start
 from riskframe.workspace import cached
 
 _MONTH = "month"
@@ -75,7 +75,7 @@ class InsertOnlyTable:
     time_column: str
 
     def _month(self) -> Column:
-        return F.coalesce(month_label(F.col(self.time_column)), F.lit(UNDATED))
+        return F.coalesce(month_label(F.col(self.time_column)), F.lit(UNDATED)).alias(_MONTH)
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or only those of ``months``."""
@@ -87,12 +87,13 @@ class InsertOnlyTable:
 
     def insert(self, rows: DataFrame) -> list[str]:
         """Store the rows whose key is new. Return the batch's months, whose number the calendar bounds."""
-        with cached(rows.select(*self.schema.names, self._month().alias(_MONTH))) as batch:
-            months = [month for (month,) in batch.select(_MONTH).distinct().collect()]
-            if months:
-                stored_keys = self.read(months).select(self.key)
-                unseen = batch.dropDuplicates([self.key]).join(stored_keys, self.key, "left_anti")
-                unseen.hint("rebalance", _MONTH).write.parquet(self.path, mode="append", partitionBy=_MONTH)
+        first_days = rows.select(month_start(F.col(self.time_column)).alias(self.time_column)).distinct()
+        months = [month for (month,) in first_days.select(self._month()).collect()]
+        if months:
+            stored_keys = self.read(months).select(self.key)
+            unseen = rows.select(self.schema.names).dropDuplicates([self.key]).join(stored_keys, self.key, "left_anti")
+            by_month = unseen.select("*", self._month()).hint("rebalance", _MONTH)
+            by_month.write.parquet(self.path, mode="append", partitionBy=_MONTH)
         return months
 
 

@@ -1,5 +1,7 @@
 """Plain Parquet and CSV tables."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # RFC 4180 quoting that leaves text as it is. Null is an empty field and empty text is "".
@@ -27,6 +29,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def over_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a small table by a unique ``key`` before costly work on each row; leave a large one alone.
+
+    A Parquet row group is read by one task, so a table of a few compact files would keep most cores idle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = len(scan.inputFiles()) < cores and scan.select(key).rdd.getNumPartitions() <= cores
+    return scan.repartition(cores, key) if is_small else scan
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
     rows.write.mode("overwrite").parquet(path)
@@ -37,5 +49,5 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the folder of CSV files at ``path``, each with a header, and return it as stored."""
     rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
     # The reader takes "" for null unless it is given some other null marker; this one is never written.
-    reader = rows.sparkSession.read.options(**_CSV_DIALECT, multiLine=True, nullValue="\uffff")
+    reader = rows.sparkSession.read.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
     return reader.schema(rows.schema).csv(path)

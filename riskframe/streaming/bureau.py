@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.bureau_features import feature_table
-from riskframe.sources.deliveries import SCAN_COLUMNS, accepted, read_files, rejected
+from riskframe.sources.deliveries import SCAN_COLUMNS, accepted, rejected, stream_files
 from riskframe.sources.json_files import scan_report_bodies
 from riskframe.sources.stored import BatchLog
 from riskframe.streaming.feeds import Feed, RunningJob, start
@@ -20,7 +20,7 @@ def extract_features(
     spark: SparkSession, feed: Feed, table_path: str, as_of: datetime, interval: str | None = None
 ) -> RunningJob:
     """Append the features of arriving JSON files to a table, and unreadable files to its quarantine."""
-    reports = scan_report_bodies(read_files(feed.reader(spark), feed.path))
+    reports = scan_report_bodies(stream_files(feed.reader(spark), feed.path))
     scan = feature_table(reports, as_of, keep=(*SCAN_COLUMNS, "application_id"))
     features = BatchLog(spark, f"{table_path}/features", _feature_rows(scan).schema)
     quarantine = BatchLog(spark, f"{table_path}/quarantine", rejected(scan).schema)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskframe.functions.columns import constant
 from riskframe.functions.dates import days_between, week_start
@@ -12,15 +13,27 @@ from riskframe.schemas import LABEL, LOAN_APPLICATIONS, LOAN_FEATURES, LOAN_OUTC
 from riskframe.sources.stored import InsertOnlyTable, KeyedTable
 from riskframe.streaming.feeds import Feed, RunningJob, keep_summary, start
 
+_DECISIONS = (
+    StructType()
+    .add("application_id", "long")
+    .add("submitted_at", "timestamp_ntz")
+    .add(PREDICTION, "integer")
+    .add(PROBABILITY, "double")
+)
+
 
 def score_applications(
     spark: SparkSession, model_path: str, feed: Feed, table_path: str, interval: str | None = None
 ) -> RunningJob:
     """Append one decision per arriving application to a table, using a saved model."""
-    scored = score(load_model(model_path), feed.read(spark, LOAN_APPLICATIONS))
-    stream = scored.select("application_id", "submitted_at", PREDICTION, PROBABILITY)
-    decisions = InsertOnlyTable(spark, f"{table_path}/decisions", stream.schema, "application_id", "submitted_at")
-    return RunningJob(start(stream, lambda batch, _: decisions.insert(batch), table_path, interval), decisions.read)
+    model = load_model(model_path)
+
+    def decide(applications: DataFrame) -> DataFrame:
+        return score(model, applications).select("application_id", "submitted_at", PREDICTION, PROBABILITY)
+
+    stream = feed.read(spark, LOAN_APPLICATIONS)
+    table = InsertOnlyTable(spark, f"{table_path}/decisions", _DECISIONS, "application_id", "submitted_at")
+    return RunningJob(start(stream, lambda batch, _: table.insert(decide(batch)), table_path, interval), table.read)
 
 
 def _one_row_per_application(facts: DataFrame) -> DataFrame:

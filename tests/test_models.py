@@ -20,9 +20,9 @@ from riskframe.plans.bureau import AS_OF
 from riskframe.schemas import LOAN_APPLICATIONS, LOAN_FEATURES, LOAN_HISTORY
 from riskframe.sources.tables import read_table, table_path
 from riskframe.streaming import loans as streams
+from tests.interruptions import run_in_three_sittings
 from tests.plain_readers import read_csv
 from tests.support import assert_rows, frame, physical_plan, records, run_sql, table_rows, tuples
-from tests.test_restarts import run_in_three_sittings
 
 # For the tests that need a model of their own. The shared ``model`` has the production settings.
 FEW_TREES = Boosting(trees=8, max_depth=4)

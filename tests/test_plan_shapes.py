@@ -15,6 +15,20 @@ from riskframe.workspace import new_folder, shared_root
 from tests.support import physical_plan
 
 
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch) -> list[str]:
+    """Collects the plans that checkpoints cut off from the final one."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def recording_checkpoint(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording_checkpoint)
+    return plans
+
+
 def test_features_of_raw_files_need_no_shuffle_no_python_and_one_parse(spark, sample_dir):
     reports = accepted(scan_report_bodies(read_table(spark, sample_dir, "bureau_files")))
     plan = physical_plan(feature_table(reports, bureau.AS_OF, keep=["application_id"]))
@@ -45,8 +59,8 @@ def test_the_trip_filter_reaches_the_scan(spark, sample_dir):
     [trips.ranked_trips, imputation.global_and_class_medians, loans.loan_feature_auc, loans.feature_drift],
     ids=lambda query: query.__name__,
 )
-def test_total_orders_use_partitioned_windows_and_no_cross_join(spark, sample_dir, query):
-    plan = physical_plan(query(spark, sample_dir))
+def test_total_orders_use_partitioned_windows_and_no_cross_join(spark, sample_dir, query, checkpointed_plans):
+    plan = physical_plan(query(spark, sample_dir)) + "".join(checkpointed_plans)
     first_keys = re.findall(r"windowspecdefinition\(([^,]*),", plan)
     assert first_keys
     assert all(re.fullmatch(r"\w+#\w+", key) for key in first_keys)

@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.ml.stages import FEATURE_VECTOR, DerivedFeatures, Interactions, SmartImputer, TreeEncoder
 from riskframe.operators.labels import labelled
 from riskframe.schemas import LABEL, LOAN_FEATURES
+from riskframe.sources.paths import check_replaceable
 from riskframe.workspace import cached, checkpointed
 
 PREDICTION = "Prediction"
@@ -126,6 +127,7 @@ def train_model(
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Store all stages in one folder, replacing the model that is there."""
+    check_replaceable(SparkSession.active(), path, own_prefixes=("metadata", "stages"))
     model.write().overwrite().save(path)
 
 

@@ -1,9 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every vertex merges into whichever of itself and its neighbours has the lowest hash, under a
-new hash each time. That removes a constant share of the vertices whatever the shape of the graph, so even
-a long chain takes a logarithmic number of steps, each cheaper than the last. Once a count shows that the
-remaining edges fit in one task, that task finishes them.
+In each step every vertex takes the name of its neighbour with the lowest hash, under a new hash each time,
+and vertices with one name become one. That removes a constant share of the vertices, so even a long chain
+takes a logarithmic number of steps, each cheaper than the last. Once a count shows that the remaining
+edges are a trifle for one task, that task finishes them.
 """
 
 import sys
@@ -14,14 +14,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.joins import lookup
+from riskframe.operators.joins import hot_keys, lookup
 from riskframe.workspace import staged
 
 # Tasks get this module's functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Sixteen bytes each.
-SINGLE_TASK_EDGE_LIMIT = 1_000_000
+SINGLE_TASK_EDGE_LIMIT = 100_000
 
 
 def connected_components(edges: DataFrame, single_task_limit: int = SINGLE_TASK_EDGE_LIMIT) -> DataFrame:
@@ -32,10 +32,11 @@ def connected_components(edges: DataFrame, single_task_limit: int = SINGLE_TASK_
     merges = []
     edges = _simple_graph(edges)
     while edges.count() > single_task_limit:
-        merge = staged(_lowest_neighbours(edges, seed=len(merges)), "merges")
-        merges.append(merge)
+        merge = staged(_lowest_neighbours(edges, step=len(merges)), "merges")
+        merges.append(merge.drop("count"))
         for end in ("a", "b"):
-            moved = lookup(edges, merge.withColumnRenamed("vertex", end), end, "inner")
+            names = merge.withColumnRenamed("vertex", end)
+            moved = lookup(edges, names.drop("count"), end, "inner", hot_keys(names, end))
             edges = moved.withColumn(end, F.col("component")).drop("component")
         edges = _simple_graph(edges)
 
@@ -51,14 +52,19 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return staged(ordered.where(F.col("a") < F.col("b")).distinct(), "edges")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("vertex"),
-        F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b")).alias("candidate"),
-        F.least(hash_a, hash_b).alias("hash"),
+def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    """Each vertex with its new name and its ``count`` of edges, from an aggregate that no hub overloads.
+
+    After the first step a vertex counts as its own neighbour, or two linked vertices would only swap
+    names. In the first it does not, which folds all the leaves of a hub together at once.
+    """
+    both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("vertex", "neighbour"))
+    candidates = ("neighbour", "vertex") if step else ("neighbour",)
+    offers = (F.struct(F.xxhash64(F.lit(step), name).alias("hash"), F.col(name).alias("name")) for name in candidates)
+    offered = both_ways.select("vertex", F.array_min(F.array(*offers)).alias("offer"))
+    return offered.groupBy("vertex").agg(
+        F.min_by("offer.name", "offer.hash").alias("component"), F.count("*").alias("count")
     )
-    return offers.groupBy("vertex").agg(F.min_by("candidate", "hash").alias("component"))
 
 
 def _label_small_graph(edges: pa.Table) -> pa.Table:

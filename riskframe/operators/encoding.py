@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import column, constant
-from riskframe.operators.joins import lookup
+from riskframe.operators.joins import hot_keys, lookup
 from riskframe.operators.ordering import running_totals
 from riskframe.operators.profiling import stacked
 
@@ -26,12 +26,19 @@ def learn_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return placed.select("column_name", F.col("value").alias("level"), F.col("levels_before").cast("int").alias("code"))
 
 
-def sorted_levels(rows: DataFrame, name: str, limit: int = INLINE_LEVEL_LIMIT) -> list[str]:
-    """The levels of one column as a list, for features that get a column per level."""
+def few_levels(rows: DataFrame, name: str, limit: int = INLINE_LEVEL_LIMIT) -> list[str] | None:
+    """The levels of one column as a sorted list, or None if there are more than ``limit``."""
     levels = rows.select(column(name)).dropna().distinct().orderBy(column(name)).take(limit + 1)
-    if len(levels) > limit:
-        raise ValueError(f"'{name}' has more than {limit} levels, too many for a column each.")
-    return [level for (level,) in levels]
+    return [level for (level,) in levels] if len(levels) <= limit else None
+
+
+def once_per_level(rows: DataFrame, name: str, levels: Sequence[str] | None) -> DataFrame:
+    """Repeat every row with each ``level`` of its column ``name``. ``levels`` is from ``few_levels``."""
+    if levels is not None:
+        return rows.withColumn("level", F.explode(constant(list(levels), "array<string>")))
+    table = learn_levels(rows, [name]).drop("column_name")
+    repeated = rows.withColumn("code", F.explode(F.sequence(F.lit(0), F.lit(table.count() - 1))))
+    return repeated.join(table, "code").drop("code")
 
 
 def _level_summary(levels: DataFrame, columns: Sequence[str], limit: int) -> Mapping[str, tuple[int, list]]:
@@ -42,7 +49,7 @@ def _level_summary(levels: DataFrame, columns: Sequence[str], limit: int) -> Map
     return {name: known.get(name, (0, [])) for name in columns}
 
 
-def _levels_of(levels: DataFrame, name: str, *others: Column | str) -> DataFrame:
+def _levels_of(levels: DataFrame, name: str, *others: Column) -> DataFrame:
     return levels.where(F.col("column_name") == name).select(F.col("level").alias(name), *others)
 
 
@@ -50,41 +57,44 @@ def encode_categories(
     rows: DataFrame, levels: DataFrame, columns: Sequence[str], inline_limit: int = INLINE_LEVEL_LIMIT
 ) -> DataFrame:
     """Add ``<column>_code``. An unseen value gets the number of levels, and null stays null."""
-    codes = {}
+    joined, codes = rows, {}
     for name, (count, values) in _level_summary(levels, columns, inline_limit).items():
         if count <= inline_limit:
             code = F.nullifzero(F.array_position(constant(values, "array<string>"), column(name))) - 1
         else:
-            rows = lookup(rows, _levels_of(levels, name, F.col("code").alias(f"{name}_code")), name)
+            table = _levels_of(levels, name, F.col("code").alias(f"{name}_code"))
+            joined = lookup(joined, table, name, hot=hot_keys(rows.groupBy(name).count(), name))
             code = column(f"{name}_code")
         codes[f"{name}_code"] = F.when(column(name).isNotNull(), F.coalesce(code, F.lit(count))).cast("int")
-    return rows.withColumns(codes)
+    return joined.withColumns(codes)
+
+
+def _levels_reached(rows: DataFrame, levels: DataFrame, name: str) -> DataFrame:
+    """Each distinct value of a column with the number of levels at or below it."""
+    values = rows.select(name, F.lit(0).alias("is_level")).dropna().union(_levels_of(levels, name, F.lit(1)))
+    merged = values.groupBy(name).agg(F.max("is_level").alias("is_level"))
+    placed = running_totals(merged.withColumn("column_name", F.lit(name)), "column_name", name, ["is_level"])
+    return placed.select(name, F.col("is_level_before") + F.col("is_level"))
 
 
 def encode_ranks(
     rows: DataFrame, levels: DataFrame, ranks: Mapping[str, str], inline_limit: int = INLINE_LEVEL_LIMIT
 ) -> DataFrame:
-    """Add, for each numeric column in ``ranks``, its value's position among the levels.
+    """Add each value's position among the levels. ``ranks`` maps numeric columns to the names to add.
 
     An unseen value takes the rank of the nearest lower level, or 0, and null ranks after all levels.
     """
+    ranked = rows
     for name, (count, values) in _level_summary(levels, list(ranks), inline_limit).items():
-        # First count the levels at or below each value.
+        # The new column first counts the levels at or below the value.
         rank = ranks[name]
         if count == 0:
-            rows = rows.withColumn(rank, F.lit(0))
+            ranked = ranked.withColumn(rank, F.lit(0))
         elif count <= inline_limit:
-            rows = Bucketizer(splits=[-math.inf, *values, math.inf], inputCol=name, outputCol=rank).transform(rows)
+            ranked = Bucketizer(splits=[-math.inf, *values, math.inf], inputCol=name, outputCol=rank).transform(ranked)
         else:
-            rows = lookup(rows, _levels_reached(rows, _levels_of(levels, name), name).toDF(name, rank), name)
+            table = _levels_reached(rows, levels, name).toDF(name, rank)
+            ranked = lookup(ranked, table, name, hot=hot_keys(rows.groupBy(name).count(), name))
         position = F.when(column(name).isNull(), count).otherwise(F.greatest(column(rank) - 1, F.lit(0)))
-        rows = rows.withColumn(rank, position.cast("int"))
-    return rows
-
-
-def _levels_reached(rows: DataFrame, levels: DataFrame, name: str) -> DataFrame:
-    """Each distinct value of a column with the number of levels at or below it."""
-    values = rows.select(name, F.lit(0).alias("is_level")).dropna().union(levels.withColumn("is_level", F.lit(1)))
-    merged = values.groupBy(name).agg(F.max("is_level").alias("is_level"))
-    placed = running_totals(merged.withColumn("column_name", F.lit(name)), "column_name", name, ["is_level"])
-    return placed.select(name, F.col("is_level_before") + F.col("is_level"))
+        ranked = ranked.withColumn(rank, position.cast("int"))
+    return ranked

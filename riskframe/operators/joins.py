@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 1_000_000
-ROWS_PER_SALT = 1_000_000
+ROWS_PER_SALT = 100_000
 SALTED_KEY_LIMIT = 100_000
 
 
@@ -15,31 +15,33 @@ def broadcast_if_small(table: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -
     return F.broadcast(table) if table.count() <= row_limit else table
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per ``key``, salting the keys that are hot.
+def hot_keys(counts: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """The keys whose ``count`` of rows exceeds ``rows_per_salt``, and the salts that each of them needs.
 
-    A key gets one salt for every ``rows_per_salt`` of its rows, and its table row is repeated once per
-    salt. The salt comes from the input partition, so it also separates rows that are exact copies. Only
-    the heaviest keys are listed, which bounds the broadcast; all others join unsalted.
+    Only the heaviest are listed, which bounds the result for a broadcast. Any others join unsalted.
     """
-    hot_keys = F.broadcast(
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > rows_per_salt)
+    return (
+        counts.where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), key)
         .limit(SALTED_KEY_LIMIT)
         .select(key, F.ceil(F.col("count") / rows_per_salt).cast("int").alias("_salts"))
     )
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: DataFrame | None = None) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has one row per ``key``, salting the keys that are hot.
+
+    The table row of a hot key is repeated once per salt. The salt comes from the input partition, so it
+    also separates rows that are exact copies. Pass ``hot_keys`` as ``hot`` if the counts are at hand, and
+    always in a chain of lookups, where each would otherwise run the earlier ones again to count its keys.
+    """
+    hot = F.broadcast(hot_keys(rows.groupBy(key).count(), key) if hot is None else hot)
     salts = F.coalesce("_salts", F.lit(1))
     partition = F.spark_partition_id()
     # Null keys match nothing, so they may go anywhere.
     salt = F.when(F.col(key).isNull(), partition).otherwise(partition % salts)
-    salted_rows = rows.join(hot_keys, key, "left").withColumn("_salt", salt)
-    salted_table = table.join(hot_keys, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    salted_rows = rows.join(hot, key, "left").withColumn("_salt", salt)
+    salted_table = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.drop("_salts").join(salted_table.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 

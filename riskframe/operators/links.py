@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.bureau_records import values_of
 from riskframe.operators.components import SINGLE_TASK_EDGE_LIMIT, connected_components
-from riskframe.operators.joins import lookup
+from riskframe.operators.joins import hot_keys, lookup
 from riskframe.schemas import PHONE_FIELDS
 from riskframe.workspace import staged
 
@@ -21,13 +21,14 @@ def linked_applications(reports: DataFrame, single_task_limit: int = SINGLE_TASK
     known = reports.where(F.col("application_id").isNotNull())
     holdings = known.select("application_id", F.explode(texts).alias("number")).where(F.col("number").rlike("[0-9]"))
 
-    first_holders = (
+    shared = staged(
         holdings.groupBy("number")
-        .agg(F.min("application_id").alias("first"), F.max("application_id").alias("last"))
-        .where(F.col("first") < F.col("last"))
-        .drop("last")
+        .agg(F.min("application_id").alias("first"), F.count("*").alias("count"))
+        .where(F.col("count") > 1),
+        "shared-numbers",
     )
-    edges = lookup(holdings, first_holders, "number", "inner").select("first", "application_id").toDF("a", "b")
+    with_first = lookup(holdings, shared.drop("count"), "number", "inner", hot_keys(shared, "number"))
+    edges = with_first.select("first", "application_id").toDF("a", "b")
 
     members = staged(connected_components(edges, single_task_limit).toDF("application_id", "component"), "members")
     groups = members.groupBy("component").agg(

@@ -128,10 +128,10 @@ def add_job_interactions(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
     return _add_new_columns(rows.withColumn("is_foreign_worker", _is_foreign_worker()), products)
 
 
-def job_interactions_as_rows(rows: DataFrame, levels: Sequence[str], key: str) -> DataFrame:
-    """The indicators and products as one row per input row and level, in a shape fixed for any levels."""
+def job_interactions_as_rows(per_level: DataFrame, key: str) -> DataFrame:
+    """The indicator and product for rows that are repeated with each job ``level``; fits any number."""
     level = F.col("level")
-    return rows.withColumn("level", F.explode(constant(list(levels), "array<string>"))).select(
+    return per_level.select(
         key,
         F.concat(F.lit("job_"), level, F.lit("_AND_foreign")).alias("feature_name"),
         _is_foreign_worker().alias("is_foreign_worker"),

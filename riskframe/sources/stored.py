@@ -12,19 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from riskframe.functions.dates import month_label, month_start
+from riskframe.sources.paths import find_paths
 from riskframe.workspace import cached
 
 _MONTH = "month"
 UNDATED = "undated"
 
 
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, sorted, on whichever file system the pattern names."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return sorted(status.getPath().toString() for status in matches or ())
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

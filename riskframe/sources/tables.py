@@ -2,12 +2,15 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from riskframe.sources.paths import check_replaceable
 
 # RFC 4180 quoting that leaves text as it is. Null is an empty field and empty text is "".
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -39,15 +42,20 @@ def over_all_cores(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if is_small else scan
 
 
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    check_replaceable(rows.sparkSession, path, own_prefixes=("part-", "_SUCCESS", "_temporary"))
+    return rows.write.mode("overwrite")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the folder of CSV files at ``path``, each with a header, and return it as stored."""
-    rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+    _replacing(rows, path).options(**_CSV_DIALECT).csv(path)
     # The reader takes "" for null unless it is given some other null marker; this one is never written.
     reader = rows.sparkSession.read.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
     return reader.schema(rows.schema).csv(path)

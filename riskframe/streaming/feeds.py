@@ -13,6 +13,8 @@ from riskframe.workspace import new_folder
 
 REPLAY_BATCHES = 3
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -75,8 +77,19 @@ def start(
     return writer.foreachBatch(on_batch).trigger(**trigger).start()
 
 
-def keep_summary(aggregate: DataFrame, table_path: str, interval: str | None) -> RunningJob:
-    """Store the whole of a streaming aggregate as a new snapshot after every micro-batch."""
-    table = SnapshotTable(aggregate.sparkSession, table_path, aggregate.schema)
-    query = start(aggregate, lambda rows, _: table.replace(rows), table_path, interval, "complete")
+def keep_summary(aggregate: DataFrame, table_path: str, interval: str | None, state_partitions: int) -> RunningJob:
+    """Store the whole of a streaming aggregate as a new snapshot after every micro-batch.
+
+    Every state partition writes a file per batch. Only partial aggregates reach the state, so
+    ``state_partitions`` should follow the number of groups and not the size of the cluster.
+    """
+    spark = aggregate.sparkSession
+    table = SnapshotTable(spark, table_path, aggregate.schema)
+    # A stream copies the session's settings when it starts.
+    usual_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions)
+    try:
+        query = start(aggregate, lambda rows, _: table.replace(rows), table_path, interval, "complete")
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual_partitions)
     return RunningJob(query, table.read)

@@ -72,4 +72,5 @@ def monitor_nulls(
     history_shares = constant(dict(baseline.collect()), "map<string, double>")
     week = week_start(F.col("submitted_at")).alias("week_start")
     weekly = null_profile(feed.read(spark, LOAN_APPLICATIONS), LOAN_FEATURES, week)
-    return keep_summary(weekly.withColumn("history_share", history_shares[F.col("column_name")]), table_path, interval)
+    compared = weekly.withColumn("history_share", history_shares[F.col("column_name")])
+    return keep_summary(compared, table_path, interval, state_partitions=2)

@@ -31,7 +31,8 @@ def monthly_counts(spark: SparkSession, feed: Feed, table_path: str, interval: s
 
 def weekday_durations(spark: SparkSession, feed: Feed, table_path: str, interval: str | None = None) -> RunningJob:
     """Keep the mean trip duration per weekday, and the leading weekday, current."""
-    job = keep_summary(trips.weekday_durations(trips.valid_trips(feed.read(spark, BIKE_TRIPS))), table_path, interval)
+    valid = trips.valid_trips(feed.read(spark, BIKE_TRIPS))
+    job = keep_summary(trips.weekday_durations(valid), table_path, interval, state_partitions=1)
 
     def current() -> DataFrame:
         weekdays = job.current()
@@ -42,4 +43,5 @@ def weekday_durations(spark: SparkSession, feed: Feed, table_path: str, interval
 
 def station_records(spark: SparkSession, feed: Feed, table_path: str, interval: str | None = None) -> RunningJob:
     """Keep each start station's longest and shortest trip current. The state is one row per station."""
-    return keep_summary(trips.station_records(trips.valid_trips(feed.read(spark, BIKE_TRIPS))), table_path, interval)
+    valid = trips.valid_trips(feed.read(spark, BIKE_TRIPS))
+    return keep_summary(trips.station_records(valid), table_path, interval, state_partitions=4)

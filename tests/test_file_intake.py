@@ -2,11 +2,10 @@
 
 import csv
 import json
+from itertools import product
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from riskframe.jobs import bureau, loans
 from riskframe.plans import files
@@ -119,6 +118,14 @@ def test_json_quarantine_keeps_the_reason_and_a_rerun_doubles_nothing(spark, tmp
     )
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])
+def test_a_write_replaces_nothing_but_an_earlier_output(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_training_fails_if_no_file_has_the_label_column(spark, tmp_path):
     with pytest.raises(ValueError, match="has the label column"):
         loans.prepare_training_table(spark, deliver(tmp_path, "application_id\n1", None), str(tmp_path / "out"))
@@ -158,14 +165,13 @@ def test_json_files_on_disk_are_documents_or_lines(spark, tmp_path, name):
     assert_rows(stored.select("application_id"), [(1,), (2,)])
 
 
-@settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from(' ,"\\#\r\n\t\0aé\ufeff\uffff'), max_size=5), max_size=60))
-def test_written_csv_keeps_text_exactly(spark, tmp_path_factory, texts):
+def test_written_csv_keeps_every_short_text_of_troublesome_characters(spark, tmp_path):
+    alphabet = ' ,"\\#\r\n\t\0aé\ufeff\uffff'
+    texts = ["".join(letters) for length in range(5) for letters in product(alphabet, repeat=length)]
     rows = [(number, text, text) for number, text in enumerate(NAMES + texts)]
-    path = tmp_path_factory.mktemp("csv")
-    assert_rows(write_csv(frame(spark, rows, "id bigint, inner string, last string").coalesce(1), str(path)), rows)
+    assert_rows(write_csv(frame(spark, rows, "id bigint, inner string, last string").coalesce(1), str(tmp_path)), rows)
 
-    (part,) = path.glob("*.csv")
+    (part,) = tmp_path.glob("*.csv")
     with part.open(newline="", encoding="utf-8") as file:
         header, *lines = csv.reader(file)
     assert header == ["id", "inner", "last"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import encoding, loan_features, trips
 from riskframe.operators.components import connected_components
 from riskframe.operators.correlation import pairwise_correlations
-from riskframe.operators.joins import lookup
+from riskframe.operators.joins import hot_keys, lookup
 from riskframe.operators.ordering import SLICE, numbered, running_totals
 from riskframe.plans import loans_sql, trips_sql
 from riskframe.schemas import CATEGORICAL_FEATURES
@@ -48,7 +48,7 @@ def test_lookup_equals_a_join_and_spreads_the_hot_key(spark, how):
     key = F.when(F.col("id") % 3 > 0, 1).when(F.col("id") % 2 > 0, F.col("id") % 50)
     rows = spark.range(0, 3_000, numPartitions=24).select(key.alias("key"))
     table = spark.range(40).select(F.col("id").alias("key"), (F.col("id") * 10).alias("found"))
-    joined = lookup(rows, table, "key", how, rows_per_salt=100)
+    joined = lookup(rows, table, "key", how, hot_keys(rows.groupBy("key").count(), "key", rows_per_salt=100))
     assert_rows(joined, tuples(rows.join(table, "key", how)))
 
     placed = tuples(joined.select("key", F.spark_partition_id()))
@@ -91,6 +91,14 @@ def test_ranks_with_too_many_levels_to_inline(spark, awkward_dir):
     assert_matches_sql(encoded.select(run_sql(awkward_dir, statement).columns), awkward_dir, statement)
 
 
+def test_job_interactions_with_too_many_levels_to_inline(spark, awkward_dir):
+    history = read_table(spark, awkward_dir, "loan_history")
+    per_level = encoding.once_per_level(history, "job", encoding.few_levels(history, "job", limit=3))
+    assert "Join" in physical_plan(per_level)
+    interactions = loan_features.job_interactions_as_rows(per_level, "application_id")
+    assert_matches_sql(interactions, awkward_dir, loans_sql.JOB_FOREIGN_INTERACTIONS_SQL)
+
+
 def test_correlations_pool_batches_and_tasks_without_losing_digits(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     generator = np.random.default_rng(5)

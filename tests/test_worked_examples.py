@@ -10,7 +10,7 @@ from riskframe.functions.statistics import chi2_tail
 from riskframe.functions.text import duration_months
 from riskframe.ml.model import preparation
 from riskframe.ml.stages import SmartImputer, SmartImputerModel
-from riskframe.operators import bureau_features, encoding, imputation, labels, loan_features, profiling, trips
+from riskframe.operators import bureau_features, imputation, labels, loan_features, profiling, trips
 from riskframe.operators.bureau_records import flatten
 from riskframe.schemas import BIKE_TRIPS, BUREAU_REPORTS, HISTORIES, LOAN_HISTORY, REPORT_ROOT, REPORT_SECTIONS
 from riskframe.sources.tables import write_table
@@ -205,7 +205,6 @@ def test_a_label_among_the_features_wins_over_notices(spark):
         (lambda rows: imputation.fill_missing(rows, [], "grouped"), "needs the label"),
         (lambda rows: SmartImputer().fit(rows), "label column"),
         (lambda rows: SmartImputerModel().transform(rows), "not been fitted"),
-        (lambda rows: encoding.sorted_levels(rows, "job", limit=1), "too many"),
     ],
 )
 def test_misuse_fails_at_once(spark, misuse, message):

@@ -26,11 +26,11 @@ def chi2_tail(statistic: Column) -> Column:
     return F.when(statistic.isNull(), None).when(tail < SMALLEST_P_VALUE, 0.0).otherwise(tail)
 
 
-def log_loss(label: Column, probability: Column) -> Column:
-    """Natural log loss of one prediction, with the probability clipped away from 0 and 1."""
+def total_log_loss(repaid: Column, defaulted: Column, probability: Column) -> Column:
+    """Summed natural log loss of so many rows with one probability, which is clipped away from 0 and 1."""
     clipped = (
         F.when(probability < PROBABILITY_CLIP, PROBABILITY_CLIP)
         .when(probability > 1 - PROBABILITY_CLIP, 1 - PROBABILITY_CLIP)
         .otherwise(probability)
     )
-    return -F.log(F.when(label == 1, clipped).otherwise(1 - clipped))
+    return -repaid * F.log(1 - clipped) - defaulted * F.log(clipped)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import constant
-from riskframe.functions.statistics import log_loss
+from riskframe.functions.statistics import total_log_loss
 from riskframe.ml.model import DECISION_THRESHOLD, PREDICTION, PROBABILITY, loss_per_tree, score
 from riskframe.operators.labels import class_counts, labelled
 from riskframe.operators.ordering import SLICE, numbered
@@ -26,8 +26,7 @@ def _total(count: Column | str) -> Column:
 
 
 def _mean_loss(repaid: Column, defaulted: Column, probability: Column) -> Column:
-    losses = repaid * log_loss(F.lit(0), probability) + defaulted * log_loss(F.lit(1), probability)
-    return F.try_divide(F.sum(losses), F.sum(repaid + defaulted))
+    return F.try_divide(F.sum(total_log_loss(repaid, defaulted, probability)), F.sum(repaid + defaulted))
 
 
 def measures(scored: DataFrame, by: str | None = None, base_rate: float | None = None) -> DataFrame:

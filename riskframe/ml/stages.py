@@ -5,6 +5,7 @@ carry it. Every transform is a projection: it starts no job, works on streams, a
 in any batch.
 """
 
+from collections.abc import Collection
 from dataclasses import astuple
 from typing import Any
 
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import column, constant
-from riskframe.functions.numbers import nan_to_null
 from riskframe.operators import imputation, loan_features
 from riskframe.operators.imputation import Fill
 from riskframe.operators.profiling import stacked
@@ -137,34 +137,43 @@ class Interactions(_Stage, Estimator):
 class TreeEncoderModel(_Stage, Model):
     """Assembles ``FEATURE_VECTOR``, marking the categories so that trees split them as sets."""
 
-    features = _param("features", "each feature's name with its levels, or with null if it is a number")
+    numbers = _param("numbers", "the names of the numeric features")
+    categories = _param("categories", "the learned levels of each text feature")
 
     def feature_names(self) -> list[str]:
         """The features in vector order."""
-        return list(self.getOrDefault(self.features))
+        return [*self.getOrDefault(self.numbers), *self.getOrDefault(self.categories)]
 
-    def restricted_to(self, names: list[str]) -> "TreeEncoderModel":
+    def restricted_to(self, names: Collection[str]) -> "TreeEncoderModel":
         """An encoder of only these features."""
-        features = self.getOrDefault(self.features)
-        return TreeEncoderModel(features={name: features[name] for name in names})
+        return TreeEncoderModel(
+            numbers=[name for name in self.getOrDefault(self.numbers) if name in names],
+            categories={name: levels for name, levels in self.getOrDefault(self.categories).items() if name in names},
+        )
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        slots = []
+    def _vector_metadata(self) -> dict:
         attributes: dict[str, list[dict]] = {}
-        for index, (name, levels) in enumerate(self.getOrDefault(self.features).items()):
-            slots.append(_number_slot(column(name)) if levels is None else _category_slot(column(name), levels))
-            if levels:
+        for index, name in enumerate(self.feature_names()):
+            if levels := self.getOrDefault(self.categories).get(name):
                 attributes.setdefault("nominal", []).append({"idx": index, "name": name, "num_vals": len(levels) + 2})
             else:
                 attributes.setdefault("numeric", []).append({"idx": index, "name": name})
-        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(slots)}}
-        return dataset.select("*", array_to_vector(F.array(*slots)).alias(FEATURE_VECTOR, metadata=metadata))
-
+        return {"ml_attr": {"attrs": attributes, "num_attrs": len(self.feature_names())}}
 
-def _number_slot(value: Column) -> Column:
-    number = nan_to_null(value)
-    bounded = F.least(F.greatest(number, F.lit(-NUMBER_BOUND)), F.lit(NUMBER_BOUND))
-    return F.when(number.isNull(), MISSING_NUMBER).otherwise(bounded)
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        # One loop over all numbers keeps the generated code short enough for the JVM to compile.
+        numbers = F.array(*(column(name).cast("double") for name in self.getOrDefault(self.numbers)))
+        codes = (_category_slot(column(name), levels) for name, levels in self.getOrDefault(self.categories).items())
+        slots = F.concat(F.transform(numbers, _number_slot), F.array(*codes))
+        return dataset.select("*", array_to_vector(slots).alias(FEATURE_VECTOR, metadata=self._vector_metadata()))
+
+
+def _number_slot(number: Column) -> Column:
+    return (
+        F.when(number.between(-NUMBER_BOUND, NUMBER_BOUND), number)
+        .when(number.isNull() | F.isnan(number), MISSING_NUMBER)
+        .otherwise(F.signum(number) * NUMBER_BOUND)
+    )
 
 
 def _category_slot(value: Column, levels: list[str]) -> Column:
@@ -182,4 +191,4 @@ class TreeEncoder(_Stage, Estimator):
     def _fit(self, dataset: DataFrame) -> TreeEncoderModel:
         kinds = {name: kind for name, kind in dataset.dtypes if name not in self.getOrDefault(self.exclude)}
         levels = _common_levels(dataset, [name for name, kind in kinds.items() if kind == "string"])
-        return TreeEncoderModel(features={name: levels.get(name) for name in kinds})
+        return TreeEncoderModel(numbers=[name for name in kinds if name not in levels], categories=levels)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.jobs import bureau as bureau_jobs
 from riskframe.jobs import intake
 from riskframe.jobs import loans as loan_jobs
+from riskframe.jobs import models as model_jobs
 from riskframe.jobs import trips as trip_jobs
 from riskframe.plans import bureau, files, imputation, loans, models, trips
 from riskframe.session import build_session
@@ -46,6 +47,9 @@ COMMANDS: dict[str, Callable[..., DataFrame | RunningJob]] = {
     "prepare-training": loan_jobs.prepare_training_table,
     "train": loan_jobs.train_default_model,
     "score": loan_jobs.score_applications,
+    "retrain": model_jobs.retrain_model,
+    "tune": model_jobs.tune_model,
+    "evaluate": model_jobs.evaluate_model,
     "merge-trips": trip_jobs.merge_trips,
     "stream-features": bureau_streams.extract_features,
     "stream-scores": loan_streams.score_applications,

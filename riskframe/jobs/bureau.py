@@ -10,8 +10,8 @@ from riskframe.operators import bureau_records, masking
 from riskframe.operators.bureau_features import all_features, feature_table, select_features
 from riskframe.operators.joins import latest_per_key
 from riskframe.schemas import BUREAU_REPORTS
-from riskframe.sources.deliveries import SCAN_COLUMNS, accepted, read_files, rejected
-from riskframe.sources.json_files import scan_report_bodies
+from riskframe.sources.deliveries import SCAN_COLUMNS, accepted, rejected
+from riskframe.sources.json_files import scan_reports
 from riskframe.sources.stored import KeyedTable, no_rows
 from riskframe.sources.tables import over_all_cores, quarantine_beside, write_csv, write_table
 from riskframe.workspace import cached
@@ -28,7 +28,7 @@ def extract_features(
     spark: SparkSession, input_path: str, output_path: str, as_of: datetime, quarantine_path: str | None = None
 ) -> DataFrame:
     """Turn bureau JSON files into the 48-column feature table and write it as CSV."""
-    scan = scan_report_bodies(read_files(spark, input_path))
+    scan = scan_reports(spark, input_path)
     with cached(feature_table(scan, as_of, keep=(*SCAN_COLUMNS, "application_id"))) as features:
         write_table(rejected(features), quarantine_path or quarantine_beside(output_path))
         return write_csv(accepted(features), output_path)
@@ -38,7 +38,7 @@ def ingest_reports(
     spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None = None
 ) -> DataFrame:
     """Read bureau JSON files into a nested Parquet table that says which file each report came from."""
-    with cached(scan_report_bodies(read_files(spark, input_path))) as scan:
+    with cached(scan_reports(spark, input_path)) as scan:
         write_table(rejected(scan), quarantine_path or quarantine_beside(output_path))
         return write_table(accepted(scan, keep=("file_id", "record_no")), output_path)
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.sources.csv_files import application_layout, scan_csv, training_layout
-from riskframe.sources.deliveries import SCAN_COLUMNS, intake_audit, read_files, rejected
-from riskframe.sources.json_files import scan_report_bodies
+from riskframe.sources.deliveries import SCAN_COLUMNS, intake_audit, rejected
+from riskframe.sources.json_files import scan_reports
 from riskframe.sources.tables import write_table
 from riskframe.workspace import staged
 
@@ -17,7 +17,7 @@ def audit_files(
 ) -> DataFrame:
     """Give each delivered file a status and its counts, and quarantine the files and lines that fail."""
     scans = {
-        "bureau_files": scan_report_bodies(read_files(spark, bureau_path)),
+        "bureau_files": scan_reports(spark, bureau_path),
         "training_files": scan_csv(spark, training_path, training_layout(check_label=False)),
         "scoring_files": scan_csv(spark, scoring_path, application_layout()),
     }

@@ -17,6 +17,8 @@ from riskframe.schemas import LABEL, LOAN_FEATURES
 from riskframe.workspace import cached, checkpointed
 
 RISK_BANDS = 10
+# The fields of an application across which decisions are compared.
+FAIRNESS_ATTRIBUTES = ("gender", "foreign_worker")
 
 _UNSHUFFLED = ""
 

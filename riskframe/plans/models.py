@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import report_field
-from riskframe.jobs import loans as jobs
+from riskframe.jobs import loans as loan_jobs
+from riskframe.jobs import models as model_jobs
 from riskframe.ml import evaluation, inputs, search
 from riskframe.ml.model import PREDICTION, PROBABILITY, load_model, save_model, score, train_model
 from riskframe.operators.bureau_records import latest_reports
@@ -25,26 +26,26 @@ def _applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return once_each(read_table(spark, data_dir, "loan_applications"))
 
 
-def _with_outcomes(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
+def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     applications, notices = (read_table(spark, data_dir, name) for name in ("loan_applications", "loan_outcomes"))
-    return labelled_once(applications, notices, how)
+    return labelled_once(applications, notices)
 
 
 def _scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score(train_model(_history(spark, data_dir)), _with_outcomes(spark, data_dir))
+    return score(train_model(_history(spark, data_dir)), _holdout(spark, data_dir))
 
 
 def train_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the default model from the training CSV files; return its scores for them."""
-    return jobs.train_default_model(spark, table_path(data_dir, "training_files"), new_folder(spark, "model"))
+    return loan_jobs.train_default_model(spark, table_path(data_dir, "training_files"), new_folder(spark, "model"))
 
 
 def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the default model, then load it to score the application CSV files into CSV."""
     model_path = new_folder(spark, "model")
-    jobs.train_default_model(spark, table_path(data_dir, "training_files"), model_path)
+    loan_jobs.train_default_model(spark, table_path(data_dir, "training_files"), model_path)
     input_path = table_path(data_dir, "scoring_files")
-    return jobs.score_applications(spark, model_path, input_path, new_folder(spark, "scores"))
+    return loan_jobs.score_applications(spark, model_path, input_path, new_folder(spark, "scores"))
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +75,8 @@ def train_bureau_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain and save the model with the outcomes reported since, and score every application."""
-    applications = staged(_with_outcomes(spark, data_dir, how="left"), "applications")
-    model = train_model(inputs.history_with_outcomes(_history(spark, data_dir), applications))
-    save_model(model, new_folder(spark, "model"))
-    used = F.col(LABEL).isNotNull().alias("used_in_training")
-    return score(model, applications).select("application_id", LABEL, used, PREDICTION, PROBABILITY)
+    paths = (table_path(data_dir, name) for name in ("loan_history", "loan_applications", "loan_outcomes"))
+    return model_jobs.retrain_model(spark, *paths, new_folder(spark, "model"))
 
 
 def stream_score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,10 +97,7 @@ def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation log loss of several settings; the best is refitted on all rows and saved."""
-    history = _history(spark, data_dir)
-    tuning = search.tune(history, search.candidate_settings())
-    save_model(train_model(history, boosting=tuning.best), new_folder(spark, "model"))
-    return tuning.trials
+    return model_jobs.tune_model(spark, table_path(data_dir, "loan_history"), new_folder(spark, "model"))
 
 
 def select_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +115,7 @@ def model_logloss(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and holdout log loss tree by tree, to see where the model starts to overfit."""
     history = _history(spark, data_dir)
-    return evaluation.loss_curve(train_model(history), history, _with_outcomes(spark, data_dir))
+    return evaluation.loss_curve(train_model(history), history, _holdout(spark, data_dir))
 
 
 def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +125,7 @@ def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application fields, ranked by how much the model loses when each is shuffled."""
-    return evaluation.permutation_importance(train_model(_history(spark, data_dir)), _with_outcomes(spark, data_dir))
+    return evaluation.permutation_importance(train_model(_history(spark, data_dir)), _holdout(spark, data_dir))
 
 
 def fairness_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,4 +133,4 @@ def fairness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     nationality = report_field("personaldetailssummary", "nationality").alias("nationality")
     nationalities = latest_reports(read_table(spark, data_dir, "bureau_reports"), nationality)
     scored = _scored_holdout(spark, data_dir).join(nationalities, "application_id", "left")
-    return evaluation.fairness(scored, ("gender", "foreign_worker", "nationality"))
+    return evaluation.fairness(scored, (*evaluation.FAIRNESS_ATTRIBUTES, "nationality"))

@@ -4,19 +4,29 @@ A body is parsed once, into a variant. Each part is then cast on its own, so a s
 becomes null without harming the rest of its report.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 from riskframe.functions.columns import computed_once
 from riskframe.functions.text import is_blank
 from riskframe.schemas import HISTORIES, REPORT_ROOT, SECTION_TYPES
-from riskframe.sources.deliveries import EMPTY_FILE
-
-INVALID_JSON = "not one valid JSON document"
+from riskframe.sources.deliveries import (
+    EMPTY_FILE,
+    SCAN_COLUMNS,
+    UNKNOWN_POSITION,
+    WHOLE_FILE_BYTES,
+    file_identity,
+    has_larger_files,
+    is_larger_file,
+    read_files,
+)
+from riskframe.workspace import checkpointed
+
+INVALID_JSON = "cannot be parsed as one JSON document"
 NOT_REPORTS = "neither an object nor an array of objects"
 
-_ENVELOPE = "struct<application_id: variant, data: variant>"
+_ENVELOPE_FIELDS = "application_id variant, data variant"
 _SECTIONS = StructType(
     [StructField(name, VariantType() if name in HISTORIES else kind) for name, kind in SECTION_TYPES.items()]
 ).simpleString()
@@ -42,9 +52,43 @@ def _with_document(files: DataFrame) -> DataFrame:
     marker = F.xxhash64("body")
     wrapped = F.concat(F.lit("["), _keep_number_spelling(F.col("body")), F.lit(","), marker, F.lit("]"))
     is_whole = F.try_variant_get("document", "$[1]", "bigint") == marker
-    return files.withColumn("document", F.try_parse_json(wrapped)).withColumn(
-        "document", F.when(is_whole, F.try_variant_get("document", "$[0]", "variant"))
+    parsed = files.withColumn("document", F.try_parse_json(wrapped))
+    return parsed.withColumn("document", F.when(is_whole, F.try_variant_get("document", "$[0]", "variant")))
+
+
+def _reports_of_bodies(files: DataFrame) -> DataFrame:
+    """A scan whose ``application_id`` and ``data`` are still variants."""
+    envelopes = F.coalesce(
+        F.try_variant_get("document", "$", f"array<struct<{_ENVELOPE_FIELDS}>>"),
+        F.array(F.try_variant_get("document", "$", f"struct<{_ENVELOPE_FIELDS}>")),
+    )
+    unparsed = F.when(is_blank(F.col("body")), EMPTY_FILE).otherwise(INVALID_JSON)
+    reason = F.when(F.col("document").isNull(), unparsed).when(F.exists("envelopes", F.isnull), NOT_REPORTS)
+    readable = F.col("reason").isNull()
+    judged = computed_once(_with_document(files).withColumn("envelopes", envelopes), reason=reason)
+    return (
+        judged.withColumn("content", F.when(~readable, F.col("body")))
+        .select("*", F.posexplode_outer(F.when(readable, F.col("envelopes"))).alias("record_no", "report"))
+        .select(*SCAN_COLUMNS, "report.*")
+    )
+
+
+def _reports_of_large_files(spark: SparkSession, path: str, over_bytes: int) -> DataFrame:
+    """The same for files too large to be one value, whose reports are then dealt out among tasks.
+
+    Spark's JSON source is less strict: it ignores text after the document and respells unquoted fractions.
+    """
+    reports = spark.read.schema(f"{_ENVELOPE_FIELDS}, _corrupt_record string").json(path, multiLine=True)
+    readable = F.col("_corrupt_record").isNull()
+    scan = reports.where(is_larger_file(over_bytes)).select(
+        *file_identity(),
+        F.when(readable, UNKNOWN_POSITION).alias("record_no"),
+        F.when(~readable, INVALID_JSON).alias("reason"),
+        "application_id",
+        "data",
     )
+    # A document cannot be split, so this is the one step in which a task sees a whole file. Do it once.
+    return checkpointed(scan.repartition(spark.sparkContext.defaultParallelism))
 
 
 def _history(value: Column, name: str) -> Column:
@@ -55,34 +99,25 @@ def _history(value: Column, name: str) -> Column:
     return F.coalesce(as_list, F.when(key_count > 0, F.array(as_record)).when(key_count == 0, F.array()))
 
 
-def scan_report_bodies(files: DataFrame) -> DataFrame:
-    """Scan a table or stream of JSON files into ``application_id`` and ``data``, one row per report."""
-    envelopes = F.coalesce(
-        F.try_variant_get("document", "$", f"array<{_ENVELOPE}>"),
-        F.array(F.try_variant_get("document", "$", _ENVELOPE)),
-    )
-    unparsed = F.when(is_blank(F.col("body")), EMPTY_FILE).otherwise(INVALID_JSON)
-    reason = F.when(F.col("document").isNull(), unparsed).when(F.exists("envelopes", F.isnull), NOT_REPORTS)
-    readable = F.col("reason").isNull()
-    reports = computed_once(_with_document(files).withColumn("envelopes", envelopes), reason=reason).select(
-        "file_id",
-        "file_name",
-        "reason",
-        F.when(~readable, F.col("body")).alias("content"),
-        F.when(readable, F.col("envelopes")).alias("envelopes"),
-    )
-    reports = reports.select("*", F.posexplode_outer("envelopes").alias("record_no", "report")).drop("envelopes")
-
-    given_id = F.col("report.application_id")
-    application_id = F.when(F.schema_of_variant(given_id) == "BIGINT", F.try_variant_get(given_id, "$", "bigint"))
-    sections = [
-        (_history(F.col("data")[name], name) if name in HISTORIES else F.col("data")[name]).alias(name)
-        for name in SECTION_TYPES
-    ]
+def _with_fixed_schema(reports: DataFrame) -> DataFrame:
+    is_integer = F.schema_of_variant("application_id") == "BIGINT"
+    root = F.col("data")
+    sections = [(_history(root[name], name) if name in HISTORIES else root[name]).alias(name) for name in SECTION_TYPES]
     return (
-        reports.withColumns(
-            {"application_id": application_id, "data": F.try_variant_get("report.data", f"$.{REPORT_ROOT}", _SECTIONS)}
-        )
-        .withColumn("data", F.struct(F.when(F.col("data").isNotNull(), F.struct(*sections)).alias(REPORT_ROOT)))
-        .drop("report")
+        reports.withColumn("application_id", F.when(is_integer, F.try_variant_get("application_id", "$", "bigint")))
+        .withColumn("data", F.try_variant_get("data", f"$.{REPORT_ROOT}", _SECTIONS))
+        .withColumn("data", F.struct(F.when(root.isNotNull(), F.struct(*sections)).alias(REPORT_ROOT)))
     )
+
+
+def scan_report_bodies(files: DataFrame) -> DataFrame:
+    """Scan a table or stream of JSON files into ``application_id`` and ``data``, one row per report."""
+    return _with_fixed_schema(_reports_of_bodies(files))
+
+
+def scan_reports(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Scan the JSON or JSON Lines files at ``path``, or the Parquet table that holds them."""
+    reports = _reports_of_bodies(read_files(spark, path, whole_file_bytes))
+    if has_larger_files(spark, path, whole_file_bytes):
+        reports = reports.unionByName(_reports_of_large_files(spark, path, whole_file_bytes), allowMissingColumns=True)
+    return _with_fixed_schema(reports)

@@ -21,12 +21,11 @@ class Feed:
     """A landing folder, and the most files to take from it in one micro-batch."""
 
     path: str
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader with this feed's batch size."""
-        reader = spark.readStream
-        return reader if self.files_per_batch is None else reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The Parquet files of the feed as a stream."""

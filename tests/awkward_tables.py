@@ -105,7 +105,7 @@ def bureau_reports(rng: random.Random) -> list[dict]:
     ]
 
 
-def _loose_report(rng: random.Random) -> dict:
+def loose_report(rng: random.Random) -> dict:
     data = report_data(rng)
     sections = (data or {}).get(schemas.REPORT_ROOT) or {}
     for name, value in list(sections.items()):
@@ -118,7 +118,7 @@ def _loose_report(rng: random.Random) -> dict:
 
 
 def bureau_files(rng: random.Random) -> list[dict]:
-    documents = [rng.choice([_loose_report(rng), [_loose_report(rng) for _ in range(4)]]) for _ in range(60)]
+    documents = [rng.choice([loose_report(rng), [loose_report(rng) for _ in range(4)]]) for _ in range(60)]
     bodies = [json.dumps(each, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5) for each in documents]
     whole = bodies[0]
     bodies += [whole, f" \n{whole}\r\n", whole[:-5], whole + " x", whole + whole, whole + "]", f"{whole},{whole}"]

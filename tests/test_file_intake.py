@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from itertools import product
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from riskframe.schemas import BUREAU_REPORTS, DELIVERED_FILES, HISTORIES, REPORT
 from riskframe.sources import csv_files, json_files
 from riskframe.sources.deliveries import EMPTY_FILE, accepted, rejected
 from riskframe.sources.tables import write_csv
-from tests.awkward_tables import NAMES
+from tests.awkward_tables import NAMES, loose_report
 from tests.plain_readers import read_csv, read_json
 from tests.support import assert_rows, frame, land, run_sql, table_rows, tuples
 
@@ -156,13 +157,25 @@ def test_files_without_ids_can_be_accepted(spark, tmp_path):
     assert tuples(rows.select("application_id", "amount", "job")) == [(None, 12.5, "clerk")]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10**9, 100, 0])
 @pytest.mark.parametrize("name", ["reports.json", "reports.jsonl"])
-def test_json_files_on_disk_are_documents_or_lines(spark, tmp_path, name):
-    reports = [{"application_id": 1}, {"application_id": 2}]
+def test_json_files_on_disk_are_documents_or_lines(spark, tmp_path, name, whole_file_bytes):
+    reports = [loose_report(random.Random(seed)) for seed in range(40)]
     text = "\n".join(map(json.dumps, reports)) if name.endswith("l") else json.dumps(reports, indent=2)
     (tmp_path / name).write_text(text, encoding="utf-8-sig")
-    stored = bureau.ingest_reports(spark, str(tmp_path / name), str(tmp_path / "out"))
-    assert_rows(stored.select("application_id"), [(1,), (2,)])
+    # A file that was cut off, made up for the test.
+    (tmp_path / f"cut-{name}").write_text(text[:30])
+    scan = json_files.scan_reports(spark, f"{tmp_path}/*{name}", whole_file_bytes)
+    assert_rows(accepted(scan), (tuple(report.values()) for report in read_json(json.dumps(reports)).records))
+    assert tuples(rejected(scan).select("reason")) == [(json_files.INVALID_JSON,)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [files.csv_scan, files.json_scan, files.bureau_feature_job, files.stream_bureau_features, files.file_intake_audit],
+)
+def test_no_files_give_no_rows(spark, empty_dir, query):
+    assert tuples(query(spark, empty_dir)) == []
 
 
 def test_written_csv_keeps_every_short_text_of_troublesome_characters(spark, tmp_path):

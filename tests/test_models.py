@@ -12,7 +12,8 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.jobs import loans as jobs
+from riskframe.jobs import loans as loan_jobs
+from riskframe.jobs import models as model_jobs
 from riskframe.ml import evaluation, inputs, search
 from riskframe.ml.model import PROBABILITY, Boosting, save_model, score, train_model
 from riskframe.plans import loans_sql, models
@@ -77,8 +78,9 @@ def already_trained(model, monkeypatch):
 
 @pytest.fixture
 def few_trees(monkeypatch):
-    monkeypatch.setattr(models, "train_model", partial(train_model, boosting=FEW_TREES))
-    monkeypatch.setattr(jobs, "train_default_model", partial(jobs.train_default_model, boosting=FEW_TREES))
+    for module in (models, model_jobs):
+        monkeypatch.setattr(module, "train_model", partial(train_model, boosting=FEW_TREES))
+    monkeypatch.setattr(loan_jobs, "train_default_model", partial(loan_jobs.train_default_model, boosting=FEW_TREES))
 
 
 def held_out_area(result, outcomes) -> float:
@@ -203,6 +205,15 @@ def test_importance_finds_the_fields_that_matter(spark, sample_dir, already_trai
     assert abs(importance["gender"]) < 0.01
 
 
+def test_a_saved_model_is_judged_without_training(spark, sample_dir, model_path, holdout, tmp_path):
+    paths = (table_path(sample_dir, name) for name in ("loan_history", "loan_applications", "loan_outcomes"))
+    overall = model_jobs.evaluate_model(spark, model_path, *paths, str(tmp_path))
+    assert overall.first()["auc"] == pytest.approx(area_by_pairs(holdout))
+    sizes = {table.name: spark.read.parquet(str(table)).count() for table in tmp_path.iterdir()}
+    assert sizes.pop("fairness") > 2
+    assert sizes == {"scores": len(holdout), "measures": 1, "loss_curve": 100, "risk_bands": 10, "importance": 21}
+
+
 @pytest.mark.parametrize("size", [0, 1, 200])
 def test_every_row_donates_its_values_exactly_once(spark, size):
     pairs = tuples(evaluation.with_donors(spark.range(size), ["id"], "id", seed=1).select("id", "donor"))
@@ -276,14 +287,14 @@ def test_cross_validation_scores_every_labelled_loan_out_of_fold(spark, sample_d
 
 def test_tuning_picks_the_lowest_validation_loss(spark, sample_dir, monkeypatch):
     stumps, deeper = Boosting(trees=3, max_depth=1), Boosting(trees=12, max_depth=3, row_sample=0.8, column_sample=0.6)
-    monkeypatch.setattr(search, "candidate_settings", lambda: [stumps, deeper])
+    monkeypatch.setattr(search, "candidate_settings", lambda count, trees: [stumps, deeper])
     worse, better = records(models.tune_default_model(spark, sample_dir))
     assert (worse["is_best"], better["is_best"], better["column_sample"]) == (False, True, 0.6)
     assert better["validation_logloss"] < worse["validation_logloss"] < math.log(2)
 
 
 def test_candidates_cover_the_range_of_every_setting():
-    candidates = search.candidate_settings()
+    candidates = search.candidate_settings(count=6, trees=50)
     for name, bounds in {"learning_rate": search.SEARCH_LEARNING_RATES, "max_depth": search.SEARCH_DEPTHS}.items():
         values = sorted(getattr(candidate, name) for candidate in candidates)
         assert (values[0], values[-1]) == bounds

@@ -45,6 +45,23 @@ def phone_slots(report: dict) -> list[tuple[dict, str, int]]:
     return [(record, field, position) for record, field, position in slots if record and record[field] is not None]
 
 
+@pytest.mark.parametrize(
+    ("query", "row_count", "figures"),
+    [
+        (imputation.missingness_chi2, 0, ()),
+        (imputation.approx_fill_medians, 24, (0, None)),
+        (imputation.approx_level_counts, 21, (0, 0)),
+        (trips.approx_duration_quantiles, 0, ()),
+        (loans.merge_similar_levels, 0, ()),
+        (bureau.approx_lender_reach, 0, ()),
+        (bureau.linked_applications, 0, ()),
+        (bureau.mask_phone_numbers, 0, ()),
+    ],
+)
+def test_empty_tables(spark, empty_dir, query, row_count, figures):
+    assert [row[-2:] for row in tuples(query(spark, empty_dir))] == [figures] * row_count
+
+
 def test_missingness_test(spark, data_dir):
     history = table_rows(data_dir, "loan_history")
     expected = []

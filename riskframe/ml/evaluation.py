@@ -1,4 +1,4 @@
-"""Judge a trained model on labelled rows that it has not seen."""
+"""Evaluate a trained model on labelled rows that it has not seen."""
 
 from collections.abc import Sequence
 

@@ -154,7 +154,8 @@ def _drift(name: str) -> str:
         ),
         bins AS (
             SELECT sum(was) AS before, sum(now) AS after,
-                   greatest(before / sum(before) OVER (), 0.0001) AS h, greatest(after / sum(after) OVER (), 0.0001) AS a
+                   greatest(before / sum(before) OVER (), 0.0001) AS h,
+                   greatest(after / sum(after) OVER (), 0.0001) AS a
             FROM (SELECT *, {number_bin if name in NUMERIC_FEATURES else "x"} AS bin FROM sides) GROUP BY bin
         )
         SELECT '{name}' AS column_name, count(*) AS bin_count,

@@ -1,7 +1,6 @@
-"""Queries that train, apply and judge the default model. Each trains the model that it needs."""
+"""Queries that train, apply and evaluate the default model. Each trains the model that it needs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.functions.columns import report_field
 from riskframe.jobs import loans as loan_jobs

@@ -65,9 +65,9 @@ def _reports_of_bodies(files: DataFrame) -> DataFrame:
     unparsed = F.when(is_blank(F.col("body")), EMPTY_FILE).otherwise(INVALID_JSON)
     reason = F.when(F.col("document").isNull(), unparsed).when(F.exists("envelopes", F.isnull), NOT_REPORTS)
     readable = F.col("reason").isNull()
-    judged = computed_once(_with_document(files).withColumn("envelopes", envelopes), reason=reason)
+    checked = computed_once(_with_document(files).withColumn("envelopes", envelopes), reason=reason)
     return (
-        judged.withColumn("content", F.when(~readable, F.col("body")))
+        checked.withColumn("content", F.when(~readable, F.col("body")))
         .select("*", F.posexplode_outer(F.when(readable, F.col("envelopes"))).alias("record_no", "report"))
         .select(*SCAN_COLUMNS, "report.*")
     )

@@ -28,10 +28,10 @@ TABLE_SCHEMAS = {
 # Too large for a double to tell from its neighbours.
 FIRST_ID = 2**60 + 1
 
-NAMES = [None, "", " ", "a", "A", "a ", "None", "nan", "café", "café", "～", "\U0001f600", "x.y/`z`"]
+NAMES = [None, "", " ", "a", "A", "a ", "None", "nan", "caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f600", "x.y/`z`"]
 NAMES += ['say "hi", twice', "back\\slash", "#first", "two\nlines", "carriage\rreturn", "both\r\nends", "\ttab"]
 INTEGERS = [None, "0", "1", "2", "3", "7", "+4", "-1", " 5\t", "007", "2147483647"] * 6
-INTEGERS += ["", "-", "2.0", "1e1", "2147483648", "٣", "3\n", "\x1c3", " 3", "1 2"]
+INTEGERS += ["", "-", "2.0", "1e1", "2147483648", "\u0663", "3\n", "\x1c3", "\u00a03", "1 2"]
 DECIMALS = [None, "0", "12", "$1,250.50", "$-1,250.50", "1.2E4", " 7.25 ", ".5", "5.", "-0.0", "1,2,$3"]
 DECIMALS += ["", "-", ".", "NaN", "Infinity", "1e999", "1d", "0x1p3", "(250.00)", "€5", "1_000"]
 DATES = [None, "01/02/2024", "1/2/2024", "31/01/2024", "02/02/2024", "29/02/2020", "12/03/2023", "05/02/1984"] * 2
@@ -151,13 +151,17 @@ def _loan(rng: random.Random, label: int | None = None) -> dict:
         "housing": None if label == 0 else rng.choice(NAMES),
     }
     if label == 1:
-        loan |= {name: None for name in ("age", "checking_balance", "telephone", "employment_length") if rng.random() < 0.4}
+        often_withheld = ("age", "checking_balance", "telephone", "employment_length")
+        loan |= {name: None for name in often_withheld if rng.random() < 0.4}
     return loan
 
 
 def loan_history(rng: random.Random) -> list[dict]:
     labels = rng.choices([0, 1, None, 2], [12, 6, 1, 1], k=300)
-    return [{"application_id": FIRST_ID + no, **_loan(rng, label), "defaulted": label} for no, label in enumerate(labels)]
+    return [
+        {"application_id": FIRST_ID + number, **_loan(rng, label), "defaulted": label}
+        for number, label in enumerate(labels)
+    ]
 
 
 def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
@@ -168,8 +172,13 @@ def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
 
 def loan_applications(rng: random.Random) -> list[dict]:
     rows = [
-        {"application_id": FIRST_ID + no, **_loan(rng), "gender": rng.choice(NAMES), "submitted_at": rng.choice(MOMENTS)}
-        for no in range(290, 490)
+        {
+            "application_id": FIRST_ID + number,
+            **_loan(rng),
+            "gender": rng.choice(NAMES),
+            "submitted_at": rng.choice(MOMENTS),
+        }
+        for number in range(290, 490)
     ]
     return _with_copies(rng, rows)
 
@@ -211,7 +220,7 @@ def csv_files(rng: random.Random) -> list[dict]:
 
 def bike_trips(rng: random.Random) -> list[dict]:
     end_ids = ["1", "2", "3", "4", " 2 ", "02", "+3", "-3", "9\n", str(2**63 - 1)] * 2
-    end_ids += [None, "", "2.0", "2 2", "depot", str(2**63), "٢", "\x002"]
+    end_ids += [None, "", "2.0", "2 2", "depot", str(2**63), "\u0662", "\x002"]
     rows = [
         {
             "trip_id": FIRST_ID + number,

@@ -80,7 +80,11 @@ def test_feature_stream_gives_one_row_per_report(spark, data_dir, features_by_sq
 
 
 def test_audit_accounts_for_every_file(spark, data_dir):
-    readers = {"bureau_files": read_json, "training_files": lambda body: read_csv(body, True), "scoring_files": read_csv}
+    readers = {
+        "bureau_files": read_json,
+        "training_files": lambda body: read_csv(body, labelled=True),
+        "scoring_files": read_csv,
+    }
     expected = [
         (table, file["file_id"], file["file_name"], read.status, len(read.records), read.overlong_lines)
         for table, reader in readers.items()
@@ -115,7 +119,11 @@ def test_json_quarantine_keeps_the_reason_and_a_rerun_doubles_nothing(spark, tmp
     assert tuples(features.select("application_id")) == [(1,)]
     assert_rows(
         spark.read.parquet(str(tmp_path / "features_quarantine")).select("file_id", "reason", "content"),
-        [(1, json_files.INVALID_JSON, '{"application_id": 2'), (2, json_files.NOT_REPORTS, "[3]"), (3, EMPTY_FILE, None)],
+        [
+            (1, json_files.INVALID_JSON, '{"application_id": 2'),
+            (2, json_files.NOT_REPORTS, "[3]"),
+            (3, EMPTY_FILE, None),
+        ],
     )
 
 
@@ -137,7 +145,7 @@ def test_a_labelled_header_without_records_gives_an_empty_table(spark, tmp_path)
 
 
 @pytest.mark.parametrize("whole_file_bytes", [10**9, 2_000, 0])
-def test_csv_files_on_disk_read_alike_whole_and_split_among_tasks(spark, awkward_dir, tmp_path, whole_file_bytes, setting):
+def test_csv_files_on_disk_read_alike_whole_and_split(spark, awkward_dir, tmp_path, whole_file_bytes, setting):
     bodies = [file["body"] for file in table_rows(awkward_dir, "scoring_files") if file["body"]]
     for number, body in enumerate(bodies):
         (tmp_path / f"{number}.csv").write_bytes(body.encode("utf-8-sig" if number % 2 else "utf-8"))

@@ -1,4 +1,4 @@
-"""Training, saving, scoring and judging the default model."""
+"""Training, saving, scoring and evaluating the default model."""
 
 import json
 import math
@@ -205,7 +205,7 @@ def test_importance_finds_the_fields_that_matter(spark, sample_dir, already_trai
     assert abs(importance["gender"]) < 0.01
 
 
-def test_a_saved_model_is_judged_without_training(spark, sample_dir, model_path, holdout, tmp_path):
+def test_a_saved_model_is_evaluated_without_training(spark, sample_dir, model_path, holdout, tmp_path):
     paths = (table_path(sample_dir, name) for name in ("loan_history", "loan_applications", "loan_outcomes"))
     overall = model_jobs.evaluate_model(spark, model_path, *paths, str(tmp_path))
     assert overall.first()["auc"] == pytest.approx(area_by_pairs(holdout))
@@ -303,7 +303,8 @@ def test_candidates_cover_the_range_of_every_setting():
 def test_feature_elimination_finds_a_smaller_set_that_validates_as_well(spark, sample_dir):
     steps = records(models.select_model_features(spark, sample_dir).orderBy("step"))
     for before, after in zip(steps, steps[1:]):
-        assert set(before["features"].split(",")) == {*after["features"].split(","), *after["dropped_features"].split(",")}
+        kept, dropped = after["features"].split(","), after["dropped_features"].split(",")
+        assert sorted(before["features"].split(",")) == sorted(kept + dropped)
     (selected,) = (step for step in steps if step["is_selected"])
     assert selected["feature_count"] < steps[0]["feature_count"]
     assert selected["validation_logloss"] <= steps[0]["validation_logloss"] * 1.005

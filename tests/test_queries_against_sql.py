@@ -5,9 +5,10 @@ import pytest
 from riskframe.plans import bureau, bureau_sql, imputation, imputation_sql, loans, loans_sql, trips, trips_sql
 from tests.support import assert_matches_sql
 
+MODULES = ((trips, trips_sql), (bureau, bureau_sql), (imputation, imputation_sql), (loans, loans_sql))
 STATED_QUERIES = [
     pytest.param(getattr(queries, name), statement, id=name)
-    for queries, statements in ((trips, trips_sql), (bureau, bureau_sql), (imputation, imputation_sql), (loans, loans_sql))
+    for queries, statements in MODULES
     for constant, statement in vars(statements).items()
     if constant.endswith("_SQL") and (name := constant.removesuffix("_SQL").lower())
 ]

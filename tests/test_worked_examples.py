@@ -90,7 +90,8 @@ def test_a_bad_date_removes_both_its_gaps_unless_dates_are_sorted(spark, sort_da
 
 
 def test_flatten_names_columns_by_path(spark):
-    nested = frame(spark, [(1, {"b": {"c": 2}, "d": [3]}), (4, None)], "id int, a struct<b struct<c int>, d array<int>>")
+    schema = "id int, a struct<b struct<c int>, d array<int>>"
+    nested = frame(spark, [(1, {"b": {"c": 2}, "d": [3]}), (4, None)], schema)
     assert records(flatten(nested, ".")) == [{"id": 1, "a.b.c": 2, "a.d": [3]}, {"id": 4, "a.b.c": None, "a.d": None}]
 
 
@@ -174,7 +175,8 @@ def test_preparation_of_one_loan_without_fills(spark):
 
 
 def test_preparation_skips_steps_without_their_columns_but_needs_the_plan(spark):
-    rows = frame(spark, [(6.0, 3, "bank", 1)], "amount double, months_loan_duration int, installment_plan string, defaulted int")
+    schema = "amount double, months_loan_duration int, installment_plan string, defaulted int"
+    rows = frame(spark, [(6.0, 3, "bank", 1)], schema)
     fitted = preparation().fit(rows)
     assert fitted.transform(rows).columns == [*rows.columns, "installment_plan_grouped", "loan_per_month"]
     with pytest.raises(ValueError, match="plan column"):

@@ -1,4 +1,4 @@
-"""Per-column statistics of a flat table. Each operator covers all its columns in one scan.
+"""Per-column statistics of a flat table. Every scan covers all the columns at once.
 
 Exact medians and modes are computed from a count per distinct value. Spark's ``median`` and ``mode``
 would instead gather every distinct value of a column in the memory of one task.
@@ -14,12 +14,11 @@ from riskframe.functions.columns import column, small_table
 from riskframe.functions.numbers import nan_to_null
 from riskframe.operators.labels import class_counts
 from riskframe.operators.ordering import running_totals
+from riskframe.operators.quantiles import SKETCH_ACCURACY, coarsened
 from riskframe.schemas import LABEL
 
 POPULATIONS = ("global", "class_0", "class_1")
 
-# An approximate median's rank is off by at most the number of values divided by this.
-MEDIAN_ACCURACY = 10_000
 # 2**15 registers give a distinct count a standard error of about 0.6%.
 SKETCH_LOG2_REGISTERS = 15
 
@@ -47,36 +46,37 @@ def for_every_column(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
     return names.join(figures, "column_name", "left")
 
 
-def one_row_each(rows: DataFrame, figures: Sequence[Mapping[str, Column]], *by: Column | str) -> DataFrame:
-    """Run all the aggregates in ``figures`` in one pass and return a row for each entry."""
-    entries = (F.struct(*(value.alias(name) for name, value in entry.items())) for entry in figures)
-    wide = rows.groupBy(*by).agg(F.array(*entries).alias("_figures"))
-    return wide.select(*wide.columns[:-1], F.inline("_figures"))
-
-
 def null_profile(rows: DataFrame, columns: Sequence[str], *by: Column | str) -> DataFrame:
     """The count and share of null or NaN values per column, optionally per group. Works on streams."""
-    figures = [
-        {"column_name": F.lit(name), "row_count": F.count("*"), "missing_count": F.count("*") - F.count(column(name))}
-        for name in columns
-    ]
-    counts = one_row_each(without_nan(rows), figures, *by)
-    return counts.withColumn("missing_share", F.try_divide("missing_count", "row_count"))
-
-
-def value_counts(rows: DataFrame, values: Mapping[str, Column], label: str = LABEL) -> DataFrame:
-    """How often each non-null value of each column occurs in each of ``POPULATIONS``."""
-    return (
-        stacked(rows, values, label)
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("global"), *class_counts(label))
+    present = (F.struct(F.lit(name).alias("column_name"), F.count(column(name)).alias("present")) for name in columns)
+    counts = without_nan(rows).groupBy(*by).agg(F.count("*").alias("row_count"), F.array(*present).alias("columns"))
+    missing = F.col("row_count") - F.col("present")
+    return counts.select("*", F.inline("columns")).select(
+        *counts.columns[: len(by)],
+        "column_name",
+        "row_count",
+        missing.alias("missing_count"),
+        F.try_divide(missing, "row_count").alias("missing_share"),
     )
 
 
+def stacked_numbers(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """``stacked`` for numeric and boolean columns, as doubles without NaN."""
+    cells = stacked(rows, {name: column(name).cast("double") for name in columns}, *keep)
+    return cells.withColumn("value", nan_to_null(F.col("value")))
+
+
+def value_counts(cells: DataFrame, label: str = LABEL) -> DataFrame:
+    """How often each non-null value of each ``stacked`` column occurs in each of ``POPULATIONS``."""
+    known = cells.where(F.col("value").isNotNull())
+    return known.groupBy("column_name", "value").agg(F.count("*").alias("global"), *class_counts(label))
+
+
 def medians(rows: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
     """The exact median of each column, over all rows and per class; null without values."""
-    counts = value_counts(rows, {name: nan_to_null(column(name)) for name in columns}, label)
+    cells = stacked_numbers(rows, columns, label)
+    near_middle = coarsened(cells, rows.count(), [0.5], subsets=[F.col(label) == 0, F.col(label) == 1])
+    counts = value_counts(cells.withColumn("value", near_middle), label)
 
     def median(population: str) -> Column:
         before, total = F.col(f"{population}_before"), F.col(f"{population}_total")
@@ -94,7 +94,7 @@ def modes(rows: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFr
 
     The smallest value wins a tie, and a class without values takes the mode of all rows.
     """
-    counts = value_counts(rows, {name: column(name).cast("string") for name in columns}, label)
+    counts = value_counts(stacked(rows, {name: column(name).cast("string") for name in columns}, label), label)
 
     def mode(population: str) -> Column:
         rarity = -F.col(population)
@@ -107,19 +107,14 @@ def modes(rows: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFr
 def approx_medians(rows: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
     """A near-median value of each column for all rows and per class, from fixed-size sketches."""
     populations = {"all": F.lit(True), "class_0": F.col(label) == 0, "class_1": F.col(label) == 1}
-    figures = []
-    for name in columns:
-        for population, member in populations.items():
-            value = F.when(member, nan_to_null(column(name)))
-            figures.append(
-                {
-                    "column_name": F.lit(name),
-                    "population": F.lit(population),
-                    "value_count": F.count(value),
-                    "approx_median": F.percentile_approx(value, 0.5, MEDIAN_ACCURACY),
-                }
-            )
-    return one_row_each(rows, figures)
+    sketches = []
+    for name, member in populations.items():
+        value = F.when(member, F.col("value"))
+        median = F.percentile_approx(value, 0.5, SKETCH_ACCURACY)
+        sketches.append(F.struct(F.count(value).alias("value_count"), median.alias("approx_median")).alias(name))
+    per_column = stacked_numbers(rows, columns, label).groupBy("column_name").agg(*sketches)
+    figures = for_every_column(per_column, columns).unpivot("column_name", list(populations), "population", "figures")
+    return figures.select("column_name", "population", "figures.*").fillna(0, "value_count")
 
 
 def approx_level_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,15 +1,16 @@
 """How single features relate to default, and how far they have moved since training."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import column
-from riskframe.functions.numbers import nan_to_null
 from riskframe.operators.labels import labelled
 from riskframe.operators.ordering import running_totals
-from riskframe.operators.profiling import for_every_column, numeric_columns, stacked, value_counts
+from riskframe.operators.profiling import for_every_column, numeric_columns, stacked, stacked_numbers, value_counts
+from riskframe.operators.quantiles import coarsened
 from riskframe.schemas import LABEL
 
 DRIFT_BINS = 10
@@ -48,7 +49,7 @@ def ks() -> Column:
 
 def ranking_power(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How well each numeric column alone separates defaults, over the labelled rows that have a value."""
-    counts = value_counts(labelled(history), {name: nan_to_null(column(name)) for name in columns})
+    counts = value_counts(stacked_numbers(labelled(history), columns, LABEL))
     figures = (
         class_distributions(counts.drop("global"), "column_name")
         .groupBy("column_name")
@@ -69,7 +70,7 @@ def label_correlations(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     both_vary = (F.min("value") < F.max("value")) & (F.min(LABEL) < F.max(LABEL))
     pearson = F.try_divide(F.covar_pop("value", LABEL), F.stddev_pop("value") * F.stddev_pop(LABEL))
     figures = (
-        stacked(labelled(history), {name: nan_to_null(column(name)) for name in columns}, LABEL)
+        stacked_numbers(labelled(history), columns, LABEL)
         .where(F.col("value").isNotNull())
         .groupBy("column_name")
         .agg(
@@ -82,44 +83,58 @@ def label_correlations(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     return complete.withColumnRenamed("column_name", "feature_name")
 
 
+def _side_by_side(old_cells: DataFrame, new_cells: DataFrame, value: Column) -> DataFrame:
+    """The number of ``old`` and ``new`` rows for each column and value, null included."""
+    both = old_cells.withColumn("is_new", F.lit(False)).union(new_cells.withColumn("is_new", F.lit(True)))
+    return both.groupBy("column_name", value.alias("value")).agg(
+        F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")
+    )
+
+
+def _text_bins(history: DataFrame, recent: DataFrame, columns: Sequence[str]) -> DataFrame:
+    texts = {name: column(name).cast("string") for name in columns}
+    return _side_by_side(stacked(history, texts), stacked(recent, texts), F.col("value")).drop("value")
+
+
+def _number_bins(history: DataFrame, recent: DataFrame, columns: Sequence[str]) -> DataFrame:
+    old_cells = stacked_numbers(history, columns)
+    near_deciles = coarsened(old_cells, history.count(), [step / DRIFT_BINS for step in range(1, DRIFT_BINS)])
+    is_known = F.col("value").isNotNull()
+    counts = _side_by_side(old_cells, stacked_numbers(recent, columns), near_deciles)
+    known = F.when(is_known, F.col("old")).otherwise(0)
+    # The k-th decile lies below a value exactly when k tenths of the history's numbers do.
+    tenths_below = F.expr(f"{DRIFT_BINS} * known_before div greatest(known_total, 1)")
+    return (
+        running_totals(counts.withColumn("known", known), "column_name", "value", ["known"])
+        .groupBy("column_name", F.when(is_known, F.least(tenths_below, F.lit(DRIFT_BINS - 1))).alias("bin"))
+        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+        .drop("bin")
+    )
+
+
 def drift(history: DataFrame, recent: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The population stability index of each column between ``history`` and ``recent`` rows.
 
     Numbers are binned at the exact deciles of the history, text by value, and missing values together.
     ``unseen_count`` is the number of recent rows in bins that the history never reaches.
     """
-    numeric = numeric_columns(history)
-    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
-    values = {
-        name: F.struct(
-            (nan_to_null(column(name)) if name in numeric else no_number).alias("number"),
-            (no_text if name in numeric else column(name).cast("string")).alias("text"),
-        )
-        for name in columns
-    }
-    both = stacked(history, values, F.lit(1).alias("old"), F.lit(0).alias("new")).union(
-        stacked(recent, values, F.lit(0), F.lit(1))
-    )
-    counts = (
-        both.groupBy("column_name", "value")
-        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
-        .withColumn("known", F.when(F.col("value.number").isNotNull(), F.col("old")).otherwise(0))
-    )
+    numbers = [name for name in numeric_columns(history) if name in columns]
+    texts = [name for name in columns if name not in numbers]
+    bins = [bin_up(history, recent, names) for bin_up, names in ((_number_bins, numbers), (_text_bins, texts)) if names]
 
-    # The k-th decile lies below a value exactly when k tenths of the history's numbers do.
-    tenths_below = F.expr(f"{DRIFT_BINS} * known_before div greatest(known_total, 1)")
-    number_bin = F.when(F.col("value.number").isNotNull(), F.least(tenths_below, F.lit(DRIFT_BINS - 1)))
-    bins = (
-        running_totals(counts, "column_name", "value", ("known", "old", "new"))
-        .groupBy("column_name", "old_total", "new_total", number_bin, "value.text")
-        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
-    )
+    def share(side: str, table: DataFrame) -> Column:
+        exact = F.try_divide(side, table.select(F.count("*")).scalar())
+        return F.when(exact < SMALLEST_BIN_SHARE, SMALLEST_BIN_SHARE).otherwise(exact)
 
-    old, new = (F.greatest(F.try_divide(side, f"{side}_total"), F.lit(SMALLEST_BIN_SHARE)) for side in ("old", "new"))
-    comparable = (F.col("old_total") > 0) & (F.col("new_total") > 0)
-    figures = bins.groupBy("column_name").agg(
-        F.count("*").alias("bin_count"),
-        F.sum(F.when(comparable, (new - old) * F.log(new / old))).alias("psi"),
-        F.sum(F.when(F.col("old") == 0, F.col("new"))).alias("unseen_count"),
+    old, new = F.col("old_share"), F.col("new_share")
+    figures = (
+        reduce(DataFrame.union, bins)
+        .withColumns({"old_share": share("old", history), "new_share": share("new", recent)})
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("bin_count"),
+            F.sum((new - old) * F.log(new / old)).alias("psi"),
+            F.sum(F.when(F.col("old") == 0, F.col("new"))).alias("unseen_count"),
+        )
     )
     return for_every_column(figures, columns).fillna(0, ["bin_count", "unseen_count"])

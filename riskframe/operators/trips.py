@@ -10,14 +10,12 @@ from riskframe.functions.dates import month_label, month_start, weekday_name, we
 from riskframe.functions.numbers import parse_integer
 from riskframe.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from riskframe.operators.ordering import SLICE, numbered
+from riskframe.operators.quantiles import SKETCH_ACCURACY
 from riskframe.workspace import checkpointed
 
 # End-station names that stand for a bike that never came back.
 LOST_BIKE_NAMES = ("Missing", "Stolen")
 
-# A quantile's rank is off by at most the group's size divided by this.
-QUANTILE_ACCURACY = 10_000
-
 
 def _end_station() -> Column:
     return parse_integer(F.col("end_station_id"), "bigint")
@@ -119,7 +117,7 @@ def calendar_totals(trips: DataFrame) -> DataFrame:
 def duration_quantiles(trips: DataFrame) -> DataFrame:
     """The approximate median, 90th and 99th percentile duration on each day of the week."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = F.percentile_approx("duration_minutes", list(shares.values()), QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("duration_minutes", list(shares.values()), SKETCH_ACCURACY)
     return (
         trips.where(F.col("duration_minutes").isNotNull())
         .groupBy(_weekday())

@@ -152,13 +152,14 @@ _FURTHER_BLOCKS = " ".join(
 )
 _FEATURES = f"SELECT * EXCLUDE (Latest_Employer) FROM ({_CREDIT_HEALTH}) {_FURTHER_BLOCKS}"
 _LATEST_FEATURES = f"SELECT * FROM latest JOIN ({_FEATURES}) USING (application_id, report_id)"
+# The extra row of nulls counts nowhere, but keeps every feature in the result when there are no reports.
 _LATEST_VALUES = f"""
     FROM (
         SELECT application_id, COLUMNS(* EXCLUDE (
             application_id, report_id, pulled_at, periodnum, Latest_Occupation, deliquent_subscriber_name,
             Gender, Nationality, Employment_Status, Property_Owned
         ))::DOUBLE
-        FROM ({_LATEST_FEATURES})
+        FROM ({_LATEST_FEATURES} UNION ALL BY NAME SELECT NULL::BIGINT AS application_id)
     ) UNPIVOT INCLUDE NULLS (x FOR feature_name IN (COLUMNS(* EXCLUDE (application_id))))
 """
 
@@ -275,13 +276,15 @@ BUREAU_FEATURE_SCREENING_SQL = _over_reports(f"""
     SELECT feature_name, count(x) AS value_count,
            avg(x) FILTER (defaulted = 0) AS class_0_mean, avg(x) FILTER (defaulted = 1) AS class_1_mean,
            nullif(corr(x, defaulted), 'NaN'::DOUBLE) AS correlation
-    FROM ({_LATEST_VALUES}) JOIN loan_history USING (application_id) WHERE defaulted IN (0, 1) GROUP BY ALL
+    FROM ({_LATEST_VALUES}) LEFT JOIN loan_history USING (application_id)
+    WHERE defaulted IN (0, 1) OR application_id IS NULL GROUP BY ALL
 """)
 
 BUREAU_FEATURE_CORRELATIONS_SQL = _over_reports(f"""
     WITH cells AS MATERIALIZED ({_LATEST_VALUES})
     SELECT a.feature_name AS feature_a, b.feature_name AS feature_b, count(a.x + b.x) AS pair_count,
            nullif(corr(a.x, b.x), 'NaN'::DOUBLE) AS correlation
-    FROM cells AS a JOIN cells AS b ON a.application_id = b.application_id AND a.feature_name < b.feature_name
+    FROM cells AS a
+    JOIN cells AS b ON a.application_id IS NOT DISTINCT FROM b.application_id AND a.feature_name < b.feature_name
     GROUP BY ALL
 """)

@@ -5,22 +5,27 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.operators import encoding, loan_features, trips
+from riskframe.operators import encoding, loan_features, quantiles, trips
 from riskframe.operators.components import connected_components
 from riskframe.operators.correlation import pairwise_correlations
 from riskframe.operators.joins import hot_keys, lookup
 from riskframe.operators.ordering import SLICE, numbered, running_totals
-from riskframe.plans import loans_sql, trips_sql
+from riskframe.operators.profiling import medians
+from riskframe.operators.screening import drift
+from riskframe.plans import imputation, imputation_sql, loans, loans_sql, trips_sql
 from riskframe.schemas import CATEGORICAL_FEATURES
 from riskframe.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, run_sql, tuples
 
 
 @pytest.fixture(autouse=True)
-def nothing_is_small(setting):
+def nothing_is_small(setting, monkeypatch):
+    monkeypatch.setattr(quantiles, "SKETCH_FROM_ROWS", 0)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
@@ -66,6 +71,49 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, single_task_limit):
     assert all(component in members for component, members in groups.items())
 
 
+@pytest.fixture(scope="module")
+def many_numbers() -> pd.DataFrame:
+    """Far more values than a sketch holds: distinct, sorted, tied, and with a gap at the median."""
+    generator, size = np.random.default_rng(11), 120_000
+    label = generator.integers(0, 2, size)
+    columns = {
+        "distinct": generator.lognormal(label, 2),
+        "sorted": np.arange(size, dtype=float),
+        "tied": np.where(generator.random(size) < 0.4, 0.0, generator.normal(size=size)),
+        "gapped": np.repeat([-1e9, 1e9], size // 2) + generator.random(size),
+    }
+    return pd.DataFrame({**columns, "defaulted": label})
+
+
+def test_medians_stay_exact_when_the_sketch_is_not(spark, many_numbers):
+    names = list(many_numbers.columns[:-1])
+    by_class = many_numbers.groupby("defaulted").median()
+    expected = [(name, float(many_numbers[name].median()), *map(float, by_class[name])) for name in names]
+    assert_rows(medians(spark.createDataFrame(pa.table(many_numbers)), names), expected)
+
+
+def test_drift_bins_stay_exact_when_the_sketch_is_not(spark, many_numbers):
+    old, new = many_numbers[["distinct"]], many_numbers.query("defaulted == 1")[["distinct"]]
+    cuts = np.sort(old["distinct"])[[len(old) * step // 10 - 1 for step in range(1, 10)]]
+    before, after = (np.bincount(np.searchsorted(cuts, side["distinct"])) / len(side) for side in (old, new))
+    psi = float(((after - before) * np.log(after / before)).sum())
+    result = drift(*(spark.createDataFrame(pa.table(side)) for side in (old, new)), ["distinct"])
+    assert_rows(result, [("distinct", 10, psi, 0)])
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_sketched_brackets_cope_with_odd_values(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(loans.feature_drift(spark, folder), folder, loans_sql.FEATURE_DRIFT_SQL)
+    statement = imputation_sql.GLOBAL_AND_CLASS_MEDIANS_SQL
+    assert_matches_sql(imputation.global_and_class_medians(spark, folder), folder, statement)
+
+
+def test_coarsening_leaves_few_distinct_values(spark):
+    cells = spark.range(200_000).select(F.lit("x").alias("column_name"), F.rand(1).alias("value"))
+    assert cells.select(quantiles.coarsened(cells, 200_000, [0.5])).distinct().count() < 1_000
+
+
 def test_trip_ranks_without_a_broadcast(spark, awkward_dir):
     ranked = trips.ranked_trips(trips.valid_trips(read_table(spark, awkward_dir, "bike_trips")), broadcast_limit=0)
     assert "Broadcast" not in physical_plan(ranked)

@@ -12,7 +12,7 @@ from riskframe.operators.joins import latest_per_key
 from riskframe.schemas import BUREAU_REPORTS
 from riskframe.sources.deliveries import SCAN_COLUMNS, accepted, rejected
 from riskframe.sources.json_files import scan_reports
-from riskframe.sources.stored import KeyedTable, no_rows
+from riskframe.sources.stored import DEFAULT_BUCKETS, KeyedTable, no_rows
 from riskframe.sources.tables import over_all_cores, quarantine_beside, write_csv, write_table
 from riskframe.workspace import cached
 
@@ -71,10 +71,10 @@ class FeatureStore:
 
     _KEYS = ("application_id", "report_id", "pulled_at")
 
-    def __init__(self, spark: SparkSession, path: str, as_of: datetime) -> None:
+    def __init__(self, spark: SparkSession, path: str, as_of: datetime, buckets: int = DEFAULT_BUCKETS) -> None:
         self._features = all_features(as_of)
         schema = select_features(no_rows(spark, BUREAU_REPORTS), self._features, self._KEYS).schema
-        self.current = KeyedTable(spark, f"{path}/current", schema, "application_id")
+        self.current = KeyedTable(spark, f"{path}/current", schema, "application_id", buckets)
         self.quarantine = KeyedTable(spark, f"{path}/without_application_id", BUREAU_REPORTS, "report_id")
 
     def upsert(self, reports: DataFrame) -> None:
@@ -88,10 +88,15 @@ class FeatureStore:
 
 
 def upsert_features(
-    spark: SparkSession, reports_path: str, table_path: str, as_of: datetime, batches: int = 1
+    spark: SparkSession,
+    reports_path: str,
+    table_path: str,
+    as_of: datetime,
+    batches: int = 1,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge reports into the stored table of current features and return that table."""
-    store = FeatureStore(spark, table_path, as_of)
+    store = FeatureStore(spark, table_path, as_of, buckets)
     for reports in consecutive_batches(spark.read.schema(BUREAU_REPORTS).parquet(reports_path), "report_id", batches):
         store.upsert(_spread(reports))
     return store.current.read()

@@ -50,9 +50,9 @@ class Boosting:
         return min(self.leaf_size_factor / math.sqrt(row_count), LARGEST_LEAF_MINIMUM)
 
 
-def preparation(features: Sequence[str] = LOAN_FEATURES, fill: bool = True, interactions: bool = False) -> Pipeline:
+def preparation(fill: bool = True, interactions: bool = False) -> Pipeline:
     """The stages from raw applications to model-ready rows. ``fill=False`` only flags the gaps."""
-    stages = [SmartImputer(inputCols=list(features), fill=fill), DerivedFeatures()]
+    stages = [SmartImputer(fill=fill), DerivedFeatures()]
     return Pipeline(stages=[*stages, Interactions()] if interactions else stages)
 
 

@@ -15,9 +15,12 @@ from riskframe.functions.dates import month_label, month_start
 from riskframe.sources.paths import find_paths
 from riskframe.workspace import cached
 
-_MONTH = "month"
+DEFAULT_BUCKETS = 64
+# The month of a row without a time.
 UNDATED = "undated"
 
+_MONTH = "month"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -129,20 +132,27 @@ class SnapshotTable(_VersionedTable):
 class KeyedTable(_VersionedTable):
     """One current row per integer ``key``. An upsert rewrites only the buckets that its batch touches.
 
-    Runs of ``keys_per_run`` consecutive keys share a bucket, so a batch of recent ids leaves the older
-    part of the table alone. Both sizes must stay the same for the life of a table.
+    Runs of ``keys_per_run`` consecutive keys share a bucket, so a batch of recent ids leaves most of the
+    table alone. A bucket may span many files; more buckets mean smaller rewrites but smaller files too.
+    Both sizes are part of the folder names and cannot change once the table exists.
     """
 
     key: str
+    bucket_count: int = DEFAULT_BUCKETS
     keys_per_run: int = 2**22
-    bucket_count: int = 4096
+
+    @property
+    def _bucket_name(self) -> str:
+        return f"bucket_{self.bucket_count}x{self.keys_per_run}"
 
     def _bucket(self) -> Column:
-        return F.pmod(F.floor(F.col(self.key) / self.keys_per_run), F.lit(self.bucket_count)).alias("bucket")
+        return F.pmod(F.floor(F.col(self.key) / self.keys_per_run), F.lit(self.bucket_count)).alias(self._bucket_name)
 
     def _bucket_folders(self) -> list[str]:
         complete = set(self._complete_versions())
-        folders = find_paths(self.spark, f"{self.path}/version-*/bucket=*")
+        folders = find_paths(self.spark, f"{self.path}/version-*/bucket_*")
+        if not all(f"/{self._bucket_name}=" in folder for folder in folders):
+            raise ValueError(f"The table at {self.path} was created with other bucket sizes.")
         return [folder for folder in folders if folder.rpartition("/")[0] in complete]
 
     def _current_folders(self) -> dict[int, str]:
@@ -160,7 +170,8 @@ class KeyedTable(_VersionedTable):
                 return
             folders = [folder for bucket, folder in self._current_folders().items() if bucket in touched]
             merged = merge(_read_folders(self.spark, self.schema, folders).unionByName(batch))
-            self._write_version(merged.select(*self.schema.names, self._bucket()).hint("rebalance", "bucket"), "bucket")
+            bucketed = merged.select(*self.schema.names, self._bucket())
+            self._write_version(bucketed.hint("rebalance", self._bucket_name), self._bucket_name)
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention job to clear."""

@@ -10,7 +10,7 @@ from riskframe.ml.model import PREDICTION, PROBABILITY, load_model, score
 from riskframe.operators.labels import labelled
 from riskframe.operators.profiling import null_profile
 from riskframe.schemas import LABEL, LOAN_APPLICATIONS, LOAN_FEATURES, LOAN_OUTCOMES
-from riskframe.sources.stored import InsertOnlyTable, KeyedTable
+from riskframe.sources.stored import DEFAULT_BUCKETS, InsertOnlyTable, KeyedTable
 from riskframe.streaming.feeds import Feed, RunningJob, keep_summary, start
 
 _DECISIONS = (
@@ -45,7 +45,12 @@ def _one_row_per_application(facts: DataFrame) -> DataFrame:
 
 
 def attach_labels(
-    spark: SparkSession, applications: Feed, notices: Feed, table_path: str, interval: str | None = None
+    spark: SparkSession,
+    applications: Feed,
+    notices: Feed,
+    table_path: str,
+    interval: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> RunningJob:
     """Keep a table of applications with their latest label, whichever of the two arrives first.
 
@@ -54,7 +59,7 @@ def attach_labels(
     """
     submissions = applications.read(spark, LOAN_APPLICATIONS).select("application_id", "submitted_at")
     facts = submissions.unionByName(labelled(notices.read(spark, LOAN_OUTCOMES)), allowMissingColumns=True)
-    table = KeyedTable(spark, table_path, facts.schema, "application_id")
+    table = KeyedTable(spark, table_path, facts.schema, "application_id", buckets)
 
     def current() -> DataFrame:
         matched = table.read().dropna(subset=["submitted_at", "reported_at"])

@@ -98,11 +98,13 @@ def test_an_upsert_rewrites_only_its_buckets_and_an_unfinished_one_is_invisible(
     table.upsert(rows((-1, 1), (1, 1), (11, 1), (12, 1)), greatest)
     unfinished = tmp_path / "version-0000000001"
     unfinished.mkdir()
-    land(unfinished / "bucket=0", [{"key": 1, "value": 99}], table.schema)
+    land(unfinished / "bucket_4x10=0", [{"key": 1, "value": 99}], table.schema)
     table.upsert(rows((11, 5), (51, 5)), greatest)
 
     assert_rows(table.read(), [(-1, 1), (1, 1), (11, 5), (12, 1), (51, 5)])
-    assert [Path(folder).parts[-2:] for folder in table.superseded()] == [("version-0000000000", "bucket=1")]
+    assert [Path(folder).parts[-2:] for folder in table.superseded()] == [("version-0000000000", "bucket_4x10=1")]
+    with pytest.raises(ValueError, match="other bucket sizes"):
+        KeyedTable(spark, str(tmp_path), table.schema, "key").read()
 
 
 def test_a_snapshot_may_be_derived_from_the_one_before(spark, tmp_path):

@@ -20,6 +20,7 @@ from riskframe.sources.deliveries import (
     has_larger_files,
     is_larger_file,
     read_files,
+    split_into_records,
 )
 from riskframe.workspace import checkpointed
 
@@ -117,7 +118,7 @@ def scan_report_bodies(files: DataFrame) -> DataFrame:
 
 def scan_reports(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Scan the JSON or JSON Lines files at ``path``, or the Parquet table that holds them."""
-    reports = _reports_of_bodies(read_files(spark, path, whole_file_bytes))
+    reports = split_into_records(read_files(spark, path, whole_file_bytes), _reports_of_bodies)
     if has_larger_files(spark, path, whole_file_bytes):
         reports = reports.unionByName(_reports_of_large_files(spark, path, whole_file_bytes), allowMissingColumns=True)
     return _with_fixed_schema(reports)

@@ -32,14 +32,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_small(scan: DataFrame) -> bool:
+    """Whether a scan has no more partitions than there are cores. A larger one balances itself."""
+    return scan.select().rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def over_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a small table by a unique ``key`` before costly work on each row; leave a large one alone.
+    """Deal out a small table of few files by a unique ``key``, before costly work on each row.
 
-    A Parquet row group is read by one task, so a table of a few compact files would keep most cores idle.
+    One task reads a whole Parquet row group, so such a table would otherwise keep most cores idle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = len(scan.inputFiles()) < cores and scan.select(key).rdd.getNumPartitions() <= cores
-    return scan.repartition(cores, key) if is_small else scan
+    return scan.repartition(cores, key) if len(scan.inputFiles()) < cores and is_small(scan) else scan
 
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:

@@ -7,6 +7,7 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.jobs import bureau, loans
 from riskframe.plans import files
@@ -159,6 +160,12 @@ def test_csv_files_on_disk_read_alike_whole_and_split(spark, awkward_dir, tmp_pa
     assert whole_files.count() == sum(file.status != "accepted" for file in read)
 
 
+def test_the_records_of_one_huge_file_are_parsed_by_all_cores(spark, tmp_path):
+    path = deliver(tmp_path, "application_id\n" + "7\n" * 5_000)
+    scan = csv_files.scan_csv(spark, path, csv_files.application_layout())
+    assert scan.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def test_files_without_ids_can_be_accepted(spark, tmp_path):
     path = deliver(tmp_path, "amount,job\n12.5,clerk")
     rows = loans.read_applications(spark, path, str(tmp_path / "quarantine"), require_id=False)

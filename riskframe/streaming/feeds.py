@@ -1,7 +1,9 @@
 """Folders in which files land, read as streams."""
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from riskframe.workspace import new_folder
 REPLAY_BATCHES = 3
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTING_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -76,19 +79,25 @@ def start(
     return writer.foreachBatch(on_batch).trigger(**trigger).start()
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change the setting just long enough for a starting stream to copy it; a stream has no such option."""
+    with _SETTING_LOCK:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def keep_summary(aggregate: DataFrame, table_path: str, interval: str | None, state_partitions: int) -> RunningJob:
     """Store the whole of a streaming aggregate as a new snapshot after every micro-batch.
 
     Every state partition writes a file per batch. Only partial aggregates reach the state, so
     ``state_partitions`` should follow the number of groups and not the size of the cluster.
     """
-    spark = aggregate.sparkSession
-    table = SnapshotTable(spark, table_path, aggregate.schema)
-    # A stream copies the session's settings when it starts.
-    usual_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions)
-    try:
+    table = SnapshotTable(aggregate.sparkSession, table_path, aggregate.schema)
+    with _shuffle_partitions(aggregate.sparkSession, state_partitions):
         query = start(aggregate, lambda rows, _: table.replace(rows), table_path, interval, "complete")
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual_partitions)
     return RunningJob(query, table.read)

@@ -1,24 +1,40 @@
 """Every query that has a statement in SQL returns what DuckDB returns for it."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from riskframe.plans import bureau, bureau_sql, imputation, imputation_sql, loans, loans_sql, trips, trips_sql
 from tests.support import assert_matches_sql
 
 MODULES = ((trips, trips_sql), (bureau, bureau_sql), (imputation, imputation_sql), (loans, loans_sql))
-STATED_QUERIES = [
-    pytest.param(getattr(queries, name), statement, id=name)
+STATED_QUERIES = {
+    name: (getattr(queries, name), statement)
     for queries, statements in MODULES
     for constant, statement in vars(statements).items()
     if constant.endswith("_SQL") and (name := constant.removesuffix("_SQL").lower())
-]
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected comparisons a few at a time, since one small query leaves most cores idle."""
 
+    def compare(name: str, data_dir: str) -> None:
+        query, statement = STATED_QUERIES[name]
+        assert_matches_sql(query(spark, data_dir), data_dir, statement)
 
-@pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)
-def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, query, statement):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, statement)
+@pytest.mark.parametrize("name", STATED_QUERIES)
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

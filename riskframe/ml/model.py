@@ -46,8 +46,8 @@ class Boosting:
     leaf_size_factor: float = 7.0
 
     def min_leaf_share(self, row_count: int) -> float:
-        """The least share of the training rows in a leaf."""
-        return min(self.leaf_size_factor / math.sqrt(row_count), LARGEST_LEAF_MINIMUM)
+        """The least share of all training rows in a leaf, given that a tree sees only its sample of them."""
+        return self.row_sample * min(self.leaf_size_factor / math.sqrt(row_count), LARGEST_LEAF_MINIMUM)
 
 
 def preparation(fill: bool = True, interactions: bool = False) -> Pipeline:

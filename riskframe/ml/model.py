@@ -149,5 +149,6 @@ def loss_per_tree(trees: GBTClassificationModel, encoded: DataFrame) -> list[flo
     """Mean natural log loss on encoded, labelled rows after each tree, from one pass; None without rows."""
     if encoded.isEmpty():
         return [None] * trees.getNumTrees
-    # MLlib's log loss is twice the natural one.
+    # MLlib's log loss is twice the natural one. It needs no clipping: gradient steps shrink as a model grows
+    # sure, which keeps its probabilities far further from 0 and 1 than the clip of the other measures.
     return [loss / 2 for loss in trees.evaluateEachIteration(encoded.withColumn(_WEIGHT, F.lit(1.0)))]

@@ -3,8 +3,8 @@
 A step is skipped when its input columns are absent, except that the plan to regroup must be there.
 """
 
-from collections import Counter
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,12 +101,12 @@ def job_column_names(levels: Sequence[str], suffix: str = "_AND_foreign") -> dic
     Spark cannot address or store two columns whose names differ only in case, so the second such name
     gets the ending '_2', the third '_3', and so on.
     """
-    seen: Counter[str] = Counter()
-    names = {}
+    names, taken = {}, set()
     for level in levels:
-        seen[level.lower()] += 1
-        repeat = seen[level.lower()]
-        names[level] = f"job_{level}{suffix}" + (f"_{repeat}" if repeat > 1 else "")
+        plain = f"job_{level}{suffix}"
+        candidates = chain([plain], (f"{plain}_{repeat}" for repeat in count(2)))
+        names[level] = next(name for name in candidates if name.lower() not in taken)
+        taken.add(names[level].lower())
     return names
 
 

@@ -72,12 +72,13 @@ def loan_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_foreign_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign-worker flag times each job indicator, as one row per loan and job.
 
-    The products are also stored as one column per job, unless there are too many jobs for that.
+    Indicators and products are also stored as one column per job, unless there are too many jobs for that.
     """
     jobs = _history(spark, data_dir).select("application_id", "job", "foreign_worker")
     levels = encoding.few_levels(jobs, "job")
     if levels is not None:
-        write_table(loan_features.add_job_interactions(jobs, levels), new_folder(spark, "job-interactions"))
+        wide = loan_features.add_job_indicators(loan_features.add_job_interactions(jobs, levels), levels)
+        write_table(wide, new_folder(spark, "job-interactions"))
     return loan_features.job_interactions_as_rows(encoding.once_per_level(jobs, "job", levels), "application_id")
 
 

@@ -193,6 +193,11 @@ def test_job_columns_tell_cases_apart_and_leave_existing_columns_alone(spark):
     assert_rows(indicators, [("x", 0, 0, 1), (None, 0, 0, 0)])
 
 
+def test_job_column_names_never_clash():
+    names = loan_features.job_column_names(["A", "A_2", "a"], suffix="")
+    assert names == {"A": "job_A", "A_2": "job_A_2", "a": "job_a_3"}
+
+
 def test_a_label_among_the_features_wins_over_notices(spark):
     applications = frame(spark, [(1, 0)], "application_id bigint, defaulted int")
     notices = frame(spark, [(1, 1, NOON)], "application_id bigint, defaulted int, reported_at timestamp_ntz")

@@ -20,6 +20,7 @@ PREDICTION = "Prediction"
 PROBABILITY = "Probability_Default"
 DECISION_THRESHOLD = 0.5
 
+# Trees look for the splits of a number at this many of its quantiles.
 NUMBER_BINS = 32
 # However small the table, a level with this share of its rows can get a leaf of its own.
 LARGEST_LEAF_MINIMUM = 0.05
@@ -125,9 +126,14 @@ def train_model(
     return PipelineModel([*encoding.stages, fit_trees(examples, boosting)])
 
 
+def check_model_path(path: str) -> None:
+    """Fail if ``path`` holds anything but a model. Jobs call this before they spend time on training."""
+    check_replaceable(SparkSession.active(), path, own_prefixes=("metadata", "stages"))
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Store all stages in one folder, replacing the model that is there."""
-    check_replaceable(SparkSession.active(), path, own_prefixes=("metadata", "stages"))
+    check_model_path(path)
     model.write().overwrite().save(path)
 
 

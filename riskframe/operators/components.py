@@ -20,7 +20,7 @@ from riskframe.workspace import staged
 # Tasks get this module's functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Sixteen bytes each.
+# At sixteen bytes an edge, less than two megabytes.
 SINGLE_TASK_EDGE_LIMIT = 100_000
 
 

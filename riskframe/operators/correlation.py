@@ -22,6 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Moments = dict[str, np.ndarray]
 
+# What is kept for each pair (a, b); the sums are of products of deviations from the means.
 _MOMENTS = ("n", "mean_a", "mean_b", "min_a", "min_b", "max_a", "max_b", "sum_aa", "sum_bb", "sum_ab")
 
 

@@ -24,10 +24,12 @@ NOT_NECESSARY = "not-necessary"
 FLAG_SUFFIX = "_missing"
 FILL_MODES = ("global", "grouped")
 
+# Gaps count as informative if their link to the label has a p-value below this.
 SIGNIFICANCE_LEVEL = 0.05
 # Gaps that cannot be tested count as informative once they exceed this share of all rows.
 UNTESTED_MISSING_SHARE = 0.05
 
+# The four cells of the two-by-two table, by (is missing, label).
 _CELLS = {(True, 0): "missing_0", (True, 1): "missing_1", (False, 0): "present_0", (False, 1): "present_1"}
 
 

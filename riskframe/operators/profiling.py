@@ -17,6 +17,7 @@ from riskframe.operators.ordering import running_totals
 from riskframe.operators.quantiles import SKETCH_ACCURACY, coarsened
 from riskframe.schemas import LABEL
 
+# All rows, and the rows of each label.
 POPULATIONS = ("global", "class_0", "class_1")
 
 # 2**15 registers give a distinct count a standard error of about 0.6%.

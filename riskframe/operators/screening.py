@@ -83,7 +83,7 @@ def label_correlations(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     return complete.withColumnRenamed("column_name", "feature_name")
 
 
-def _side_by_side(old_cells: DataFrame, new_cells: DataFrame, value: Column) -> DataFrame:
+def _old_and_new_counts(old_cells: DataFrame, new_cells: DataFrame, value: Column) -> DataFrame:
     """The number of ``old`` and ``new`` rows for each column and value, null included."""
     both = old_cells.withColumn("is_new", F.lit(False)).union(new_cells.withColumn("is_new", F.lit(True)))
     return both.groupBy("column_name", value.alias("value")).agg(
@@ -93,14 +93,14 @@ def _side_by_side(old_cells: DataFrame, new_cells: DataFrame, value: Column) ->
 
 def _text_bins(history: DataFrame, recent: DataFrame, columns: Sequence[str]) -> DataFrame:
     texts = {name: column(name).cast("string") for name in columns}
-    return _side_by_side(stacked(history, texts), stacked(recent, texts), F.col("value")).drop("value")
+    return _old_and_new_counts(stacked(history, texts), stacked(recent, texts), F.col("value")).drop("value")
 
 
 def _number_bins(history: DataFrame, recent: DataFrame, columns: Sequence[str]) -> DataFrame:
     old_cells = stacked_numbers(history, columns)
     near_deciles = coarsened(old_cells, history.count(), [step / DRIFT_BINS for step in range(1, DRIFT_BINS)])
     is_known = F.col("value").isNotNull()
-    counts = _side_by_side(old_cells, stacked_numbers(recent, columns), near_deciles)
+    counts = _old_and_new_counts(old_cells, stacked_numbers(recent, columns), near_deciles)
     known = F.when(is_known, F.col("old")).otherwise(0)
     # The k-th decile lies below a value exactly when k tenths of the history's numbers do.
     tenths_below = F.expr(f"{DRIFT_BINS} * known_before div greatest(known_total, 1)")

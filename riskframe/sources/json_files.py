@@ -32,6 +32,7 @@ _SECTIONS = StructType(
     [StructField(name, VariantType() if name in HISTORIES else kind) for name, kind in SECTION_TYPES.items()]
 ).simpleString()
 
+# JSON tokens: a string, and a number with a fraction, an exponent or more digits than a bigint has.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _EXPONENT = r"[eE][+-]?\d++"
 _RESPELLED_NUMBER = rf"-?(?:(?:0|[1-9]\d*+)(?:\.\d++(?:{_EXPONENT})?|{_EXPONENT})|[1-9]\d{{19,}}+)"
@@ -39,6 +40,7 @@ _RESPELLED_NUMBER = rf"-?(?:(?:0|[1-9]\d*+)(?:\.\d++(?:{_EXPONENT})?|{_EXPONENT}
 
 def _keep_number_spelling(body: Column) -> Column:
     """Quote the values that a parser would respell, such as 1.50 and 1e3. Few files have any."""
+    # Each match starts where the last ended and skips strings whole, so text inside them is never touched.
     up_to_next = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_RESPELLED_NUMBER}))*+:\s*+)({_RESPELLED_NUMBER})'
     quoted = F.regexp_replace(body, up_to_next, '$1"$2"')
     return F.when(body.rlike(rf":\s*+{_RESPELLED_NUMBER}"), quoted).otherwise(body)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskframe.jobs import loans as loan_jobs
 from riskframe.jobs import models as model_jobs
 from riskframe.ml import evaluation, inputs, search
-from riskframe.ml.model import PROBABILITY, Boosting, save_model, score, train_model
+from riskframe.ml.model import PROBABILITY, Boosting, load_model, save_model, score, train_model
 from riskframe.plans import loans_sql, models
 from riskframe.plans.bureau import AS_OF
 from riskframe.schemas import LOAN_APPLICATIONS, LOAN_FEATURES, LOAN_HISTORY
@@ -122,6 +122,13 @@ def test_a_fresh_process_scores_with_the_saved_model(spark, sample_dir, model_pa
     assert float(written[PROBABILITY]) == probabilities[application["application_id"]]
 
 
+def test_a_model_replaces_an_earlier_model_but_not_other_data(spark, model, model_path, awkward_dir):
+    save_model(model, model_path)
+    assert load_model(model_path).stages[-1].getNumTrees == 100
+    with pytest.raises(FileExistsError):
+        loan_jobs.train_default_model(spark, table_path(awkward_dir, "training_files"), awkward_dir)
+
+
 def test_the_stream_decides_like_a_batch_run(spark, sample_dir, already_trained, probabilities):
     result = models.stream_score_applications(spark, sample_dir)
     assert_rows(result.select("application_id", PROBABILITY), probabilities.items())

@@ -48,3 +48,8 @@ def with_fields(documents: DataFrame, struct: Column) -> DataFrame:
 def row_key(*content: Column) -> Column:
     """What finds a document's row again: its id and, as ids may be null or repeated, a hash of its ``content``."""
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(*content).alias("content"))
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often ``use`` mentions it, also inside a lambda."""
+    return F.transform(F.array(value), use)[0]

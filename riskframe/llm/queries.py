@@ -1,10 +1,14 @@
 """The corpus operators with production settings, each applied to the ``documents`` table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.documents import text_or_empty
 from riskframe.llm.length_buckets import pack_batches
+from riskframe.llm.line_frequency import judge_quality
+from riskframe.llm.secret_ledger import scan_secrets
+from riskframe.llm.secret_rules import BASE_RULES
+from riskframe.llm.text_statistics import STATISTICS
 from riskframe.llm.token_counts import count_tokens
 from riskframe.llm.token_files import read_token_files, write_token_files
 from riskframe.llm.vocabulary import vocabulary_file
@@ -26,6 +30,13 @@ def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_batches(count_tokens(read_documents(spark, data_dir), vocabulary_file(TOKENIZER)))
 
 
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, the boilerplate that it loses, and whether it is kept."""
+    return judge_quality(read_documents(spark, data_dir)).select(
+        "doc_id", *STATISTICS, "base_failed", "kept", "n_lines_removed", "n_chars_removed", "depleted", "text"
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it has more than ``TOKEN_LIMIT`` tokens."""
     return count_tokens(read_documents(spark, data_dir), vocabulary_file(TOKENIZER)).select(
@@ -41,3 +52,21 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), path, vocabulary_file(TOKENIZER), END_ID)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets, from a new ledger: counts and a digest of the base kinds, and the spans of all kinds."""
+    base_kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return scan_secrets(read_table(spark, data_dir, "documents"), new_folder(spark, "ledger")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )

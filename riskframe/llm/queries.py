@@ -3,21 +3,29 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm import byte_bpe
 from riskframe.llm.documents import text_or_empty
 from riskframe.llm.length_buckets import pack_batches
 from riskframe.llm.line_frequency import judge_quality
+from riskframe.llm.minhash import MinHash
+from riskframe.llm.near_duplicates import near_duplicates
 from riskframe.llm.secret_ledger import scan_secrets
 from riskframe.llm.secret_rules import BASE_RULES
+from riskframe.llm.surrogates import replace_personal_data
 from riskframe.llm.text_statistics import STATISTICS
 from riskframe.llm.token_counts import count_tokens
 from riskframe.llm.token_files import read_token_files, write_token_files
+from riskframe.llm.toxicity import ToxicityModel, train_toxicity_model
 from riskframe.llm.vocabulary import vocabulary_file
 from riskframe.sources.tables import over_all_cores, read_table
 from riskframe.workspace import new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 TOKEN_LIMIT = 512
 END_ID = 0
+TOXIC_SCORE = 0.7
+SURROGATE_KEY_SETTING = "spark.riskframe.surrogates.secret"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +45,22 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode each document, and return the number of its tokens and digests of the ids and the bytes."""
+    ranks = byte_bpe.Ranks.read(vocabulary_file(RANKS))
+    return byte_bpe.encode(read_documents(spark, data_dir), ranks).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(byte_bpe.as_uint32("ids", ranks), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by pairs of words, and whether it is the one that stays."""
+    return near_duplicates(read_documents(spark, data_dir), MinHash(shingle_words=2))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it has more than ``TOKEN_LIMIT`` tokens."""
     return count_tokens(read_documents(spark, data_dir), vocabulary_file(TOKENIZER)).select(
@@ -47,6 +71,39 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def held_out() -> Column:
+    """Whether a document belongs to the third whose labels no model learns from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the ``labels`` table teaches, without the held-out documents."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether that reaches ``TOXIC_SCORE``."""
+    scored = toxicity_model(spark, data_dir).score(read_documents(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates in place of its personal data.
+
+    The key is the session's ``SURROGATE_KEY_SETTING``. Without one it is a hash of all texts, which is the same in
+    every run and known only to those who have the corpus.
+    """
+    documents = read_documents(spark, data_dir)
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        parts = (F.sum(F.xxhash64(F.lit(part), "text").cast("decimal(38, 0)")) for part in range(4))
+        key = "/".join(map(str, documents.agg(*parts).first()))
+    replaced = replace_personal_data(documents, key)
+    return replaced.select("doc_id", "text", F.size("surrogates").cast("bigint").alias("n_replaced"), "surrogates")
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and read back where each one lies and a checksum of its ids."""
     path = new_folder(spark, "tokens")

@@ -56,7 +56,8 @@ def names_in(text: Column) -> Column:
     further = rf"(?:[ -]{_NAME})"
     titled = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+"
     # The look-ahead spares nearly all words the long lists.
-    person = rf"{_OPENS}(?=\p{{L}}{{2,12}}+[.-]? ?\p{{Lu}})(?:{titled}|(?=(?:{given}){further}))({_NAME}{further}{{0,2}})"
+    before_capital = r"(?=\p{L}{2,12}+[.-]? ?\p{Lu})"
+    person = rf"{_OPENS}{before_capital}(?:{titled}|(?=(?:{given}){further}))({_NAME}{further}{{0,2}})"
     people = F.array_join(F.regexp_extract_all(text, F.lit(person), 1), " ")
     return F.array_distinct(F.regexp_extract_all(people, F.lit(_NAME), 0))
 
@@ -64,7 +65,8 @@ def names_in(text: Column) -> Column:
 def mention_pattern(names: Column) -> Column:
     """A pattern for all mentions in a text that uses these ``names``. Some may yet fail their check digits."""
     spellings = F.concat(names, F.transform(names, lambda name: F.upper(name)))
-    return F.concat(F.lit(f"{_OPENS}(?:"), F.concat_ws("|", F.lit("|".join(FORMATS.values())), spellings), F.lit(f"){_CLOSES}"))
+    choices = F.concat_ws("|", F.lit("|".join(FORMATS.values())), spellings)
+    return F.concat(F.lit(f"{_OPENS}(?:"), choices, F.lit(f"){_CLOSES}"))
 
 
 def may_hold_mentions(text: Column, names: Column) -> Column:

@@ -41,10 +41,11 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     text = text_or_empty()
     mentions = staged(_mentions(documents), "mentions")
     entities = staged(mentions.where(F.col("entity").isNotNull()).groupBy("entity").count(), "entities")
-    matched = lookup(mentions, assign_surrogates(entities.select("entity"), key), "entity", hot=hot_keys(entities, "entity"))
+    surrogates = assign_surrogates(entities.select("entity"), key)
+    matched = lookup(mentions, surrogates, "entity", hot=hot_keys(entities, "entity"))
 
-    kind = F.col("entity.kind")
-    written = F.when(kind.isNull(), F.col("mention")).otherwise(written_like(F.col("mention"), kind, F.col("surrogate")))
+    kind, mention = F.col("entity.kind"), F.col("mention")
+    written = F.when(kind.isNull(), mention).otherwise(written_like(mention, kind, F.col("surrogate")))
     owner, edits, names = working_name(), working_name(), working_name()
     by_document = matched.groupBy(F.col("document").alias(owner)).agg(
         F.sort_array(F.collect_set(F.struct("place", kind.alias("kind"), written.alias("text")))).alias(edits),
@@ -94,7 +95,7 @@ def _mentions(documents: DataFrame) -> DataFrame:
     text, names = F.col("text"), F.col("names")
     texts = computed_once(documents.select("doc_id", "text"), text=text_or_empty())
     suspects = computed_once(texts, document=row_key(text), names=names_in(text)).where(may_hold_mentions(text, names))
-    found = computed_once(suspects, text=F.regexp_extract_all(text, mention_pattern(names), 0))
+    found = computed_once(suspects, text=F.regexp_extract_all(text, mention_pattern(names), 0)).where(F.size(text) > 0)
     first_only = F.arrays_zip(text.alias("mention"), F.array(names).alias("names"))
-    mentions = found.select("document", F.posexplode(first_only).alias("place", "own")).select("document", "place", "own.*")
-    return mentions.withColumn("entity", entity_of(F.col("mention")))
+    mentions = found.select("document", F.posexplode(first_only).alias("place", "own"))
+    return mentions.select("document", "place", "own.*", entity_of(F.col("own.mention")).alias("entity"))

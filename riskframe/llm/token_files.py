@@ -11,7 +11,7 @@ the envelope, which gives atomic commits on any file system that Spark can reach
     One row per shard with ``shard_start``, the number of ids before it. Written last, so it marks a whole store.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -26,8 +26,8 @@ from tokenizers import Tokenizer
 from riskframe.functions.columns import small_table
 from riskframe.llm.documents import text_or_empty
 from riskframe.llm.elias_fano import EliasFano
-from riskframe.llm.ragged import Ragged, as_objects, slices_by_size, text_slices
-from riskframe.llm.vocabulary import WordMemo, read_byte_level_tokenizer
+from riskframe.llm.ragged import Ragged, as_objects, is_space, slices_by_size, text_slices
+from riskframe.llm.vocabulary import WordMemo, read_byte_level_tokenizer, worker_memo
 from riskframe.operators.joins import broadcast_if_small
 
 BLOCK_SCHEMA = """
@@ -44,7 +44,8 @@ _LARGE_ROWS = {
     "parquet.enable.dictionary": False,
 }
 # The library keeps some hundred bytes for each token of a call.
-_BYTES_PER_CALL = 4096
+_BYTES_PER_CALL = 8192
+_WORDS_PER_RUN = 32
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -56,7 +57,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     """
     spark = documents.sparkSession
     schema = StructType.fromDDL(BLOCK_SCHEMA)
-    encode = partial(_blocks, read_byte_level_tokenizer(tokenizer_path), end_id, to_arrow_schema(schema))
+    tokenizer_json = read_byte_level_tokenizer(tokenizer_path)
+    id_bytes = 2 if max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values()) <= 0xFFFF else 4
+    memo = worker_memo(spark, partial(_WordEncoder, tokenizer_json))
+    encode = partial(_blocks, memo, end_id, id_bytes, to_arrow_schema(schema))
     by_id = F.asc_nulls_last("doc_id")
     shards = (
         documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
@@ -104,27 +108,32 @@ class _WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         ids = self._tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(ids.values()) + 1, np.int64)
-        self.token_bytes[list(ids.values())] = list(map(len, ids))
+        self._token_bytes = np.zeros(max(ids.values()) + 1, np.int64)
+        self._token_bytes[list(ids.values())] = list(map(len, ids))
         for token_id, special in self._tokenizer.get_added_tokens_decoder().items():
-            self.token_bytes[token_id] = len(special.content.encode())
+            self._token_bytes[token_id] = len(special.content.encode())
 
     def __call__(self, words: pa.Array) -> Ragged:
-        texts, data = as_objects(words), Ragged.from_bytes(words)
+        data = Ragged.from_bytes(words)
+        # The library parts a visible character from white space by itself, so such words may stay joined.
+        inner = data.offsets[1:-1]
+        last, first = data.values[inner - 1], data.values[inner]
+        joined = (last > 0x20) & (last < 0x80) & is_space(first)
+        joined[::_WORDS_PER_RUN] = False
+        runs = Ragged(data.values, np.delete(data.offsets, np.flatnonzero(joined) + 1))
+
+        texts = as_objects(runs.to_binary().view(pa.large_string()))
         encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
-        ids = np.concatenate([encode([texts[rows]])[0].ids for rows in slices_by_size(data.lengths, _BYTES_PER_CALL)])
-        return Ragged(ids, np.searchsorted(np.cumsum(self.token_bytes[ids]), data.offsets, side="right"))
+        ids = np.concatenate([encode([texts[rows]])[0].ids for rows in slices_by_size(runs.lengths, _BYTES_PER_CALL)])
+        return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), data.offsets, side="right"))
 
 
 def _blocks(
-    tokenizer_json: str, end_id: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    memo: Callable[[], WordMemo], end_id: int, id_bytes: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = _WordEncoder(tokenizer_json)
-    memo = WordMemo(encoder)
-    id_bytes = 2 if max(len(encoder.token_bytes) - 1, end_id) <= 0xFFFF else 4
     block_start = 0
     for block in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
-        tokens = memo.over(block["text"])
+        tokens = memo().over(block["text"])
         ids = np.insert(tokens.values.astype(f"<u{id_bytes}"), tokens.offsets[1:], end_id)
         row = {
             "shard": block["shard"][0].as_py(),

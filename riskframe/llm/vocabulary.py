@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from riskframe.llm.ragged import Ragged, as_objects, is_space
 
@@ -20,8 +21,9 @@ WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202
 # Punctuation that is cut off the end of a word, which leaves far fewer distinct words.
 CLOSING_MARKS = ".,;:!?)*%&$#"
 
-MEMO_WORDS = 600_000
-MEMO_BYTES = 16 << 20
+# These keep a memo under 200 MB.
+MEMO_WORDS = 1_000_000
+MEMO_BYTES = 24 << 20
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -103,3 +105,19 @@ class WordMemo:
             )
         by_word = self._results.take(row_of).take(words.values)
         return Ragged(by_word.values, by_word.offsets[words.offsets])
+
+
+def worker_memo(spark: SparkSession, start: Callable[[], Callable[[pa.Array], Ragged]]) -> Callable[[], WordMemo]:
+    """A function that gives a task the memo of its Python worker, made from ``start()`` on first use.
+
+    A worker keeps its copy of a broadcast value from one task to the next, so later tasks find the common words
+    known. A memo only saves work, and a new worker simply begins with an empty one.
+    """
+    holder = spark.sparkContext.broadcast([])
+
+    def memo() -> WordMemo:
+        if not holder.value:
+            holder.value.append(WordMemo(start()))
+        return holder.value[0]
+
+    return memo

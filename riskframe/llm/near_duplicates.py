@@ -58,9 +58,9 @@ def near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), cell_siz
 
     links = copies.select("doc_id", "original").toDF("a", "b").union(_links(sets, texts, minhash, cell_size))
     component_id = F.coalesce("least", "doc_id")
-    return sketches.join(_least_reachable(links), "doc_id", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    kept = component_id.eqNullSafe(F.col("doc_id"))
+    labelled = sketches.join(_least_reachable(links), "doc_id", "left")
+    return labelled.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:

@@ -12,7 +12,6 @@ with another can at worst record a fact twice, which reading ignores.
 from collections.abc import Iterator, Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,7 +127,9 @@ def _current_findings(found: Column, rules: Sequence[Rule]) -> Column:
     return F.transform(F.sort_array(F.filter(F.transform(found, sortable), lambda span: span["place"] > 0)), finding)
 
 
-def _scan(rules: Sequence[Rule], found_type: pa.DataType, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(
+    rules: Sequence[Rule], found_type: pa.DataType, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         wanted = Ragged.from_lists(batch["rule_nos"])
         owners, found = wanted.owners(), [[] for _ in range(len(batch))]

@@ -25,12 +25,14 @@ def with_text_statistics(documents: DataFrame, min_words: int = 50, max_repeat_p
     repeated rows pass through, no rows give none, and a very long text takes time and memory proportional to it.
     """
     fields = ", ".join(f"{name} bigint" for name in STATISTICS)
-    measured = with_fields(documents, text_function(lambda slices: map(_statistics, slices), fields)(text_or_empty()))
+    measure = text_function(lambda slices: map(text_statistics, slices), fields)
+    measured = with_fields(documents, measure(text_or_empty()))
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
 
 
-def _statistics(texts: pa.Array) -> pa.Array:
+def text_statistics(texts: pa.Array) -> pa.Array:
+    """The ``STATISTICS`` of a batch of texts, inside a task."""
     data = Ragged.from_bytes(texts)
     words, distinct = split_words(texts)
     return struct_array(

@@ -59,7 +59,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     schema = StructType.fromDDL(BLOCK_SCHEMA)
     tokenizer_json = read_byte_level_tokenizer(tokenizer_path)
     id_bytes = 2 if max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values()) <= 0xFFFF else 4
-    memo = worker_memo(spark, partial(_WordEncoder, tokenizer_json))
+    memo = worker_memo(spark, partial(WordEncoder, tokenizer_json))
     encode = partial(_blocks, memo, end_id, id_bytes, to_arrow_schema(schema))
     by_id = F.asc_nulls_last("doc_id")
     shards = (
@@ -100,7 +100,7 @@ def _stored_blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
 
 
-class _WordEncoder:
+class WordEncoder:
     """Has the library encode many words a call, and parts their ids by the bytes that each token covers."""
 
     def __init__(self, tokenizer_json: str):

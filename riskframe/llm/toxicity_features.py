@@ -23,7 +23,9 @@ SEED_LEXICONS = {
     """.split(),
     "threat": "choke exterminate hate kill kys murder punch slaughter stab strangle torture".split(),
 }
-SECOND_PERSON = "you your yours yourself yourselves you're u ur du dich dir dein deine tu toi vous tú usted eres".split()
+SECOND_PERSON = """
+    you your yours yourself yourselves you're u ur du dich dir dein deine tu toi vous tú usted eres
+""".split()
 
 # Digits and signs that stand in for letters, and those that are put between letters to hide a word.
 _DISGUISES = str.maketrans("013457@$!", "oieastasi", "._-*")

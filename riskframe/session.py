@@ -11,8 +11,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Of a key that a JSON object repeats, keep the last value instead of rejecting the file.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression dominates the cost of wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,9 +1,11 @@
 """Bureau JSON files of loose shape, read into reports with one fixed schema.
 
-A body is parsed once, into a variant. Each part is then cast on its own, so a section of the wrong shape
-becomes null without harming the rest of its report.
+A body is parsed once, into one variant for each report, whatever its size. Each part of a report is then cast on
+its own, so a section of the wrong shape becomes null without harming the rest.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
@@ -11,22 +13,16 @@ from pyspark.sql.types import StructField, StructType, VariantType
 from riskframe.functions.columns import computed_once
 from riskframe.functions.text import is_blank
 from riskframe.schemas import HISTORIES, REPORT_ROOT, SECTION_TYPES
-from riskframe.sources.deliveries import (
-    EMPTY_FILE,
-    SCAN_COLUMNS,
-    UNKNOWN_POSITION,
-    WHOLE_FILE_BYTES,
-    file_identity,
-    has_larger_files,
-    is_larger_file,
-    read_files,
-    split_into_records,
-)
-from riskframe.workspace import checkpointed
+from riskframe.sources.deliveries import EMPTY_FILE, SCAN_COLUMNS, read_delivery, split_into_records
 
 INVALID_JSON = "cannot be parsed as one JSON document"
 NOT_REPORTS = "neither an object nor an array of objects"
+NOT_A_REPORT = "line is not an object"
+
+# The names of the files on disk that hold one report a line, also if they are compressed.
+JSON_LINES_NAME = r"(?i)\.(jsonl|ndjson)(\.(gz|bz2|zst))?$"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENVELOPE_FIELDS = "application_id variant, data variant"
 _SECTIONS = StructType(
     [StructField(name, VariantType() if name in HISTORIES else kind) for name, kind in SECTION_TYPES.items()]
@@ -46,52 +42,54 @@ def _keep_number_spelling(body: Column) -> Column:
     return F.when(body.rlike(rf":\s*+{_RESPELLED_NUMBER}"), quoted).otherwise(body)
 
 
-def _with_document(files: DataFrame) -> DataFrame:
-    """Add ``document``, the body as a variant, or null unless the whole body is one JSON value.
+def _parsed(texts: DataFrame) -> DataFrame:
+    """Add ``is_array`` and ``envelopes``: one for each element of the ``body``, or for its lone value.
 
-    Spark's parser stops after the first value and ignores what follows. Parsing ``[body, marker]`` and
-    finding the marker in second place proves that nothing did follow.
+    An envelope is null for anything but an object, and the list is null unless the whole body is one JSON value.
+    Spark's parser stops after the first value and ignores what follows. Parsing ``[body, marker]`` and finding
+    the marker in second place proves that nothing did follow.
     """
-    marker = F.xxhash64("body")
-    wrapped = F.concat(F.lit("["), _keep_number_spelling(F.col("body")), F.lit(","), marker, F.lit("]"))
-    is_whole = F.try_variant_get("document", "$[1]", "bigint") == marker
-    parsed = files.withColumn("document", F.try_parse_json(wrapped))
-    return parsed.withColumn("document", F.when(is_whole, F.try_variant_get("document", "$[0]", "variant")))
+    # Of a key that an object repeats, the last value counts. The parser has no option for that, only this setting.
+    texts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    is_array, marker = F.col("is_array"), F.xxhash64("body")
+    opening, closing = F.when(is_array, "[").otherwise("[["), F.when(is_array, ",[").otherwise("],[")
+    wrapped = F.concat(opening, _keep_number_spelling(F.col("body")), closing, marker, F.lit("]]"))
+    parsed = computed_once(
+        texts.withColumn("is_array", F.col("body").rlike(r"\A\s*+\[")),
+        lists=F.from_json(wrapped, "array<array<variant>>", _STRICT_JSON),
+    )
+    values, after = F.get("lists", 0), F.get(F.get("lists", 1), 0)
+    is_whole = (F.try_variant_get(after, "$", "bigint") == marker) & (is_array | (F.size(values) == 1))
+    envelopes = F.transform(values, lambda value: F.try_variant_get(value, "$", f"struct<{_ENVELOPE_FIELDS}>"))
+    return computed_once(parsed, envelopes=F.when(is_whole, envelopes))
 
 
 def _reports_of_bodies(files: DataFrame) -> DataFrame:
     """A scan whose ``application_id`` and ``data`` are still variants."""
-    envelopes = F.coalesce(
-        F.try_variant_get("document", "$", f"array<struct<{_ENVELOPE_FIELDS}>>"),
-        F.array(F.try_variant_get("document", "$", f"struct<{_ENVELOPE_FIELDS}>")),
-    )
     unparsed = F.when(is_blank(F.col("body")), EMPTY_FILE).otherwise(INVALID_JSON)
-    reason = F.when(F.col("document").isNull(), unparsed).when(F.exists("envelopes", F.isnull), NOT_REPORTS)
+    reason = F.when(F.col("envelopes").isNull(), unparsed).when(F.exists("envelopes", F.isnull), NOT_REPORTS)
     readable = F.col("reason").isNull()
-    checked = computed_once(_with_document(files).withColumn("envelopes", envelopes), reason=reason)
     return (
-        checked.withColumn("content", F.when(~readable, F.col("body")))
+        computed_once(_parsed(files), reason=reason)
+        .withColumn("content", F.when(~readable, F.col("body")))
         .select("*", F.posexplode_outer(F.when(readable, F.col("envelopes"))).alias("record_no", "report"))
         .select(*SCAN_COLUMNS, "report.*")
     )
 
 
-def _reports_of_large_files(spark: SparkSession, path: str, over_bytes: int) -> DataFrame:
-    """The same for files too large to be one value, whose reports are then dealt out among tasks.
-
-    Spark's JSON source is less strict: it ignores text after the document and respells unquoted fractions.
-    """
-    reports = spark.read.schema(f"{_ENVELOPE_FIELDS}, _corrupt_record string").json(path, multiLine=True)
-    readable = F.col("_corrupt_record").isNull()
-    scan = reports.where(is_larger_file(over_bytes)).select(
-        *file_identity(),
-        F.when(readable, UNKNOWN_POSITION).alias("record_no"),
-        F.when(~readable, INVALID_JSON).alias("reason"),
-        "application_id",
-        "data",
-    )
-    # A document cannot be split, so this is the one step in which a task sees a whole file. Do it once.
-    return checkpointed(scan.repartition(spark.sparkContext.defaultParallelism))
+def _reports_of_lines(lines: DataFrame) -> DataFrame:
+    """The same for JSON Lines. A blank line is skipped, and a faulty one is rejected without its file."""
+    blank, report = is_blank(F.col("line")), F.get("envelopes", 0)
+    reason = F.when(F.col("envelopes").isNull(), INVALID_JSON).when(F.col("is_array") | report.isNull(), NOT_A_REPORT)
+    fields = {
+        "record_no": F.col("line_no").cast("int"),
+        "reason": reason,
+        "content": F.when(reason.isNotNull(), F.col("body")),
+        "report": F.when(reason.isNull(), report),
+    }
+    reports = _parsed(lines.where(~blank).withColumnRenamed("line", "body")).withColumns(fields)
+    files = lines.groupBy("file_id", "file_name").agg(F.when(F.bool_and(blank), EMPTY_FILE).alias("reason"))
+    return reports.select(*SCAN_COLUMNS, "report.*").unionByName(files.dropna(), allowMissingColumns=True)
 
 
 def _history(value: Column, name: str) -> Column:
@@ -118,9 +116,13 @@ def scan_report_bodies(files: DataFrame) -> DataFrame:
     return _with_fixed_schema(_reports_of_bodies(files))
 
 
-def scan_reports(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Scan the JSON or JSON Lines files at ``path``, or the Parquet table that holds them."""
-    reports = split_into_records(read_files(spark, path, whole_file_bytes), _reports_of_bodies)
-    if has_larger_files(spark, path, whole_file_bytes):
-        reports = reports.unionByName(_reports_of_large_files(spark, path, whole_file_bytes), allowMissingColumns=True)
+def scan_reports(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Scan the JSON and JSON Lines files at ``path``, or the Parquet table that holds JSON files.
+
+    One task must parse a whole JSON document, whereas the lines of a JSON Lines file are shared by many.
+    """
+    delivery = read_delivery(spark, path, by_line=F.col("_metadata.file_name").rlike(JSON_LINES_NAME))
+    reports = split_into_records(delivery.bodies, _reports_of_bodies)
+    if delivery.lines is not None:
+        reports = reports.unionByName(_reports_of_lines(delivery.lines))
     return _with_fixed_schema(reports)

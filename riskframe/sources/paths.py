@@ -1,13 +1,50 @@
-"""Looking at folders through Hadoop, so that any file system that Spark can reach will do."""
+"""Looking at files and folders through Hadoop, so that any file system that Spark can reach will do."""
 
+import re
+import uuid
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def literal_pattern(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted, on whichever file system the pattern names."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return sorted(status.getPath().toString() for status in matches or ())
+    files, glob = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(glob) or ())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at ``path``."""
+    files, target = _locate(spark, path)
+    return files.isFile(target)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    files, target = _locate(spark, path)
+    with closing(files.open(target)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file that readers see whole or not at all."""
+    files, target = _locate(spark, path)
+    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    with closing(files.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if files.exists(target) or not files.rename(draft, target):
+        raise FileExistsError(f"Another writer has made {path}.")
 
 
 def check_replaceable(spark: SparkSession, path: str, own_prefixes: tuple[str, ...]) -> None:
@@ -15,8 +52,6 @@ def check_replaceable(spark: SparkSession, path: str, own_prefixes: tuple[str, .
 
     A rerun replaces its earlier output. A mistyped path must not cost anyone a file or folder of data.
     """
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    is_file = target.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(target)
     names = (entry.rpartition("/")[2] for entry in find_paths(spark, f"{path}/*"))
-    if is_file or not all(name.lstrip(".").startswith(own_prefixes) for name in names):
+    if is_file(spark, path) or not all(name.lstrip(".").startswith(own_prefixes) for name in names):
         raise FileExistsError(f"{path} holds something other than an earlier output and will not be replaced.")

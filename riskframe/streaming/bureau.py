@@ -5,29 +5,49 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.bureau_features import feature_table
-from riskframe.sources.deliveries import SCAN_COLUMNS, accepted, rejected, stream_files
-from riskframe.sources.json_files import scan_report_bodies
-from riskframe.sources.stored import BatchLog
+from riskframe.schemas import DELIVERED_FILES
+from riskframe.sources.deliveries import SCAN_COLUMNS, accepted, is_file_table, rejected
+from riskframe.sources.json_files import scan_report_bodies, scan_reports
+from riskframe.sources.paths import literal_pattern
+from riskframe.sources.stored import BatchLog, no_rows
 from riskframe.streaming.feeds import Feed, RunningJob, start
 from riskframe.workspace import cached
 
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def _feature_rows(scan: DataFrame) -> DataFrame:
     return accepted(scan, keep=("file_id", "record_no")).withColumnRenamed("record_no", "report_no")
 
 
+def _scan_listed_files(listing: DataFrame) -> DataFrame:
+    """Files on disk go through the batch reader. The feed bounds how many one batch lists."""
+    # If one name in a batch looks like a glob, Spark's file stream offers the other files twice.
+    paths = sorted({literal_pattern(path) for (path,) in listing.collect()})
+    spark = listing.sparkSession
+    return scan_reports(spark, paths) if paths else scan_report_bodies(no_rows(spark, DELIVERED_FILES))
+
+
 def extract_features(
     spark: SparkSession, feed: Feed, table_path: str, as_of: datetime, interval: str | None = None
 ) -> RunningJob:
-    """Append the features of arriving JSON files to a table, and unreadable files to its quarantine."""
-    reports = scan_report_bodies(stream_files(feed.reader(spark), feed.path))
-    scan = feature_table(reports, as_of, keep=(*SCAN_COLUMNS, "application_id"))
-    features = BatchLog(spark, f"{table_path}/features", _feature_rows(scan).schema)
-    quarantine = BatchLog(spark, f"{table_path}/quarantine", rejected(scan).schema)
+    """Append the features of arriving JSON and JSON Lines files to a table, and what is unreadable to a quarantine."""
+    if is_file_table(feed.path):
+        arrivals, scan = feed.read(spark, DELIVERED_FILES), scan_report_bodies
+    else:
+        arrivals = feed.reader(spark).format("binaryFile").schema(_LISTING).load(feed.path).select("path")
+        scan = _scan_listed_files
+
+    def with_features(reports: DataFrame) -> DataFrame:
+        return feature_table(reports, as_of, keep=(*SCAN_COLUMNS, "application_id"))
+
+    shape = with_features(scan_report_bodies(no_rows(spark, DELIVERED_FILES)))
+    features = BatchLog(spark, f"{table_path}/features", _feature_rows(shape).schema)
+    quarantine = BatchLog(spark, f"{table_path}/quarantine", rejected(shape).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            quarantine.put(batch_id, rejected(batch))
-            features.put(batch_id, _feature_rows(batch))
+        with cached(with_features(scan(batch))) as scanned:
+            quarantine.put(batch_id, rejected(scanned))
+            features.put(batch_id, _feature_rows(scanned))
 
-    return RunningJob(start(scan, store, table_path, interval), features.read)
+    return RunningJob(start(arrivals, store, table_path, interval), features.read)

@@ -7,19 +7,22 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from riskframe.jobs import bureau, loans
+from riskframe.jobs import bureau, intake, loans
 from riskframe.plans import files
 from riskframe.plans.bureau import AS_OF
 from riskframe.plans.bureau_sql import BUREAU_FEATURES_SQL
 from riskframe.schemas import BUREAU_REPORTS, DELIVERED_FILES, HISTORIES, REPORT_ROOT, REPORT_SECTIONS
 from riskframe.sources import csv_files, json_files
-from riskframe.sources.deliveries import EMPTY_FILE, accepted, rejected
+from riskframe.sources.deliveries import EMPTY_FILE, accepted, intake_audit, rejected
 from riskframe.sources.tables import write_csv
+from riskframe.streaming import bureau as bureau_streams
+from riskframe.streaming.feeds import Feed
 from tests.awkward_tables import NAMES, loose_report
 from tests.plain_readers import read_csv, read_json
-from tests.support import assert_rows, frame, land, run_sql, table_rows, tuples
+from tests.support import assert_rows, frame, land, physical_plan, run_sql, table_rows, tuples
 
 
 def deliver(folder: Path, *bodies: str | None) -> str:
@@ -160,6 +163,110 @@ def test_csv_files_on_disk_read_alike_whole_and_split(spark, awkward_dir, tmp_pa
     assert whole_files.count() == sum(file.status != "accepted" for file in read)
 
 
+def audit_by_name(scan):
+    return intake_audit(scan).withColumn("file_name", F.substring_index("file_name", "/", -1)).drop("file_id")
+
+
+def test_rows_quarantine_and_audit_of_csv_files_are_the_same_at_every_size(spark, tmp_path, setting, monkeypatch):
+    # The broken files are made up for the test.
+    bodies_and_audits = {
+        "repeated-header": ("application_id,job\n1,a\napplication_id,job\n\n2,b,surplus\n3", "accepted", 3, 1),
+        "lone-header": ("application_id,job\r\n\r\n", "accepted", 0, 0),
+        "late-header": ("\n" * 300 + "\r\napplication_id,job\r\n" + "4,c\r\n" * 200 + "5,d\r", "accepted", 201, 0),
+        "no-id": ("job\r\n\n" + "clerk\n" * 120 + "last", "rejected", 0, 0),
+        "blank-header": (" \napplication_id\n6\n", "rejected", 0, 0),
+        "blank": (" \r\n\t\n", "empty", 0, 0),
+        "mark-only": ("\ufeff", "empty", 0, 0),
+        "zero-bytes": ("", "empty", 0, 0),
+    }
+    for name, (body, *_) in bodies_and_audits.items():
+        (tmp_path / name).write_bytes(body.encode())
+    setting("spark.sql.files.maxPartitionBytes", "200")
+    setting("spark.sql.files.openCostInBytes", "1")
+    monkeypatch.setattr(csv_files, "LINES_PER_CONTENT", 50)
+    layout = csv_files.application_layout()
+    whole, split = csv_files.scan_csv(spark, str(tmp_path), layout), csv_files.scan_csv(spark, str(tmp_path), layout, 0)
+
+    assert_rows(split, tuples(whole))
+    assert_rows(audit_by_name(split), [(name, *audit) for name, (_, *audit) in bodies_and_audits.items()])
+    contents = tuples(rejected(split).where("file_name LIKE '%no-id'").orderBy("record_no").select("content"))
+    assert "".join(part for (part,) in contents) == bodies_and_audits["no-id"][0] + "\n"
+
+
+def test_json_files_on_disk_follow_one_set_of_rules_in_any_session(spark, tmp_path):
+    # The broken files are made up for the test.
+    good = '{"application_id": 1, "data": {"consumerfullcredit": {"personaldetailssummary": {"dependants": 2.0}}}}'
+    bodies_and_audits = {
+        "good.json": (good, "accepted", 1, 0),
+        "repeated-key.json": ('{"application_id": 9, "x": 1, "x": 2}', "accepted", 1, 0),
+        "none.json": ("[]", "accepted", 0, 0),
+        "trailing.json": (good + " garbage", "rejected", 0, 0),
+        "several.json": (f"{good}\n{good}", "rejected", 0, 0),
+        "commas.json": (f"{good},{good}", "rejected", 0, 0),
+        "arrays.json": (f"[{good}],[{good}]", "rejected", 0, 0),
+        "single-quotes.json": ("{'application_id': 1}", "rejected", 0, 0),
+        "blank.json": (" \n", "empty", 0, 0),
+        "zero-bytes.json": ("", "empty", 0, 0),
+        "lines.jsonl": (f"{good}\r\n\n{good[:-1]}\n[{good}]\n{good}", "accepted", 2, 2),
+        "blank.jsonl": ("\n \n", "empty", 0, 0),
+        "zero-bytes.jsonl": ("", "empty", 0, 0),
+    }
+    for name, (body, *_) in bodies_and_audits.items():
+        (tmp_path / name).write_bytes(body.encode())
+    scan = json_files.scan_reports(spark.newSession(), str(tmp_path))
+    assert_rows(audit_by_name(scan), [(name, *audit) for name, (_, *audit) in bodies_and_audits.items()])
+    dependants = f"data.{REPORT_ROOT}.personaldetailssummary.dependants"
+    reports = accepted(scan, keep=("record_no",)).select("application_id", "record_no", dependants)
+    assert_rows(reports, [(1, 0, "2.0"), (9, 0, None), (1, 0, "2.0"), (1, 4, "2.0")])
+
+
+def test_a_document_may_be_larger_than_the_largest_variant(spark):
+    report = F.format_string('{"application_id": 1, "note": "%s"}', F.repeat(F.lit("x"), F.col("id").cast("int")))
+    body = F.concat(F.lit("["), F.array_join(F.array_repeat(report, 130), ","), F.lit("]"))
+    large = spark.range(2**20, 2**20 + 1).select("id", F.lit("large.json"), body).toDF(*DELIVERED_FILES.names)
+    assert_rows(accepted(json_files.scan_report_bodies(large)).groupBy("application_id").count(), [(1, 130)])
+
+
+def test_one_json_lines_file_is_numbered_and_parsed_by_many_tasks_also_in_a_stream(spark, tmp_path, setting):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "odd [name] 5%.jsonl").write_text("".join(f'{{"application_id": {n}}}\n' for n in range(2000)))
+    (tmp_path / "in" / "document.json").write_text('{"application_id": 0}')
+    setting("spark.sql.files.maxPartitionBytes", "5000")
+    scan = json_files.scan_reports(spark, str(tmp_path / "in"))
+    assert max(tuples(scan.groupBy(F.spark_partition_id()).count().select("count"))) < (500,)
+
+    stream = bureau_streams.extract_features(spark, Feed(str(tmp_path / "in")), str(tmp_path / "table"), AS_OF)
+    assert_rows(stream.result().select("report_no", "application_id"), [(n, n) for n in (0, *range(2000))])
+
+
+def test_the_audit_quarantines_what_it_counts_as_lost(spark, awkward_dir, tmp_path):
+    paths = (f"{awkward_dir}/{name}_files.parquet" for name in ("bureau", "training", "scoring"))
+    audit = intake.audit_files(spark, *paths, str(tmp_path))
+    lost = audit.selectExpr("source_table", "file_id", "if(status = 'accepted', rejected_lines, 1) AS lost")
+    quarantined = spark.read.parquet(str(tmp_path)).groupBy("source_table", "file_id").count()
+    assert_rows(quarantined, tuples(lost.where("lost > 0")))
+
+
+@pytest.mark.parametrize(
+    "query", [files.csv_scan, files.prepare_training_table, files.json_scan, files.bureau_feature_job]
+)
+def test_a_job_parses_its_files_once(spark, sample_dir, query, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    plans.append(physical_plan(query(spark, sample_dir)))
+    assert sum("body:string" in plan for plan in plans) == 1
+
+
+def test_a_job_says_how_much_it_accepted(spark, tmp_path, caplog):
+    assert loans.read_applications(spark, deliver(tmp_path, "job\nclerk", ""), str(tmp_path / "quarantine")).isEmpty()
+    assert "Accepted 0 records; 2 rows are in" in caplog.text
+
+
 def test_the_records_of_one_huge_file_are_parsed_by_all_cores(spark, tmp_path):
     path = deliver(tmp_path, "application_id\n" + "7\n" * 5_000)
     scan = csv_files.scan_csv(spark, path, csv_files.application_layout())
@@ -172,15 +279,14 @@ def test_files_without_ids_can_be_accepted(spark, tmp_path):
     assert tuples(rows.select("application_id", "amount", "job")) == [(None, 12.5, "clerk")]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**9, 100, 0])
 @pytest.mark.parametrize("name", ["reports.json", "reports.jsonl"])
-def test_json_files_on_disk_are_documents_or_lines(spark, tmp_path, name, whole_file_bytes):
+def test_json_files_on_disk_are_documents_or_lines(spark, tmp_path, name):
     reports = [loose_report(random.Random(seed)) for seed in range(40)]
     text = "\n".join(map(json.dumps, reports)) if name.endswith("l") else json.dumps(reports, indent=2)
     (tmp_path / name).write_text(text, encoding="utf-8-sig")
     # A file that was cut off, made up for the test.
     (tmp_path / f"cut-{name}").write_text(text[:30])
-    scan = json_files.scan_reports(spark, f"{tmp_path}/*{name}", whole_file_bytes)
+    scan = json_files.scan_reports(spark, f"{tmp_path}/*{name}")
     assert_rows(accepted(scan), (tuple(report.values()) for report in read_json(json.dumps(reports)).records))
     assert tuples(rejected(scan).select("reason")) == [(json_files.INVALID_JSON,)]
 

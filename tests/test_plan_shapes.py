@@ -34,7 +34,7 @@ def test_features_of_raw_files_need_no_shuffle_no_python_and_one_parse(spark, sa
     plan = physical_plan(feature_table(reports, bureau.AS_OF, keep=["application_id"]))
     assert "Exchange" not in plan
     assert "Python" not in plan
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1
 
 
 def test_a_csv_line_is_split_once(spark, sample_dir):

@@ -1,6 +1,7 @@
 """Jobs on bureau files and stored bureau reports. A rerun replaces a job's outputs."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from riskframe.operators.joins import latest_per_key
 from riskframe.schemas import BUREAU_REPORTS
 from riskframe.sources.deliveries import SCAN_COLUMNS, accepted, rejected
 from riskframe.sources.json_files import scan_reports
-from riskframe.sources.stored import DEFAULT_BUCKETS, KeyedTable, no_rows
+from riskframe.sources.stored import InsertOnlyTable, KeyedTable, no_rows
 from riskframe.sources.tables import over_all_cores, quarantine_beside, write_csv, write_table
-from riskframe.workspace import cached
+from riskframe.workspace import staged
 
 # Spark hides the value of any setting with "secret" in its name from its logs.
 MASKING_SECRET_SETTING = "spark.riskframe.masking.secret"
@@ -28,19 +29,19 @@ def extract_features(
     spark: SparkSession, input_path: str, output_path: str, as_of: datetime, quarantine_path: str | None = None
 ) -> DataFrame:
     """Turn bureau JSON files into the 48-column feature table and write it as CSV."""
-    scan = scan_reports(spark, input_path)
-    with cached(feature_table(scan, as_of, keep=(*SCAN_COLUMNS, "application_id"))) as features:
-        write_table(rejected(features), quarantine_path or quarantine_beside(output_path))
-        return write_csv(accepted(features), output_path)
+    scan = feature_table(scan_reports(spark, input_path), as_of, keep=(*SCAN_COLUMNS, "application_id"))
+    features = staged(scan, "features")
+    write_table(rejected(features), quarantine_path or quarantine_beside(output_path))
+    return write_csv(accepted(features), output_path)
 
 
 def ingest_reports(
     spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None = None
 ) -> DataFrame:
     """Read bureau JSON files into a nested Parquet table that says which file each report came from."""
-    with cached(scan_reports(spark, input_path)) as scan:
-        write_table(rejected(scan), quarantine_path or quarantine_beside(output_path))
-        return write_table(accepted(scan, keep=("file_id", "record_no")), output_path)
+    scan = staged(scan_reports(spark, input_path), "reports")
+    write_table(rejected(scan), quarantine_path or quarantine_beside(output_path))
+    return write_table(accepted(scan, keep=("file_id", "record_no")), output_path)
 
 
 def build_feature_table(spark: SparkSession, reports_path: str, output_path: str, as_of: datetime) -> DataFrame:
@@ -55,15 +56,16 @@ def validate_reports(spark: SparkSession, reports_path: str, quarantine_path: st
     return bureau_records.validation_summary(reports, invalid)
 
 
-def mask_reports(spark: SparkSession, reports_path: str, output_path: str) -> DataFrame:
+def mask_reports(spark: SparkSession, reports_path: str, output_path: str, secret: bytes | None = None) -> DataFrame:
     """Write a copy of the stored reports in which phone numbers are replaced by keyed tokens.
 
-    The key is the Spark setting spark.riskframe.masking.secret, so that it need not stand in a command.
+    Without ``secret`` the key is the Spark setting spark.riskframe.masking.secret, so that it need not stand
+    in a command.
     """
-    secret = spark.conf.get(MASKING_SECRET_SETTING, None)
-    if not secret:
+    key = secret.hex() if secret else spark.conf.get(MASKING_SECRET_SETTING, None)
+    if not key:
         raise ValueError(f"Set {MASKING_SECRET_SETTING} to mask phone numbers.")
-    return write_table(masking.mask_reports(_spread(spark.read.parquet(reports_path)), secret), output_path)
+    return write_table(masking.mask_reports(_spread(spark.read.parquet(reports_path)), key), output_path)
 
 
 class FeatureStore:
@@ -71,32 +73,25 @@ class FeatureStore:
 
     _KEYS = ("application_id", "report_id", "pulled_at")
 
-    def __init__(self, spark: SparkSession, path: str, as_of: datetime, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, path: str, as_of: datetime) -> None:
         self._features = all_features(as_of)
         schema = select_features(no_rows(spark, BUREAU_REPORTS), self._features, self._KEYS).schema
-        self.current = KeyedTable(spark, f"{path}/current", schema, "application_id", buckets)
-        self.quarantine = KeyedTable(spark, f"{path}/without_application_id", BUREAU_REPORTS, "report_id")
+        latest = partial(latest_per_key, key="application_id", order=bureau_records.REPORT_ORDER)
+        self.current = KeyedTable(spark, f"{path}/current", schema, latest)
+        self.quarantine = InsertOnlyTable(spark, f"{path}/without_application_id", BUREAU_REPORTS, "report_id")
 
     def upsert(self, reports: DataFrame) -> None:
         """Take in a batch. A report that was pulled before the stored one leaves that one in place."""
         has_id = F.col("application_id").isNotNull()
-        self.quarantine.upsert(reports.where(~has_id), lambda rows: rows.dropDuplicates(["report_id"]))
-        self.current.upsert(
-            select_features(reports.where(has_id), self._features, self._KEYS),
-            lambda rows: latest_per_key(rows, "application_id", bureau_records.REPORT_ORDER),
-        )
+        self.quarantine.insert(reports.where(~has_id))
+        self.current.upsert(select_features(reports.where(has_id), self._features, self._KEYS))
 
 
 def upsert_features(
-    spark: SparkSession,
-    reports_path: str,
-    table_path: str,
-    as_of: datetime,
-    batches: int = 1,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, reports_path: str, table_path: str, as_of: datetime, batches: int = 1
 ) -> DataFrame:
     """Merge reports into the stored table of current features and return that table."""
-    store = FeatureStore(spark, table_path, as_of, buckets)
+    store = FeatureStore(spark, table_path, as_of)
     for reports in consecutive_batches(spark.read.schema(BUREAU_REPORTS).parquet(reports_path), "report_id", batches):
         store.upsert(_spread(reports))
     return store.current.read()

@@ -7,29 +7,30 @@ from pyspark.sql.types import StructType
 from riskframe.jobs.batches import consecutive_batches
 from riskframe.operators.trips import calendar_totals, valid_trips
 from riskframe.schemas import BIKE_TRIPS
-from riskframe.sources.stored import UNDATED, InsertOnlyTable, SnapshotTable
+from riskframe.sources.stored import InsertOnlyTable, Summary
 
 _TOTALS = "year_month string, day_of_week string, trip_count bigint, timed_trips bigint, total_minutes bigint"
 
 
+def _add_to_totals(totals: DataFrame, new_trips: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("trip_count", "timed_trips", "total_minutes"))
+    return totals.union(calendar_totals(new_trips)).groupBy("year_month", "day_of_week").agg(*sums)
+
+
 class TripLedger:
-    """Every valid trip once, under ``<path>/trips``, and the totals per month and weekday beside it."""
+    """Every valid trip once, with the totals per month and weekday."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.trips = InsertOnlyTable(spark, f"{path}/trips", BIKE_TRIPS, "trip_id", "start_time")
-        self.totals = SnapshotTable(spark, f"{path}/totals", StructType.fromDDL(_TOTALS))
+        totals = Summary(StructType.fromDDL(_TOTALS), _add_to_totals)
+        self.trips = InsertOnlyTable(spark, f"{path}/trips", BIKE_TRIPS, "trip_id", totals)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Store a delivery's new trips and recount the months that it touches.
+        """Store a delivery's new trips and add them to the totals, both or neither. A repeat changes nothing."""
+        self.trips.insert(valid_trips(delivery))
 
-        Totals are recounted from the stored trips and never added to. Merging a delivery again therefore
-        changes nothing, or completes the work if the first attempt stopped halfway.
-        """
-        months = self.trips.insert(valid_trips(delivery))
-        if not months:
-            return
-        untouched = self.totals.read().where(~F.coalesce("year_month", F.lit(UNDATED)).isin(months))
-        self.totals.replace(untouched.union(calendar_totals(self.trips.read(months))).hint("rebalance"))
+    def totals(self) -> DataFrame:
+        """Trips, trips with a duration, and minutes ridden for each month and day of the week."""
+        return self.trips.read_summary()
 
 
 def merge_trips(spark: SparkSession, input_path: str, table_path: str, batches: int = 1) -> DataFrame:
@@ -37,4 +38,4 @@ def merge_trips(spark: SparkSession, input_path: str, table_path: str, batches:
     ledger = TripLedger(spark, table_path)
     for delivery in consecutive_batches(spark.read.schema(BIKE_TRIPS).parquet(input_path), "loaded_at", batches):
         ledger.merge(delivery)
-    return ledger.totals.read()
+    return ledger.totals()

@@ -123,11 +123,10 @@ def bureau_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_phone_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the reports with their phone numbers masked, and list the masked values.
 
-    If no masking secret is set, a random one is drawn and tokens match only within this session.
+    If no masking secret is set, a random one is drawn and tokens match only within this result.
     """
-    if not spark.conf.get(jobs.MASKING_SECRET_SETTING, None):
-        spark.conf.set(jobs.MASKING_SECRET_SETTING, secrets.token_hex(32))
-    masked = jobs.mask_reports(spark, table_path(data_dir, "bureau_reports"), new_folder(spark, "masked"))
+    secret = None if spark.conf.get(jobs.MASKING_SECRET_SETTING, None) else secrets.token_bytes(32)
+    masked = jobs.mask_reports(spark, table_path(data_dir, "bureau_reports"), new_folder(spark, "masked"), secret)
     return masking.masked_numbers(masked)
 
 

@@ -2,24 +2,31 @@
 
 Each table has a single writer. Repeating a batch changes nothing, so a job recovers by running its last
 batch again.
+
+A batch only adds a folder of its own rows, a *run*, and then a numbered manifest that lists the current runs.
+Until the manifest is there, the run does not count. Runs of like size are merged once there are several, so a row
+is rewritten a logarithmic number of times and a table has a logarithmic number of runs.
 """
 
-from collections.abc import Callable, Collection
+import json
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from riskframe.functions.dates import month_label, month_start
-from riskframe.sources.paths import find_paths
+from riskframe.operators.joins import BROADCAST_ROW_LIMIT
+from riskframe.sources.paths import find_paths, is_file, read_note, write_note
 from riskframe.workspace import cached
 
-DEFAULT_BUCKETS = 64
-# The month of a row without a time.
-UNDATED = "undated"
-
-_MONTH = "month"
+RUNS_PER_MERGE = 8
+# The keys of a batch are covered by at most so many ranges, and only stored keys within those are read.
+KEY_RANGES = 32
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -31,15 +38,6 @@ def _read_folders(spark: SparkSession, schema: StructType, folders: Collection[s
     return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
 
 
-def _complete_folders(spark: SparkSession, pattern: str) -> list[str]:
-    return [marker.removesuffix("/_SUCCESS") for marker in find_paths(spark, f"{pattern}/_SUCCESS")]
-
-
-def _marking_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that ends with a _SUCCESS file, also on clusters that have switched those off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-
-
 @dataclass(frozen=True)
 class BatchLog:
     """The output of a stream, one folder per micro-batch. A repeated batch replaces its own folder."""
@@ -49,131 +47,159 @@ class BatchLog:
     schema: StructType
 
     def put(self, batch_id: int, rows: DataFrame) -> None:
-        """Store the rows of one batch."""
-        _marking_writer(rows).parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+        """Store the rows of one batch and mark them complete, also on clusters that have switched such marks off."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return _read_folders(self.spark, self.schema, _complete_folders(self.spark, f"{self.path}/batch=*"))
+        marks = find_paths(self.spark, f"{self.path}/batch=*/_SUCCESS")
+        return _read_folders(self.spark, self.schema, [mark.removesuffix("/_SUCCESS") for mark in marks])
 
 
 @dataclass(frozen=True)
-class InsertOnlyTable:
-    """Rows that never change, stored once per ``key`` in one folder per month of ``time_column``.
-
-    Copies of a row share their month, so a batch is checked only against the months that it touches.
-    The table is its own memory of what has been seen: a copy is recognised however late it comes.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    key: str
-    time_column: str
-
-    def _month(self) -> Column:
-        return F.coalesce(month_label(F.col(self.time_column)), F.lit(UNDATED)).alias(_MONTH)
-
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The stored rows, or only those of ``months``."""
-        if not find_paths(self.spark, self.path):
-            return _read_folders(self.spark, self.schema, ())
-        partitioned = StructType([*self.schema, StructField(_MONTH, StringType())])
-        rows = self.spark.read.schema(partitioned).parquet(self.path)
-        return (rows if months is None else rows.where(F.col(_MONTH).isin(list(months)))).drop(_MONTH)
-
-    def insert(self, rows: DataFrame) -> list[str]:
-        """Store the rows whose key is new. Return the batch's months, whose number the calendar bounds."""
-        first_days = rows.select(month_start(F.col(self.time_column)).alias(self.time_column)).distinct()
-        months = [month for (month,) in first_days.select(self._month()).collect()]
-        if months:
-            stored_keys = self.read(months).select(self.key)
-            unseen = rows.select(self.schema.names).dropDuplicates([self.key]).join(stored_keys, self.key, "left_anti")
-            by_month = unseen.select("*", self._month()).hint("rebalance", _MONTH)
-            by_month.write.parquet(self.path, mode="append", partitionBy=_MONTH)
-        return months
+class _Manifest:
+    number: int
+    # The name and the number of rows of each run, the oldest first.
+    runs: Sequence[Sequence] = ()
+    summary: Sequence[Sequence] = ()
 
 
 @dataclass(frozen=True)
-class _VersionedTable:
-    """Every change goes to a new numbered folder, which counts only once Spark has marked it complete."""
-
+class _TableOfRuns:
     spark: SparkSession
     path: str
     schema: StructType
 
-    def _complete_versions(self) -> list[str]:
-        return _complete_folders(self.spark, f"{self.path}/version-*")
+    def read(self) -> DataFrame:
+        """The stored rows; none before the first batch."""
+        return self._rows_of(self._newest().runs)
 
-    def _write_version(self, rows: DataFrame, *partition_by: str) -> None:
-        begun = find_paths(self.spark, f"{self.path}/version-*")
-        number = int(begun[-1].rpartition("-")[2]) + 1 if begun else 0
-        _marking_writer(rows).parquet(f"{self.path}/version-{number:010d}", partitionBy=list(partition_by) or None)
+    def superseded(self) -> list[str]:
+        """The folders that new readers no longer need, for a retention job to clear."""
+        newest = self._newest()
+        current = {name for name, _ in (*newest.runs, *newest.summary)}
+        folders = {folder.rpartition("/")[2]: folder for folder in find_paths(self.spark, f"{self.path}/runs/*")}
+        return [folders[name] for name in folders if name not in current and int(name.split("-")[0]) <= newest.number]
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/manifests/{number:010d}.json"
+
+    def _newest(self) -> _Manifest:
+        """Manifests are numbered from 1 without gaps, so doubling and halving finds the last without a listing."""
+        bits = next(bits for bits in count() if not is_file(self.spark, self._manifest_path(1 << bits)))
+        number = 0
+        for bit in reversed(range(bits)):
+            if is_file(self.spark, self._manifest_path(number | 1 << bit)):
+                number |= 1 << bit
+        return _Manifest(**json.loads(read_note(self.spark, self._manifest_path(number)))) if number else _Manifest(0)
+
+    def _commit(self, manifest: _Manifest) -> None:
+        write_note(self.spark, self._manifest_path(manifest.number), json.dumps(vars(manifest)))
+
+    def _rows_of(self, runs: Sequence[Sequence], schema: StructType | None = None) -> DataFrame:
+        return _read_folders(self.spark, schema or self.schema, [f"{self.path}/runs/{name}" for name, _ in runs])
+
+    def _write_run(self, rows: DataFrame, number: int) -> tuple[str, int]:
+        name = f"{number:010d}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/runs/{name}")
+        return name, self._rows_of([(name, None)], rows.schema).count()
+
+    def _merged(self, runs: list, number: int, combine: Callable[[DataFrame], DataFrame]) -> list:
+        """Merge the newest runs if they are many and the oldest of them is but a fair share of the result."""
+        for first in range(len(runs) - RUNS_PER_MERGE + 1):
+            oldest, *newer = (size for _, size in runs[first:])
+            if oldest <= sum(newer) / (RUNS_PER_MERGE - 1):
+                return [*runs[:first], self._write_run(combine(self._rows_of(runs[first:])), number)]
+        return runs
 
 
 @dataclass(frozen=True)
-class SnapshotTable(_VersionedTable):
+class SnapshotTable(_TableOfRuns):
     """A summary that is replaced whole. Readers see the old rows or the new ones, never a mix."""
 
-    def read(self) -> DataFrame:
-        """The newest complete snapshot; empty before the first."""
-        return _read_folders(self.spark, self.schema, self._complete_versions()[-1:])
-
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from ``read()``, the table's content."""
-        self._write_version(rows.select(*self.schema.names))
-
-    def superseded(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention job to clear."""
-        return self._complete_versions()[:-1]
+        number = self._newest().number + 1
+        self._commit(_Manifest(number, [self._write_run(rows.select(*self.schema.names), number)]))
 
 
 @dataclass(frozen=True)
-class KeyedTable(_VersionedTable):
-    """One current row per integer ``key``. An upsert rewrites only the buckets that its batch touches.
+class KeyedTable(_TableOfRuns):
+    """One current row per key. A batch reads nothing stored; rows of one key from several runs meet on reading.
 
-    Runs of ``keys_per_run`` consecutive keys share a bucket, so a batch of recent ids leaves most of the
-    table alone. A bucket may span many files; more buckets mean smaller rewrites but smaller files too.
-    Both sizes are part of the folder names and cannot change once the table exists.
+    ``merge`` reduces rows to one per key. Its result must not depend on their order, grouping or repetition.
     """
 
-    key: str
-    bucket_count: int = DEFAULT_BUCKETS
-    keys_per_run: int = 2**22
+    merge: Callable[[DataFrame], DataFrame]
 
-    @property
-    def _bucket_name(self) -> str:
-        return f"bucket_{self.bucket_count}x{self.keys_per_run}"
+    def read(self) -> DataFrame:
+        """The current rows."""
+        runs = self._newest().runs
+        return self._current(self._rows_of(runs)) if len(runs) > 1 else self._rows_of(runs)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.floor(F.col(self.key) / self.keys_per_run), F.lit(self.bucket_count)).alias(self._bucket_name)
+    def upsert(self, rows: DataFrame) -> None:
+        """Merge a batch in."""
+        newest = self._newest()
+        number = newest.number + 1
+        runs = [*newest.runs, self._write_run(self._current(rows), number)]
+        self._commit(_Manifest(number, self._merged([run for run in runs if run[1]], number, self._current)))
 
-    def _bucket_folders(self) -> list[str]:
-        complete = set(self._complete_versions())
-        folders = find_paths(self.spark, f"{self.path}/version-*/bucket_*")
-        if not all(f"/{self._bucket_name}=" in folder for folder in folders):
-            raise ValueError(f"The table at {self.path} was created with other bucket sizes.")
-        return [folder for folder in folders if folder.rpartition("/")[0] in complete]
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows).select(*self.schema.names)
 
-    def _current_folders(self) -> dict[int, str]:
-        return {int(folder.rpartition("=")[2]): folder for folder in self._bucket_folders()}
 
-    def read(self) -> DataFrame:
-        """The current rows: each bucket as the newest complete version wrote it."""
-        return _read_folders(self.spark, self.schema, self._current_folders().values())
-
-    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge a batch in. ``merge`` reduces stored and new rows together to one row per key."""
-        with cached(rows) as batch:
-            touched = {bucket for (bucket,) in batch.select(self._bucket()).distinct().collect()}
-            if not touched:
-                return
-            folders = [folder for bucket, folder in self._current_folders().items() if bucket in touched]
-            merged = merge(_read_folders(self.spark, self.schema, folders).unionByName(batch))
-            bucketed = merged.select(*self.schema.names, self._bucket())
-            self._write_version(bucketed.hint("rebalance", self._bucket_name), self._bucket_name)
+@dataclass(frozen=True)
+class Summary:
+    """A small table that follows an ``InsertOnlyTable``: ``update`` gets it and the rows that are new."""
 
-    def superseded(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention job to clear."""
-        current = set(self._current_folders().values())
-        return [folder for folder in self._bucket_folders() if folder not in current]
+    schema: StructType
+    update: Callable[[DataFrame, DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class InsertOnlyTable(_TableOfRuns):
+    """Rows that never change, stored once per non-null integer ``key``.
+
+    The table is its own memory of what has been seen: a copy is recognised however late it comes. Runs are
+    sorted by key, so Parquet's statistics let a batch skip the stored keys that are not near its own.
+    """
+
+    key: str
+    summary: Summary | None = None
+
+    def read_summary(self) -> DataFrame:
+        """The summary of exactly the rows that ``read`` gives."""
+        return self._rows_of(self._newest().summary, self.summary.schema)
+
+    def insert(self, rows: DataFrame) -> None:
+        """Store the rows whose key is new."""
+        newest = self._newest()
+        number = newest.number + 1
+        distinct = rows.select(self.schema.names).dropDuplicates([self.key])
+        known = self._known_keys(rows.select(self.key), newest.runs)
+        with cached(distinct.join(known, self.key, "left_anti")) as unseen:
+            run = self._write_run(self._sorted(unseen), number)
+        if not run[1]:
+            return
+        summary = []
+        if self.summary:
+            updated = self.summary.update(self._rows_of(newest.summary, self.summary.schema), self._rows_of([run]))
+            summary = [self._write_run(updated, number)]
+        self._commit(_Manifest(number, self._merged([*newest.runs, run], number, self._sorted), summary))
+
+    def _known_keys(self, keys: DataFrame, runs: Sequence[Sequence]) -> DataFrame:
+        """Stored keys that include all those among ``keys``. Those of a small batch are found without a shuffle."""
+        key, stored = F.col(self.key), self._rows_of(runs).select(self.key)
+        if not runs:
+            return stored
+        least, greatest, size = keys.agg(F.min(key), F.max(key), F.count(key)).first()
+        if not size:
+            return stored.limit(0)
+        stretch = F.floor((key.cast("double") - least) / ((greatest - least) / (KEY_RANGES - 1) + 1))
+        ranges = keys.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+        nearby = stored.where(reduce(or_, (key.between(low, high) for _, low, high in ranges)))
+        return nearby.join(F.broadcast(keys), self.key, "left_semi") if size <= BROADCAST_ROW_LIMIT else nearby
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.schema.names).orderBy(self.key)

@@ -1,9 +1,7 @@
 """Folders in which files land, read as streams."""
 
 import math
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +13,6 @@ from riskframe.workspace import new_folder
 
 REPLAY_BATCHES = 3
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_SETTING_LOCK = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -79,25 +74,28 @@ def start(
     return writer.foreachBatch(on_batch).trigger(**trigger).start()
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Change the setting just long enough for a starting stream to copy it; a stream has no such option."""
-    with _SETTING_LOCK:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+def _own_session(spark: SparkSession, shuffle_partitions: int) -> SparkSession:
+    """A session with the settings of ``spark`` but for this one, for which a stream has no option."""
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": shuffle_partitions}.items():
+        if own.conf.get(name, None) != value:
+            own.conf.set(name, value)
+    return own
 
 
-def keep_summary(aggregate: DataFrame, table_path: str, interval: str | None, state_partitions: int) -> RunningJob:
+def keep_summary(
+    spark: SparkSession,
+    aggregate_in: Callable[[SparkSession], DataFrame],
+    table_path: str,
+    interval: str | None,
+    state_partitions: int,
+) -> RunningJob:
     """Store the whole of a streaming aggregate as a new snapshot after every micro-batch.
 
     Every state partition writes a file per batch. Only partial aggregates reach the state, so
     ``state_partitions`` should follow the number of groups and not the size of the cluster.
     """
-    table = SnapshotTable(aggregate.sparkSession, table_path, aggregate.schema)
-    with _shuffle_partitions(aggregate.sparkSession, state_partitions):
-        query = start(aggregate, lambda rows, _: table.replace(rows), table_path, interval, "complete")
+    aggregate = aggregate_in(_own_session(spark, state_partitions))
+    table = SnapshotTable(spark, table_path, aggregate.schema)
+    query = start(aggregate, lambda rows, _: table.replace(rows), table_path, interval, "complete")
     return RunningJob(query, table.read)

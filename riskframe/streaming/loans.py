@@ -10,7 +10,7 @@ from riskframe.ml.model import PREDICTION, PROBABILITY, load_model, score
 from riskframe.operators.labels import labelled
 from riskframe.operators.profiling import null_profile
 from riskframe.schemas import LABEL, LOAN_APPLICATIONS, LOAN_FEATURES, LOAN_OUTCOMES
-from riskframe.sources.stored import DEFAULT_BUCKETS, InsertOnlyTable, KeyedTable
+from riskframe.sources.stored import InsertOnlyTable, KeyedTable
 from riskframe.streaming.feeds import Feed, RunningJob, keep_summary, start
 
 _DECISIONS = (
@@ -32,7 +32,7 @@ def score_applications(
         return score(model, applications).select("application_id", "submitted_at", PREDICTION, PROBABILITY)
 
     stream = feed.read(spark, LOAN_APPLICATIONS)
-    table = InsertOnlyTable(spark, f"{table_path}/decisions", _DECISIONS, "application_id", "submitted_at")
+    table = InsertOnlyTable(spark, f"{table_path}/decisions", _DECISIONS, "application_id")
     return RunningJob(start(stream, lambda batch, _: table.insert(decide(batch)), table_path, interval), table.read)
 
 
@@ -45,12 +45,7 @@ def _one_row_per_application(facts: DataFrame) -> DataFrame:
 
 
 def attach_labels(
-    spark: SparkSession,
-    applications: Feed,
-    notices: Feed,
-    table_path: str,
-    interval: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, applications: Feed, notices: Feed, table_path: str, interval: str | None = None
 ) -> RunningJob:
     """Keep a table of applications with their latest label, whichever of the two arrives first.
 
@@ -59,13 +54,13 @@ def attach_labels(
     """
     submissions = applications.read(spark, LOAN_APPLICATIONS).select("application_id", "submitted_at")
     facts = submissions.unionByName(labelled(notices.read(spark, LOAN_OUTCOMES)), allowMissingColumns=True)
-    table = KeyedTable(spark, table_path, facts.schema, "application_id", buckets)
+    table = KeyedTable(spark, table_path, facts.schema, _one_row_per_application)
 
     def current() -> DataFrame:
         matched = table.read().dropna(subset=["submitted_at", "reported_at"])
         return matched.withColumn("days_to_label", days_between(F.col("submitted_at"), F.col("reported_at")))
 
-    query = start(facts, lambda batch, _: table.upsert(batch, _one_row_per_application), table_path, interval)
+    query = start(facts, lambda batch, _: table.upsert(batch), table_path, interval)
     return RunningJob(query, current)
 
 
@@ -76,6 +71,9 @@ def monitor_nulls(
     baseline = null_profile(spark.read.parquet(history_path), LOAN_FEATURES).select("column_name", "missing_share")
     history_shares = constant(dict(baseline.collect()), "map<string, double>")
     week = week_start(F.col("submitted_at")).alias("week_start")
-    weekly = null_profile(feed.read(spark, LOAN_APPLICATIONS), LOAN_FEATURES, week)
-    compared = weekly.withColumn("history_share", history_shares[F.col("column_name")])
-    return keep_summary(compared, table_path, interval, state_partitions=2)
+
+    def compared(own: SparkSession) -> DataFrame:
+        weekly = null_profile(feed.read(own, LOAN_APPLICATIONS), LOAN_FEATURES, week)
+        return weekly.withColumn("history_share", history_shares[F.col("column_name")])
+
+    return keep_summary(spark, compared, table_path, interval, state_partitions=2)

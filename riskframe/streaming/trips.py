@@ -1,5 +1,7 @@
 """Trip figures that stay current as trips arrive. No watermark is set: a trip counts however late."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ from riskframe.schemas import BIKE_TRIPS
 from riskframe.streaming.feeds import Feed, RunningJob, keep_summary, start
 
 
+def _over_valid(feed: Feed, summarise: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession], DataFrame]:
+    return lambda spark: summarise(trips.valid_trips(feed.read(spark, BIKE_TRIPS)))
+
+
 def _mark(rows: DataFrame, leader: DataFrame, key: str, flag: str) -> DataFrame:
     return rows.withColumn(flag, F.col(key).eqNullSafe(leader.select(key).scalar()))
 
@@ -16,13 +22,13 @@ def _mark(rows: DataFrame, leader: DataFrame, key: str, flag: str) -> DataFrame:
 def monthly_counts(spark: SparkSession, feed: Feed, table_path: str, interval: str | None = None) -> RunningJob:
     """Keep the number of distinct trips per month, and the busiest month, current.
 
-    Redelivered trips are recognised in the stored trip table, of which a batch reads only its own months.
+    Redelivered trips are recognised in the stored trip table, of which a batch reads only the ids near its own.
     Streaming state would have to hold every trip id for ever.
     """
     ledger = TripLedger(spark, table_path)
 
     def current() -> DataFrame:
-        months = ledger.totals.read().groupBy("year_month").agg(F.sum("trip_count").alias("trip_count"))
+        months = ledger.totals().groupBy("year_month").agg(F.sum("trip_count").alias("trip_count"))
         return _mark(months, trips.busiest_month(months), "year_month", "is_busiest")
 
     query = start(feed.read(spark, BIKE_TRIPS), lambda delivery, _: ledger.merge(delivery), table_path, interval)
@@ -31,8 +37,7 @@ def monthly_counts(spark: SparkSession, feed: Feed, table_path: str, interval: s
 
 def weekday_durations(spark: SparkSession, feed: Feed, table_path: str, interval: str | None = None) -> RunningJob:
     """Keep the mean trip duration per weekday, and the leading weekday, current."""
-    valid = trips.valid_trips(feed.read(spark, BIKE_TRIPS))
-    job = keep_summary(trips.weekday_durations(valid), table_path, interval, state_partitions=1)
+    job = keep_summary(spark, _over_valid(feed, trips.weekday_durations), table_path, interval, state_partitions=1)
 
     def current() -> DataFrame:
         weekdays = job.current()
@@ -43,5 +48,4 @@ def weekday_durations(spark: SparkSession, feed: Feed, table_path: str, interval
 
 def station_records(spark: SparkSession, feed: Feed, table_path: str, interval: str | None = None) -> RunningJob:
     """Keep each start station's longest and shortest trip current. The state is one row per station."""
-    valid = trips.valid_trips(feed.read(spark, BIKE_TRIPS))
-    return keep_summary(trips.station_records(valid), table_path, interval, state_partitions=4)
+    return keep_summary(spark, _over_valid(feed, trips.station_records), table_path, interval, state_partitions=4)

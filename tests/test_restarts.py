@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskframe.jobs.batches import consecutive_batches
@@ -9,14 +10,15 @@ from riskframe.jobs.bureau import FeatureStore
 from riskframe.jobs.trips import TripLedger
 from riskframe.plans import bureau_sql, imputation_sql, loans_sql, trips_sql
 from riskframe.plans.bureau import AS_OF
-from riskframe.sources.stored import KeyedTable, SnapshotTable
+from riskframe.sources import stored
+from riskframe.sources.stored import RUNS_PER_MERGE, InsertOnlyTable, KeyedTable, SnapshotTable
 from riskframe.sources.tables import read_table, table_path
 from riskframe.streaming import bureau, loans, trips
 from riskframe.streaming.feeds import Feed, replay
 from tests.awkward_tables import TABLE_SCHEMAS
 from tests.interruptions import run_in_three_sittings, stopping_after_first_write
 from tests.plain_readers import read_json
-from tests.support import assert_matches_sql, assert_rows, frame, land, table_rows
+from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, table_rows
 
 
 @pytest.mark.parametrize(
@@ -72,7 +74,7 @@ def test_trip_ledger_survives_a_stop_and_a_repeated_batch(spark, awkward_dir, tm
     for batch in (first, second, third.where("month(start_time) = 9")):
         ledger.merge(batch)
     assert_matches_sql(ledger.trips.read(), awkward_dir, f"SELECT DISTINCT * FROM ({trips_sql.VALID_TRIPS_SQL})")
-    assert_matches_sql(ledger.totals.read(), awkward_dir, trips_sql.TRIP_TABLE_MERGE_SQL)
+    assert_matches_sql(ledger.totals(), awkward_dir, trips_sql.TRIP_TABLE_MERGE_SQL)
 
 
 def test_feature_store_survives_a_stop_and_a_repeated_batch(spark, awkward_dir, tmp_path):
@@ -87,24 +89,55 @@ def test_feature_store_survives_a_stop_and_a_repeated_batch(spark, awkward_dir,
     assert_matches_sql(store.quarantine.read(), awkward_dir, "FROM bureau_reports WHERE application_id IS NULL")
 
 
-def test_an_upsert_rewrites_only_its_buckets_and_an_unfinished_one_is_invisible(spark, tmp_path):
-    def rows(*pairs):
-        return frame(spark, pairs, "key bigint, value bigint")
+def greatest(rows):
+    return rows.groupBy("key").max("value").toDF("key", "value")
 
-    def greatest(merged):
-        return merged.groupBy("key").max("value").toDF("key", "value")
 
-    table = KeyedTable(spark, str(tmp_path), rows().schema, "key", keys_per_run=10, bucket_count=4)
-    table.upsert(rows((-1, 1), (1, 1), (11, 1), (12, 1)), greatest)
-    unfinished = tmp_path / "version-0000000001"
-    unfinished.mkdir()
-    land(unfinished / "bucket_4x10=0", [{"key": 1, "value": 99}], table.schema)
-    table.upsert(rows((11, 5), (51, 5)), greatest)
+def rows_on_disk(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
 
-    assert_rows(table.read(), [(-1, 1), (1, 1), (11, 5), (12, 1), (51, 5)])
-    assert [Path(folder).parts[-2:] for folder in table.superseded()] == [("version-0000000000", "bucket_4x10=1")]
-    with pytest.raises(ValueError, match="other bucket sizes"):
-        KeyedTable(spark, str(tmp_path), table.schema, "key").read()
+
+def test_a_small_scattered_batch_writes_only_itself_and_an_unfinished_one_is_invisible(spark, tmp_path):
+    everything = spark.range(0, 10**12, 10**8).selectExpr("id AS key", "1L AS value")
+    table = KeyedTable(spark, str(tmp_path), everything.schema, greatest)
+    table.upsert(everything)
+    table.upsert(frame(spark, [(0, 5), (5 * 10**11, 0), (-1, 5)], table.schema))
+    assert rows_on_disk(tmp_path) == 10_000 + 3
+
+    with stopping_after_first_write():
+        table.upsert(frame(spark, [(0, 99)], table.schema))
+    assert_rows(table.read().where("value != 1"), [(0, 5), (-1, 5)])
+    assert table.read().count() == 10_001
+
+
+def test_runs_are_merged_by_size_and_found_without_listing_the_history(spark, tmp_path, monkeypatch):
+    everything = spark.range(1000).selectExpr("id AS key", "0L AS value")
+    table = KeyedTable(spark, str(tmp_path), everything.schema, greatest)
+    with monkeypatch.context() as patch:
+        patch.delattr(stored, "find_paths")
+        table.upsert(everything)
+        for batch in range(1, RUNS_PER_MERGE + 1):
+            table.upsert(frame(spark, [(7, batch)], table.schema))
+        assert_rows(table.read().where("value > 0"), [(7, RUNS_PER_MERGE)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert rows_on_disk(tmp_path) == 1000 + RUNS_PER_MERGE + 1
+    assert len(table.superseded()) == RUNS_PER_MERGE
+
+
+def test_an_insert_looks_only_at_the_stored_keys_near_its_own(spark, tmp_path):
+    table = InsertOnlyTable(spark, str(tmp_path), spark.range(0).schema, "id")
+    table.insert(spark.range(10_000))
+    late = frame(spark, [(3,), (9_990,), (20_000,), (20_000,)], table.schema)
+    looked_at = table._known_keys(late, table._newest().runs)
+    assert "GreaterThanOrEqual(id,9990),LessThanOrEqual(id,9990)" in physical_plan(looked_at)
+    table.insert(late)
+    assert rows_on_disk(tmp_path) == table.read().distinct().count() == 10_001
+
+
+def test_a_stream_sizes_its_state_in_a_session_of_its_own(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", None)
+    trips.station_records(spark, Feed(table_path(awkward_dir, "bike_trips")), str(tmp_path)).result()
+    assert len(list(tmp_path.glob("_progress/state/0/[0-9]*"))) == 4
 
 
 def test_a_snapshot_may_be_derived_from_the_one_before(spark, tmp_path):

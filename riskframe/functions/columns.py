@@ -1,7 +1,8 @@
 """Ways to name columns and constants."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,20 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def distinct_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> Iterator[str]:
+    """The ``wanted`` names of columns, made different from each other and from those that are ``taken``.
+
+    Spark cannot address or store two columns whose names differ only in case, so the second such name
+    gets the ending '_2', the third '_3', and so on.
+    """
+    used = {name.lower() for name in taken}
+    for plain in wanted:
+        candidates = chain([plain], (f"{plain}_{repeat}" for repeat in count(2)))
+        name = next(name for name in candidates if name.lower() not in used)
+        used.add(name.lower())
+        yield name
+
+
 def constant(value: list | dict, data_type: DataType | str) -> Column:
     """A list or dictionary as one typed literal, which also works when it is empty or long."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

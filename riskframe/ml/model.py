@@ -10,7 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.ml.stages import FEATURE_VECTOR, DerivedFeatures, Interactions, SmartImputer, TreeEncoder
+from riskframe.ml.encoder import FEATURE_VECTOR, TreeEncoder
+from riskframe.ml.stages import DerivedFeatures, Interactions, SmartImputer
 from riskframe.operators.labels import labelled
 from riskframe.schemas import LABEL, LOAN_FEATURES
 from riskframe.sources.paths import check_replaceable
@@ -22,8 +23,6 @@ DECISION_THRESHOLD = 0.5
 
 # Trees look for the splits of a number at this many of its quantiles.
 NUMBER_BINS = 32
-# However small the table, a level with this share of its rows can get a leaf of its own.
-LARGEST_LEAF_MINIMUM = 0.05
 # Every level of every tree is a Spark job, so a task should have enough rows to outweigh its launch.
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 2_000_000
@@ -42,18 +41,14 @@ class Boosting:
     row_sample: float = 1.0
     column_sample: float = 1.0
     seed: int = 42
-    # MLlib does not shrink the values of small leaves, so deep trees would memorise their rows. A leaf
-    # must hold this many times the square root of the row count: more data, finer and surer leaves.
-    leaf_size_factor: float = 7.0
+    # The least share of a tree's rows in each leaf; 0 for no limit. MLlib does not shrink the values of small
+    # leaves, so without it deep trees memorise their rows.
+    min_leaf_share: float = 0.03
 
-    def min_leaf_share(self, row_count: int) -> float:
-        """The least share of all training rows in a leaf, given that a tree sees only its sample of them."""
-        return self.row_sample * min(self.leaf_size_factor / math.sqrt(row_count), LARGEST_LEAF_MINIMUM)
 
-
-def preparation(fill: bool = True, interactions: bool = False) -> Pipeline:
-    """The stages from raw applications to model-ready rows. ``fill=False`` only flags the gaps."""
-    stages = [SmartImputer(fill=fill), DerivedFeatures()]
+def preparation(fill: bool = True, interactions: bool = False, features: Sequence[str] = LOAN_FEATURES) -> Pipeline:
+    """The stages from raw applications to model-ready rows. ``fill=False`` only flags the gaps in ``features``."""
+    stages = [SmartImputer(fill=fill, inputCols=list(features)), DerivedFeatures()]
     return Pipeline(stages=[*stages, Interactions()] if interactions else stages)
 
 
@@ -66,7 +61,7 @@ def training_rows(rows: DataFrame, features: Sequence[str] = LOAN_FEATURES) -> D
 
 def fit_encoding(training: DataFrame, fill: bool = True, interactions: bool = False) -> PipelineModel:
     """Fit everything before the classifier on ``training_rows``. The last stage is the encoder."""
-    stages = preparation(fill=fill, interactions=interactions).getStages()
+    stages = preparation(fill, interactions, training.drop(LABEL).columns).getStages()
     return Pipeline(stages=[*stages, TreeEncoder()]).fit(training)
 
 
@@ -88,12 +83,8 @@ def weighted_examples(encoded: DataFrame) -> DataFrame:
 
 def fit_trees(examples: DataFrame, boosting: Boosting) -> GBTClassificationModel:
     """Boost trees for log loss on ``weighted_examples``."""
-    example_count, row_count = examples.agg(F.count("*"), F.sum(_WEIGHT)).first()
     categories = examples.schema[FEATURE_VECTOR].metadata["ml_attr"]["attrs"].get("nominal", ())
     most_categories = max((category["num_vals"] for category in categories), default=0)
-    if most_categories > example_count:
-        # MLlib refuses more categories than examples. It can still split their codes as numbers.
-        examples = examples.withMetadata(FEATURE_VECTOR, {"categories": "as numbers"})
     classifier = GBTClassifier(
         featuresCol=FEATURE_VECTOR,
         labelCol=LABEL,
@@ -104,7 +95,7 @@ def fit_trees(examples: DataFrame, boosting: Boosting) -> GBTClassificationModel
         stepSize=boosting.learning_rate,
         subsamplingRate=boosting.row_sample,
         featureSubsetStrategy="all" if boosting.column_sample == 1 else str(boosting.column_sample),
-        minWeightFractionPerNode=boosting.min_leaf_share(row_count),
+        minWeightFractionPerNode=boosting.min_leaf_share * boosting.row_sample,
         maxBins=max(NUMBER_BINS, most_categories),
         checkpointInterval=5,
         seed=boosting.seed,
@@ -143,7 +134,10 @@ def load_model(path: str) -> PipelineModel:
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """The rows as they came, plus ``PREDICTION`` and ``PROBABILITY``. No shuffle; works on streams."""
+    """The rows as they came, plus ``PREDICTION`` and ``PROBABILITY``.
+
+    This is a projection, unless a category has so many levels that they must be joined.
+    """
     scored = model.transform(rows.withColumn("_raw", F.struct("*")))
     probability = F.col(PROBABILITY)
     return scored.withColumn(PROBABILITY, vector_to_array(_CLASS_PROBABILITIES)[1]).select(
@@ -151,6 +145,12 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def model_levels(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """The code that a model gives to each level of each category in ``rows``, and the number of rows that hold it."""
+    *stages, encoder, _ = model.stages
+    return encoder.level_counts(PipelineModel(stages).transform(rows))
+
+
 def loss_per_tree(trees: GBTClassificationModel, encoded: DataFrame) -> list[float | None]:
     """Mean natural log loss on encoded, labelled rows after each tree, from one pass; None without rows."""
     if encoded.isEmpty():

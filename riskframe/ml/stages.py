@@ -1,42 +1,27 @@
-"""Pipeline stages that turn raw applications into the input of a tree model.
+"""Pipeline stages that turn raw applications into the features of a model.
 
 Whatever a stage learns is a small JSON parameter of its model, so ``PipelineModel.save`` and ``load``
 carry it. Every transform is a projection: it starts no job, works on streams, and treats a row the same
 in any batch.
 """
 
-from collections.abc import Collection
 from dataclasses import astuple
 from typing import Any
 
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import column, constant
+from riskframe.functions.numbers import parse_decimal
 from riskframe.operators import imputation, loan_features
 from riskframe.operators.imputation import Fill
-from riskframe.operators.profiling import stacked
 from riskframe.schemas import LABEL, LOAN_FEATURES
 
-FEATURE_VECTOR = "_features"
 
-# A level is a category of its own if it is among the most frequent and has enough rows to learn from.
-# All others share one category with the levels that were never seen.
-MAX_LEVELS = 126
-MIN_LEVEL_ROWS = 10
-
-# MLlib's trees take neither null nor infinity. Numbers are held within a bound, and a missing one is put
-# far below it, where a single split can set it apart.
-NUMBER_BOUND = 1e290
-MISSING_NUMBER = -1e300
-
-
-class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
+class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     """Takes its parameters as keywords and saves them as JSON."""
 
     _defaults: dict[str, Any] = {}
@@ -47,15 +32,47 @@ class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         self._set(**params)
 
 
-def _param(name: str, meaning: str) -> Param:
+def parameter(name: str, meaning: str) -> Param:
+    """Declare a parameter of a ``Stage``."""
     return Param(Params._dummy(), name, meaning)
 
 
-class SmartImputerModel(_Stage, Model):
+class _HasFurtherColumns(Stage):
+    headers = parameter("headers", "the headers of the columns beyond those of every application")
+    _defaults = {"headers": []}
+
+    def headers_by_name(self) -> dict[str, str]:
+        """A header may be any text, so tables and models call these columns further_0, further_1 and so on."""
+        return {f"further_{place}": header for place, header in enumerate(self.getOrDefault(self.headers))}
+
+
+class FurtherColumnsModel(_HasFurtherColumns, Model):
+    """Remembers a model's further columns, and reads the numeric ones from their text."""
+
+    numbers = parameter("numbers", "the names of the further columns that are numeric; the others are categories")
+    _defaults = {"headers": [], "numbers": []}
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        texts = [name for name, kind in dataset.dtypes if kind == "string" and name in self.getOrDefault(self.numbers)]
+        return dataset.withColumns({name: parse_decimal(F.col(name)) for name in texts})
+
+
+class FurtherColumns(_HasFurtherColumns, Estimator):
+    """Learns which further columns of text are numeric: those whose non-missing values are all numbers."""
+
+    def _fit(self, dataset: DataFrame) -> FurtherColumnsModel:
+        names = list(self.headers_by_name())
+        words = (F.count_if(F.col(name).isNotNull() & parse_decimal(F.col(name)).isNull()) for name in names)
+        word_counts = dataset.agg(*words).first() if names else ()
+        numbers = [name for name, count in zip(names, word_counts, strict=True) if not count]
+        return FurtherColumnsModel(headers=self.getOrDefault(self.headers), numbers=numbers)
+
+
+class SmartImputerModel(Stage, Model):
     """Adds the missing-value flags and the telephone flag, then fills. Needs no label."""
 
-    fills = _param("fills", "column name and the overall, class 0 and class 1 value of each fill")
-    fill = _param("fill", "whether to fill the gaps as well as flag them")
+    fills = parameter("fills", "column name and the overall, class 0 and class 1 value of each fill")
+    fill = parameter("fill", "whether to fill the gaps as well as flag them")
     _defaults = {"fill": True}
 
     def learned_fills(self) -> list[Fill]:
@@ -74,10 +91,10 @@ class SmartImputerModel(_Stage, Model):
         return imputation.fill_missing(flagged, self.learned_fills()) if self.getOrDefault(self.fill) else flagged
 
 
-class SmartImputer(_Stage, Estimator, HasInputCols, HasLabelCol):
+class SmartImputer(Stage, Estimator, HasInputCols, HasLabelCol):
     """Learns which of ``inputCols`` have informative gaps, and their medians or modes."""
 
-    fill = _param("fill", "whether to fill the gaps as well as flag them")
+    fill = parameter("fill", "whether to fill the gaps as well as flag them")
     _defaults = {"inputCols": list(LOAN_FEATURES), "labelCol": LABEL, "fill": True}
 
     def _fit(self, dataset: DataFrame) -> SmartImputerModel:
@@ -86,7 +103,7 @@ class SmartImputer(_Stage, Estimator, HasInputCols, HasLabelCol):
         return SmartImputerModel(fills=[astuple(fill) for fill in fills], fill=self.getOrDefault(self.fill))
 
 
-class DerivedFeatures(_Stage, Transformer):
+class DerivedFeatures(Stage, Transformer):
     """Durations in months, the regrouped installment plan and the loan ratios. Learns nothing."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -97,98 +114,19 @@ class DerivedFeatures(_Stage, Transformer):
         )
 
 
-def _common_levels(rows: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    """Up to ``MAX_LEVELS`` levels of each text column, the most frequent first."""
-    levels: dict[str, list[str]] = {name: [] for name in columns}
-    if not columns:
-        return levels
-    by_frequency = Window.partitionBy("column_name").orderBy(F.desc("count"), "value")
-    common = (
-        stacked(rows, {name: column(name) for name in columns})
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .count()
-        .where(F.col("count") >= MIN_LEVEL_ROWS)
-        .select(F.row_number().over(by_frequency).alias("place"), "column_name", "value")
-        .where(F.col("place") <= MAX_LEVELS)
-    )
-    for _, name, level in sorted(common.collect()):
-        levels[name].append(level)
-    return levels
-
-
-class InteractionsModel(_Stage, Model):
+class InteractionsModel(Stage, Model):
     """Adds the foreign-worker flag, its product with each learned job, and the crossed categories."""
 
-    jobs = _param("jobs", "the job levels that get a column")
+    jobs = parameter("jobs", "the job levels that get a column")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         with_jobs = loan_features.add_job_interactions(dataset, self.getOrDefault(self.jobs))
         return loan_features.add_categorical_crosses(with_jobs)
 
 
-class Interactions(_Stage, Estimator):
-    """Learns the job levels of the optional interaction features."""
+class Interactions(Stage, Estimator):
+    """Learns the job levels of the optional interaction features. Each becomes a column, however rare it is."""
 
     def _fit(self, dataset: DataFrame) -> InteractionsModel:
-        return InteractionsModel(jobs=_common_levels(dataset, ["job"])["job"] if "job" in dataset.columns else [])
-
-
-class TreeEncoderModel(_Stage, Model):
-    """Assembles ``FEATURE_VECTOR``, marking the categories so that trees split them as sets."""
-
-    numbers = _param("numbers", "the names of the numeric features")
-    categories = _param("categories", "the learned levels of each text feature")
-
-    def feature_names(self) -> list[str]:
-        """The features in vector order."""
-        return [*self.getOrDefault(self.numbers), *self.getOrDefault(self.categories)]
-
-    def restricted_to(self, names: Collection[str]) -> "TreeEncoderModel":
-        """An encoder of only these features."""
-        return TreeEncoderModel(
-            numbers=[name for name in self.getOrDefault(self.numbers) if name in names],
-            categories={name: levels for name, levels in self.getOrDefault(self.categories).items() if name in names},
-        )
-
-    def _vector_metadata(self) -> dict:
-        attributes: dict[str, list[dict]] = {}
-        for index, name in enumerate(self.feature_names()):
-            if levels := self.getOrDefault(self.categories).get(name):
-                attributes.setdefault("nominal", []).append({"idx": index, "name": name, "num_vals": len(levels) + 2})
-            else:
-                attributes.setdefault("numeric", []).append({"idx": index, "name": name})
-        return {"ml_attr": {"attrs": attributes, "num_attrs": len(self.feature_names())}}
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        # One loop over all numbers keeps the generated code short enough for the JVM to compile.
-        numbers = F.array(*(column(name).cast("double") for name in self.getOrDefault(self.numbers)))
-        codes = (_category_slot(column(name), levels) for name, levels in self.getOrDefault(self.categories).items())
-        slots = F.concat(F.transform(numbers, _number_slot), F.array(*codes))
-        return dataset.select("*", array_to_vector(slots).alias(FEATURE_VECTOR, metadata=self._vector_metadata()))
-
-
-def _number_slot(number: Column) -> Column:
-    return (
-        F.when(number.between(-NUMBER_BOUND, NUMBER_BOUND), number)
-        .when(number.isNull() | F.isnan(number), MISSING_NUMBER)
-        .otherwise(F.signum(number) * NUMBER_BOUND)
-    )
-
-
-def _category_slot(value: Column, levels: list[str]) -> Column:
-    """0 for a rare or unseen level, then the learned levels, then null."""
-    return F.coalesce(F.array_position(constant(levels, "array<string>"), value), F.lit(len(levels) + 1)).cast("double")
-
-
-class TreeEncoder(_Stage, Estimator):
-    """Learns the categories of every text column. All columns but ``exclude`` are features."""
-
-    exclude = _param("exclude", "columns that are not features")
-    # The ordinal labels repeat, as text, the month counts that trees can use in their order.
-    _defaults = {"exclude": [LABEL, *(f"{prefix}_ordinal" for prefix in loan_features.DURATION_FIELDS)]}
-
-    def _fit(self, dataset: DataFrame) -> TreeEncoderModel:
-        kinds = {name: kind for name, kind in dataset.dtypes if name not in self.getOrDefault(self.exclude)}
-        levels = _common_levels(dataset, [name for name, kind in kinds.items() if kind == "string"])
-        return TreeEncoderModel(numbers=[name for name in kinds if name not in levels], categories=levels)
+        jobs = dataset.select("job").dropna().distinct().collect() if "job" in dataset.columns else []
+        return InteractionsModel(jobs=sorted(job for (job,) in jobs))

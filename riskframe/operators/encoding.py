@@ -5,7 +5,7 @@ projection; one with more is joined to its levels, so their number has no upper
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -18,12 +18,29 @@ from riskframe.operators.profiling import stacked
 
 INLINE_LEVEL_LIMIT = 1_000
 
+# Each column's number of levels and, if it has few, the levels themselves.
+LevelSummary = Mapping[str, tuple[int, list]]
+
+
+def counted_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column_name, level, code, count)`` for the distinct values of columns of one type, in order, null last."""
+    counts = stacked(rows, {name: column(name) for name in columns}).groupBy("column_name", "value").count()
+    is_level = F.col("value").isNotNull()
+    placed = running_totals(counts.withColumn("levels", is_level.cast("int")), "column_name", "value", ["levels"])
+    code = F.when(is_level, F.col("levels_before")).otherwise(F.col("levels_total"))
+    return placed.select("column_name", F.col("value").alias("level"), code.cast("int").alias("code"), "count")
+
 
 def learn_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, level, code)`` for the distinct non-null values of columns of one type, in order."""
-    distinct = stacked(rows, {name: column(name) for name in columns}).dropna(subset="value").distinct()
-    placed = running_totals(distinct.withColumn("levels", F.lit(1)), "column_name", "value", ["levels"])
-    return placed.select("column_name", F.col("value").alias("level"), F.col("levels_before").cast("int").alias("code"))
+    return counted_levels(rows, columns).dropna().drop("count")
+
+
+def level_groups(levels: DataFrame, size: int) -> Iterator[list]:
+    """The stored levels of one column in order, ``size`` at a time. No levels make one empty group."""
+    for first in range(0, max(levels.count(), 1), size):
+        group = levels.where(F.col("code").between(first, first + size - 1)).select("code", "level")
+        yield [level for _, level in sorted(group.collect())]
 
 
 def few_levels(rows: DataFrame, name: str, limit: int = INLINE_LEVEL_LIMIT) -> list[str] | None:
@@ -41,8 +58,7 @@ def once_per_level(rows: DataFrame, name: str, levels: Sequence[str] | None) ->
     return repeated.join(table, "code").drop("code")
 
 
-def _level_summary(levels: DataFrame, columns: Sequence[str], limit: int) -> Mapping[str, tuple[int, list]]:
-    """Each column's number of levels and, up to ``limit``, the levels themselves."""
+def _level_summary(levels: DataFrame, columns: Sequence[str], limit: int) -> LevelSummary:
     first_levels = F.sort_array(F.collect_list(F.when(F.col("code") < limit, F.col("level"))))
     found = levels.groupBy("column_name").agg(F.count("*"), first_levels).collect()
     known = {name: (count, values) for name, count, values in found}
@@ -53,17 +69,30 @@ def _levels_of(levels: DataFrame, name: str, *others: Column) -> DataFrame:
     return levels.where(F.col("column_name") == name).select(F.col("level").alias(name), *others)
 
 
+def _hot_values(rows: DataFrame, name: str) -> DataFrame:
+    return hot_keys(rows.groupBy(name).count(), name)
+
+
 def encode_categories(
-    rows: DataFrame, levels: DataFrame, columns: Sequence[str], inline_limit: int = INLINE_LEVEL_LIMIT
+    rows: DataFrame,
+    levels: DataFrame | None,
+    columns: Sequence[str],
+    inline_limit: int = INLINE_LEVEL_LIMIT,
+    summary: LevelSummary | None = None,
 ) -> DataFrame:
-    """Add ``<column>_code``. An unseen value gets the number of levels, and null stays null."""
+    """Add ``<column>_code``. An unseen value gets the number of levels, and null stays null.
+
+    With a ``summary`` at hand no job is started, and ``levels`` is needed only for the columns that have many.
+    """
+    summary = _level_summary(levels, columns, inline_limit) if summary is None else summary
     joined, codes = rows, {}
-    for name, (count, values) in _level_summary(levels, columns, inline_limit).items():
+    for name in columns:
+        count, values = summary[name]
         if count <= inline_limit:
             code = F.nullifzero(F.array_position(constant(values, "array<string>"), column(name))) - 1
         else:
             table = _levels_of(levels, name, F.col("code").alias(f"{name}_code"))
-            joined = lookup(joined, table, name, hot=hot_keys(rows.groupBy(name).count(), name))
+            joined = lookup(joined, table, name, hot=_hot_values(rows, name))
             code = column(f"{name}_code")
         codes[f"{name}_code"] = F.when(column(name).isNotNull(), F.coalesce(code, F.lit(count))).cast("int")
     return joined.withColumns(codes)
@@ -78,23 +107,28 @@ def _levels_reached(rows: DataFrame, levels: DataFrame, name: str) -> DataFrame:
 
 
 def encode_ranks(
-    rows: DataFrame, levels: DataFrame, ranks: Mapping[str, str], inline_limit: int = INLINE_LEVEL_LIMIT
+    rows: DataFrame,
+    levels: DataFrame | None,
+    ranks: Mapping[str, str],
+    inline_limit: int = INLINE_LEVEL_LIMIT,
+    summary: LevelSummary | None = None,
 ) -> DataFrame:
     """Add each value's position among the levels. ``ranks`` maps numeric columns to the names to add.
 
     An unseen value takes the rank of the nearest lower level, or 0, and null ranks after all levels.
     """
+    summary = _level_summary(levels, list(ranks), inline_limit) if summary is None else summary
     ranked = rows
-    for name, (count, values) in _level_summary(levels, list(ranks), inline_limit).items():
+    for name, rank in ranks.items():
+        count, values = summary[name]
         # The new column first counts the levels at or below the value.
-        rank = ranks[name]
         if count == 0:
             ranked = ranked.withColumn(rank, F.lit(0))
         elif count <= inline_limit:
             ranked = Bucketizer(splits=[-math.inf, *values, math.inf], inputCol=name, outputCol=rank).transform(ranked)
         else:
             table = _levels_reached(rows, levels, name).toDF(name, rank)
-            ranked = lookup(ranked, table, name, hot=hot_keys(rows.groupBy(name).count(), name))
+            ranked = lookup(ranked, table, name, hot=_hot_values(rows, name))
         position = F.when(column(name).isNull(), count).otherwise(F.greatest(column(rank) - 1, F.lit(0)))
         ranked = ranked.withColumn(rank, position.cast("int"))
     return ranked

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.joins import lookup
+from riskframe.functions.columns import column
+from riskframe.operators.joins import BROADCAST_ROW_LIMIT, lookup
 from riskframe.schemas import LABEL
 
 
 def labelled(rows: DataFrame, label: str = LABEL) -> DataFrame:
     """The rows whose label is 0 or 1."""
-    return rows.where(F.col(label).isin(0, 1))
+    return rows.where(column(label).isin(0, 1))
 
 
 def once_each(applications: DataFrame) -> DataFrame:
@@ -22,20 +23,27 @@ def class_counts(label: str = LABEL) -> list[Column]:
     return [F.count_if(F.col(label) == value).alias(f"class_{value}") for value in (0, 1)]
 
 
-def latest_labels(notices: DataFrame) -> DataFrame:
-    """Each application's label from its latest notice of 0 or 1; a default wins a tie."""
-    last_repaid, last_default = (F.max(F.when(F.col(LABEL) == value, F.col("reported_at"))) for value in (0, 1))
-    defaulted = F.coalesce(last_default >= last_repaid, last_repaid.isNull())
-    return labelled(notices).groupBy("application_id").agg(defaulted.cast("int").alias(LABEL))
+def has_defaulted(label: str = LABEL) -> Column:
+    """Aggregate of notices: whether the latest one of 0 or 1 says 1. A default wins a tie."""
+    last_repaid, last_default = (F.max(F.when(column(label) == value, F.col("reported_at"))) for value in (0, 1))
+    return F.coalesce(last_default >= last_repaid, last_default.isNotNull())
 
 
-def attach_labels(applications: DataFrame, notices: DataFrame | None = None) -> DataFrame:
-    """Add each application's label, or null. A label that the applications already have wins."""
-    if LABEL in applications.columns:
+def latest_labels(notices: DataFrame, label: str = LABEL) -> DataFrame:
+    """Each application's label from its latest notice of 0 or 1."""
+    return labelled(notices, label).groupBy("application_id").agg(has_defaulted(label).cast("int").alias(label))
+
+
+def attach_labels(applications: DataFrame, notices: DataFrame | None = None, label: str = LABEL) -> DataFrame:
+    """Add each application's ``label``, or null. A label that the applications already have wins."""
+    if label in applications.columns:
         return applications
-    if notices is None or LABEL not in notices.columns:
-        raise ValueError(f"Neither the applications nor the notices have a '{LABEL}' column.")
-    return lookup(applications, latest_labels(notices), "application_id")
+    if notices is None or label not in notices.columns:
+        raise ValueError(f"Neither the applications nor the notices have a '{label}' column.")
+    latest = latest_labels(notices, label)
+    if notices.count() <= BROADCAST_ROW_LIMIT:
+        return applications.join(F.broadcast(latest), "application_id", "left")
+    return lookup(applications, latest, "application_id")
 
 
 def labelled_once(applications: DataFrame, notices: DataFrame, how: str = "inner") -> DataFrame:

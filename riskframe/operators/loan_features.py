@@ -4,12 +4,11 @@ A step is skipped when its input columns are absent, except that the plan to reg
 """
 
 from collections.abc import Sequence
-from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import column, constant
+from riskframe.functions.columns import column, constant, distinct_names
 from riskframe.functions.numbers import nan_to_null
 from riskframe.functions.text import as_label, crossed, duration_months
 
@@ -96,18 +95,8 @@ def _has_job(level: Column | str) -> Column:
 
 
 def job_column_names(levels: Sequence[str], suffix: str = "_AND_foreign") -> dict[str, str]:
-    """The column of each job level, 'job_<level><suffix>'.
-
-    Spark cannot address or store two columns whose names differ only in case, so the second such name
-    gets the ending '_2', the third '_3', and so on.
-    """
-    names, taken = {}, set()
-    for level in levels:
-        plain = f"job_{level}{suffix}"
-        candidates = chain([plain], (f"{plain}_{repeat}" for repeat in count(2)))
-        names[level] = next(name for name in candidates if name.lower() not in taken)
-        taken.add(names[level].lower())
-    return names
+    """The column of each job level: 'job_<level><suffix>', as far as ``distinct_names`` allows."""
+    return dict(zip(levels, distinct_names(f"job_{level}{suffix}" for level in levels), strict=True))
 
 
 def _add_new_columns(rows: DataFrame, values: dict[str, Column]) -> DataFrame:

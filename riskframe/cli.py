@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from riskframe.jobs import intake
 from riskframe.jobs import loans as loan_jobs
 from riskframe.jobs import models as model_jobs
 from riskframe.jobs import trips as trip_jobs
+from riskframe.ml.model import Boosting
 from riskframe.plans import bureau, files, imputation, loans, models, trips
 from riskframe.session import build_session
 from riskframe.sources.tables import write_table
@@ -50,6 +52,9 @@ COMMANDS: dict[str, Callable[..., DataFrame | RunningJob]] = {
     "retrain": model_jobs.retrain_model,
     "tune": model_jobs.tune_model,
     "evaluate": model_jobs.evaluate_model,
+    "explain": model_jobs.explain_scores,
+    "train-scorecard": model_jobs.train_scorecard,
+    "apply-scorecard": model_jobs.apply_scorecard,
     "merge-trips": trip_jobs.merge_trips,
     "stream-features": bureau_streams.extract_features,
     "stream-scores": loan_streams.score_applications,
@@ -66,6 +71,7 @@ _OPTION_KINDS = {
     str: {"type": str},
     str | None: {"type": str},
     int: {"type": int},
+    float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
     Feed: {"type": Feed, "metavar": "LANDING_PATH"},
@@ -81,16 +87,19 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         for parameter in inspect.signature(job).parameters.values():
             if parameter.annotation in _OPTION_KINDS:
-                command.add_argument(
-                    "--" + parameter.name.replace("_", "-"),
-                    required=parameter.default is parameter.empty,
-                    default=argparse.SUPPRESS,
-                    **_OPTION_KINDS[parameter.annotation],
-                )
+                _add_option(command, parameter.name, parameter.annotation, parameter.default is parameter.empty)
+            elif parameter.annotation is Boosting:
+                for setting in fields(Boosting):
+                    _add_option(command, setting.name, setting.type, required=False)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print; 0 for none")
     return parser
 
 
+def _add_option(command: argparse.ArgumentParser, name: str, kind: object, required: bool) -> None:
+    option = "--" + name.replace("_", "-")
+    command.add_argument(option, required=required, default=argparse.SUPPRESS, **_OPTION_KINDS[kind])
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -103,6 +112,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print("\n".join(f"{name:<30}{_summary(query)}" for name, query in QUERIES.items()))
         return
     rows_to_show = options.pop("show")
+    if settings := {setting.name: options.pop(setting.name) for setting in fields(Boosting) if setting.name in options}:
+        options["boosting"] = Boosting(**settings)
     outcome = COMMANDS[command](SparkSession.getActiveSession() or build_session(), **options)
     result = outcome.result() if isinstance(outcome, RunningJob) else outcome
     if rows_to_show:

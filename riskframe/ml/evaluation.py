@@ -1,26 +1,27 @@
 """Evaluate a trained model on labelled rows that it has not seen."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import constant
+from riskframe.functions.columns import constant, small_table
+from riskframe.functions.numbers import nan_to_null
 from riskframe.functions.statistics import total_log_loss
 from riskframe.ml.model import DECISION_THRESHOLD, PREDICTION, PROBABILITY, loss_per_tree, score
 from riskframe.operators.labels import class_counts, labelled
 from riskframe.operators.ordering import SLICE, numbered
-from riskframe.operators.profiling import for_every_column, stacked
+from riskframe.operators.profiling import for_every_column, medians, modes, stacked
 from riskframe.operators.screening import auc, class_distributions
-from riskframe.schemas import LABEL, LOAN_FEATURES
+from riskframe.schemas import LABEL, LOAN_FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
 from riskframe.workspace import cached, checkpointed
 
 RISK_BANDS = 10
 # The fields of an application across which decisions are compared.
 FAIRNESS_ATTRIBUTES = ("gender", "foreign_worker")
 
-_UNSHUFFLED = ""
+_UNCHANGED = ""
 
 
 def _total(count: Column | str) -> Column:
@@ -101,6 +102,75 @@ def risk_bands(scored: DataFrame, key: str = "application_id") -> DataFrame:
     return bands.withColumn("captured_share", F.try_divide(defaults.over(so_far), defaults.over(all_bands)))
 
 
+def cutoffs(scored: DataFrame) -> DataFrame:
+    """For each whole percentage, what comes of approving the labelled applications with at most that probability."""
+    probability, defaulted = F.col(PROBABILITY), F.col(LABEL) == 1
+    nearest = F.round(probability * 100)
+    amount = nan_to_null(F.col("amount"))
+    newly_approved = {
+        "approved_count": F.count("*"),
+        "approved_defaults": F.count_if(defaulted),
+        "approved_amount": F.sum(amount),
+        "amount_at_risk": F.sum(F.when(defaulted, amount)),
+    }
+    steps = (
+        labelled(scored)
+        .groupBy((nearest + (probability > nearest / 100).cast("int")).cast("int").alias("cutoff_percent"))
+        .agg(*(total.alias(name) for name, total in newly_approved.items()))
+    )
+    percentages = small_table(scored.sparkSession, zip(range(101)), "cutoff_percent int")
+    # These windows see 101 rows.
+    so_far = Window.orderBy("cutoff_percent")
+    everyone = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = percentages.join(steps, "cutoff_percent", "left").select(
+        "cutoff_percent", *(F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in newly_approved)
+    )
+    application_count = F.max("approved_count").over(everyone)
+    return totals.select(
+        "cutoff_percent",
+        application_count.alias("application_count"),
+        F.max("approved_defaults").over(everyone).alias("default_count"),
+        "approved_count",
+        "approved_defaults",
+        F.try_divide("approved_count", application_count).alias("approval_rate"),
+        F.try_divide("approved_defaults", "approved_count").alias("approved_default_rate"),
+        "approved_amount",
+        "amount_at_risk",
+    )
+
+
+def _variants(rows: DataFrame, replacements: Mapping[str, Column], *keep: str) -> DataFrame:
+    """Each row as it is, and once for each ``column_name`` with just that value replaced."""
+    changed = F.col("column_name")
+    repeated = rows.withColumn("column_name", F.explode(constant([_UNCHANGED, *replacements], "array<string>")))
+    values = (F.when(changed == name, other).otherwise(F.col(name)).alias(name) for name, other in replacements.items())
+    return repeated.select(changed, *keep, *values)
+
+
+def typical_values(history: DataFrame) -> dict[str, float | str | None]:
+    """The median of each numeric feature and the mode of each other one."""
+    numbers = medians(history, NUMERIC_FEATURES).select("column_name", "global_median")
+    return dict(numbers.collect() + modes(history, TEXT_FEATURES).select("column_name", "global_mode").collect())
+
+
+def reasons(model: PipelineModel, applications: DataFrame, typical: Mapping[str, float | str | None]) -> DataFrame:
+    """How much each field of each application raises its chance of default, against the ``typical`` value there.
+
+    Each application must be given once. The field that raises its chance most has ``reason_rank`` 1.
+    """
+    key, name = "application_id", F.col("column_name")
+    variants = _variants(applications, {field: F.lit(value) for field, value in typical.items()}, key)
+    own = Window.partitionBy(key)
+    actual, effect = F.max(F.when(name == _UNCHANGED, F.col(PROBABILITY))).over(own), F.col("effect")
+    return (
+        score(model, variants)
+        .select(key, name, actual.alias(PROBABILITY), F.col(PROBABILITY).alias("typical_probability"))
+        .where(name != _UNCHANGED)
+        .withColumn("effect", F.col(PROBABILITY) - F.col("typical_probability"))
+        .withColumn("reason_rank", F.row_number().over(own.orderBy(effect.desc(), name)))
+    )
+
+
 def with_donors(rows: DataFrame, columns: Sequence[str], key: str, seed: int) -> DataFrame:
     """Add ``donor``, a struct of ``columns`` from another row, such that every row gives exactly once.
 
@@ -120,12 +190,7 @@ def permutation_importance(
     Every row is scored once as it is and once per column with that value replaced, all in a single pass.
     """
     paired = with_donors(holdout.select("application_id", LABEL, *columns), columns, "application_id", seed)
-    shuffled = F.col("column_name")
-    variants = paired.withColumn("column_name", F.explode(constant([_UNSHUFFLED, *columns], "array<string>"))).select(
-        shuffled,
-        LABEL,
-        *(F.when(shuffled == name, F.col("donor")[name]).otherwise(F.col(name)).alias(name) for name in columns),
-    )
+    variants = _variants(paired, {name: F.col("donor")[name] for name in columns}, LABEL)
     areas = checkpointed(measures(score(model, variants), by="column_name").select("column_name", "auc"))
 
     importance = F.col("base_auc") - F.col("shuffled_auc")
@@ -134,7 +199,7 @@ def permutation_importance(
         for_every_column(areas, columns)
         .select(
             "column_name",
-            areas.where(shuffled == _UNSHUFFLED).select("auc").scalar().alias("base_auc"),
+            areas.where(F.col("column_name") == _UNCHANGED).select("auc").scalar().alias("base_auc"),
             F.col("auc").alias("shuffled_auc"),
         )
         .withColumn("importance", importance)

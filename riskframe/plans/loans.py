@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.jobs.features import write_job_columns
 from riskframe.ml.model import load_model, preparation, save_model
-from riskframe.operators import encoding, labels, level_merging, loan_features, screening
+from riskframe.operators import encoding, evidence, labels, level_merging, loan_features, screening, vintages
 from riskframe.operators.imputation import flags_as_text
 from riskframe.operators.loan_features import CROSSED_FEATURES, DURATION_FIELDS, RATIO_FEATURES, cross_name
 from riskframe.operators.profiling import without_nan
@@ -53,7 +54,8 @@ def ordinal_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """New applications' lengths of employment and residence, ranked among those of the history."""
     ranks = {f"{prefix}_months": f"{prefix}_rank" for prefix in DURATION_FIELDS}
     levels = encoding.learn_levels(loan_features.add_duration_months(_history(spark, data_dir)), list(ranks))
-    encoded = encoding.encode_ranks(loan_features.add_duration_ordinals(_applications(spark, data_dir)), levels, ranks)
+    stored = write_table(levels, new_folder(spark, "levels"))
+    encoded = encoding.encode_ranks(loan_features.add_duration_ordinals(_applications(spark, data_dir)), stored, ranks)
     names = (f"{prefix}_{form}" for prefix in DURATION_FIELDS for form in ("ordinal", "rank"))
     return encoded.select("application_id", *names)
 
@@ -72,14 +74,12 @@ def loan_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_foreign_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign-worker flag times each job indicator, as one row per loan and job.
 
-    Indicators and products are also stored as one column per job, unless there are too many jobs for that.
+    Indicators and products are also stored as one column per job.
     """
     jobs = _history(spark, data_dir).select("application_id", "job", "foreign_worker")
-    levels = encoding.few_levels(jobs, "job")
-    if levels is not None:
-        wide = loan_features.add_job_indicators(loan_features.add_job_interactions(jobs, levels), levels)
-        write_table(wide, new_folder(spark, "job-interactions"))
-    return loan_features.job_interactions_as_rows(encoding.once_per_level(jobs, "job", levels), "application_id")
+    write_job_columns(jobs, new_folder(spark, "job-interactions"))
+    per_level = encoding.once_per_level(jobs, "job", encoding.few_levels(jobs, "job"))
+    return loan_features.job_interactions_as_rows(per_level, "application_id")
 
 
 def categorical_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +130,18 @@ def loan_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.ranking_power(history, NUMERIC_FEATURES + RATIO_FEATURES)
 
 
+def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight of evidence of every bin and the information value of every feature, to screen for a scorecard."""
+    training = labels.labelled(_history(spark, data_dir))
+    return evidence.weights_of_evidence(training, evidence.decile_cuts(training))
+
+
+def default_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cumulative default rate by month of submission and months since."""
+    applications, notices = (read_table(spark, data_dir, name) for name in ("loan_applications", "loan_outcomes"))
+    return vintages.default_vintages(applications, notices)
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of the new applications has moved from the training data."""
     features = [name for name in LOAN_FEATURES if name != "telephone"]

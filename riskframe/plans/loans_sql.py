@@ -166,3 +166,62 @@ def _drift(name: str) -> str:
 
 
 FEATURE_DRIFT_SQL = union_all(_drift(name) for name in LOAN_FEATURES if name != "telephone")
+
+
+def _evidence_cells(name: str) -> str:
+    training = "loan_history WHERE defaulted IN (0, 1)"
+    if name not in (*NUMERIC_FEATURES, "employment_length", "residence_history"):
+        label = "if(telephone IS NULL, NULL, 'present')" if name == "telephone" else name
+        return f"SELECT '{name}', {label}, NULL::DOUBLE, defaulted FROM {training}"
+    value = number(name) if name in NUMERIC_FEATURES else _months(name)
+    return f"""(
+        WITH cells AS (SELECT ({value})::DOUBLE AS value, defaulted FROM {training}),
+        ranked AS (
+            SELECT value, count(*) OVER (ORDER BY value) AS reached, count(*) OVER () AS total
+            FROM cells WHERE value IS NOT NULL
+        ), cuts AS (
+            SELECT DISTINCT min(value) AS cut FROM ranked, range(1, 10) AS steps(k)
+            WHERE 10 * reached >= k * total GROUP BY k
+        )
+        SELECT '{name}', if(value IS NULL, NULL, (SELECT count(*) FROM cuts WHERE cut < value))::VARCHAR, *
+        FROM cells
+    )"""
+
+
+INFORMATION_VALUE_SQL = f"""
+WITH bins AS (
+    SELECT column_name, bin_label, min(value) AS min_value, max(value) AS max_value,
+           count(*) FILTER (defaulted = 1) AS default_count, count(*) FILTER (defaulted = 0) AS repaid_count
+    FROM ({union_all(map(_evidence_cells, LOAN_FEATURES))}) AS cells(column_name, bin_label, value, defaulted)
+    GROUP BY ALL
+), shares AS (
+    SELECT *, (default_count + 0.5::DOUBLE) / sum(default_count + 0.5::DOUBLE) OVER feature AS d,
+           (repaid_count + 0.5::DOUBLE) / sum(repaid_count + 0.5::DOUBLE) OVER feature AS r,
+           if(sum(default_count) OVER feature > 0 AND sum(repaid_count) OVER feature > 0, ln(r / d), NULL) AS woe
+    FROM bins WINDOW feature AS (PARTITION BY column_name)
+)
+SELECT * EXCLUDE (d, r), sum((r - d) * woe) OVER (PARTITION BY column_name) AS information_value FROM shares
+"""
+
+DEFAULT_VINTAGES_SQL = f"""
+WITH applications AS (
+    SELECT DISTINCT application_id, date_trunc('month', submitted_at) AS first_day FROM loan_applications
+), defaults AS (
+    SELECT first_day, greatest(date_diff('month', first_day, min(notices.reported_at)), 0) AS months_since
+    FROM applications JOIN {_LABELS} AS labels USING (application_id) JOIN loan_outcomes notices USING (application_id)
+    WHERE labels.defaulted = 1 AND notices.defaulted = 1
+    GROUP BY application_id, first_day
+), observed AS (
+    SELECT max(greatest(first_day, reported_at)) AS last_day
+    FROM applications LEFT JOIN loan_outcomes USING (application_id)
+), grid AS (
+    SELECT first_day, application_count, unnest(range(date_diff('month', first_day, last_day) + 1)) AS months_since
+    FROM (SELECT first_day, count(*) AS application_count FROM applications GROUP BY first_day), observed
+)
+SELECT strftime(grid.first_day, '%Y-%m') AS vintage, grid.months_since::INTEGER AS months_since, application_count,
+       count(*) FILTER (defaults.months_since = grid.months_since) AS new_defaults,
+       count(*) FILTER (defaults.months_since <= grid.months_since) AS cumulative_defaults,
+       cumulative_defaults / application_count AS cumulative_default_rate
+FROM grid LEFT JOIN defaults USING (first_day)
+GROUP BY grid.first_day, grid.months_since, application_count
+"""

@@ -6,9 +6,9 @@ from riskframe.functions.columns import report_field
 from riskframe.jobs import loans as loan_jobs
 from riskframe.jobs import models as model_jobs
 from riskframe.ml import evaluation, inputs, search
-from riskframe.ml.model import PREDICTION, PROBABILITY, load_model, save_model, score, train_model
+from riskframe.ml.model import PREDICTION, PROBABILITY, load_model, model_levels, save_model, score, train_model
 from riskframe.operators.bureau_records import latest_reports
-from riskframe.operators.labels import labelled_once, once_each
+from riskframe.operators.labels import labelled, labelled_once, once_each
 from riskframe.plans.bureau import AS_OF
 from riskframe.schemas import LABEL
 from riskframe.sources.tables import read_table, table_path, write_table
@@ -34,6 +34,12 @@ def _scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(train_model(_history(spark, data_dir)), _holdout(spark, data_dir))
 
 
+def _saved_model(spark: SparkSession, data_dir: str) -> str:
+    path = new_folder(spark, "model")
+    save_model(train_model(_history(spark, data_dir)), path)
+    return path
+
+
 def train_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the default model from the training CSV files; return its scores for them."""
     return loan_jobs.train_default_model(spark, table_path(data_dir, "training_files"), new_folder(spark, "model"))
@@ -57,6 +63,24 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("application_id", "fitted_probability", "loaded_probability")
 
 
+def saved_model_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category level that the default model was trained on, with the code that its loaded copy gives it."""
+    return model_levels(load_model(_saved_model(spark, data_dir)), labelled(_history(spark, data_dir)))
+
+
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each field raises or lowers each application's chance of default, ranked as reasons."""
+    tables = (table_path(data_dir, name) for name in ("loan_history", "loan_applications"))
+    return model_jobs.explain_scores(spark, _saved_model(spark, data_dir), *tables, new_folder(spark, "reasons"))
+
+
+def train_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a points scorecard and score the new applications with it, as a readable benchmark for the trees."""
+    card_path, applications_path = new_folder(spark, "scorecard"), table_path(data_dir, "loan_applications")
+    model_jobs.train_scorecard(spark, table_path(data_dir, "loan_history"), card_path)
+    return model_jobs.apply_scorecard(spark, card_path, applications_path, new_folder(spark, "points"))
+
+
 def train_with_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the new applications with a model that also has the categorical interaction features."""
     model = train_model(_history(spark, data_dir), interactions=True)
@@ -80,8 +104,7 @@ def retrain_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the default model, then stream the applications and decide each one once."""
-    model_path = new_folder(spark, "model")
-    save_model(train_model(_history(spark, data_dir)), model_path)
+    model_path = _saved_model(spark, data_dir)
     feed = replay(spark, table_path(data_dir, "loan_applications"))
     return loan_streams.score_applications(spark, model_path, feed, new_folder(spark, "decisions")).result()
 
@@ -122,6 +145,12 @@ def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.risk_bands(_scored_holdout(spark, data_dir))
 
 
+def decision_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval rate, default rate among the approved and amount at risk for each cut-off of the probability."""
+    scored = _scored_holdout(spark, data_dir).select("application_id", "amount", LABEL, PROBABILITY)
+    return evaluation.cutoffs(write_table(scored, new_folder(spark, "holdout-scores")))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application fields, ranked by how much the model loses when each is shuffled."""
     return evaluation.permutation_importance(train_model(_history(spark, data_dir)), _holdout(spark, data_dir))

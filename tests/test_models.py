@@ -10,6 +10,7 @@ from pathlib import Path
 from statistics import fmean
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from riskframe.jobs import loans as loan_jobs
@@ -18,7 +19,7 @@ from riskframe.ml import evaluation, inputs, search
 from riskframe.ml.model import PROBABILITY, Boosting, load_model, save_model, score, train_model
 from riskframe.plans import loans_sql, models
 from riskframe.plans.bureau import AS_OF
-from riskframe.schemas import LOAN_APPLICATIONS, LOAN_FEATURES, LOAN_HISTORY
+from riskframe.schemas import CATEGORICAL_FEATURES, LOAN_APPLICATIONS, LOAN_FEATURES, LOAN_HISTORY
 from riskframe.sources.tables import read_table, table_path
 from riskframe.streaming import loans as streams
 from tests.interruptions import run_in_three_sittings
@@ -34,6 +35,10 @@ def area_by_pairs(scored: list[tuple[int, float]]) -> float:
     return fmean((bad > good) + (bad == good) / 2 for bad in defaults for good in repaid)
 
 
+def months_with_nan_last(level: str) -> float:
+    return math.inf if level == "nan" else int(level)
+
+
 def mean_log_loss(scored: list[tuple[int, float]]) -> float:
     return fmean(-math.log(p if label else 1 - p) for label, p in scored)
 
@@ -78,9 +83,15 @@ def already_trained(model, monkeypatch):
 
 @pytest.fixture
 def few_trees(monkeypatch):
-    for module in (models, model_jobs):
-        monkeypatch.setattr(module, "train_model", partial(train_model, boosting=FEW_TREES))
-    monkeypatch.setattr(loan_jobs, "train_default_model", partial(loan_jobs.train_default_model, boosting=FEW_TREES))
+    for module, name in ((models, "train_model"), (model_jobs, "retrain_model"), (loan_jobs, "train_default_model")):
+        monkeypatch.setattr(module, name, partial(getattr(module, name), boosting=FEW_TREES))
+
+
+@pytest.fixture
+def folders(tmp_path, monkeypatch) -> Path:
+    """Where the queries put their side outputs, each in a folder named by its purpose."""
+    monkeypatch.setattr(models, "new_folder", lambda spark, purpose: str(tmp_path / purpose))
+    return tmp_path
 
 
 def held_out_area(result, outcomes) -> float:
@@ -183,6 +194,42 @@ def test_risk_bands(spark, sample_dir, already_trained, holdout):
     assert_rows(models.score_deciles(spark, sample_dir), expected)
 
 
+def test_decision_cutoffs_agree_with_the_written_scores(spark, sample_dir, already_trained, holdout, folders):
+    result = models.decision_cutoffs(spark, sample_dir)
+    written = tuples(spark.read.parquet(str(folders / "holdout-scores")).select("defaulted", PROBABILITY))
+    assert sorted(written) == sorted(holdout)
+    approved = [[label for label, p in written if p <= percent / 100] for percent in range(101)]
+    expected = [(percent, len(labels), sum(labels)) for percent, labels in enumerate(approved)]
+    assert_rows(result.select("cutoff_percent", "approved_count", "approved_defaults"), expected)
+    assert fmean(approved[50]) < 0.85 * fmean(approved[100])
+
+
+def test_the_loaded_model_gives_every_training_level_its_own_code(spark, sample_dir, already_trained, model):
+    training = read_table(spark, sample_dir, "loan_history").where("defaulted IN (0, 1)")
+    prepared = records(PipelineModel(model.stages[:-2]).transform(training))
+    expected = []
+    for name in (*CATEGORICAL_FEATURES, "installment_plan_grouped", "employment_ordinal", "residence_ordinal"):
+        counts = Counter(row[name] for row in prepared if row[name] is not None)
+        levels = sorted(counts, key=months_with_nan_last if name.endswith("_ordinal") else None)
+        expected += [(name, level, code, counts[level]) for code, level in enumerate(levels)]
+    assert_rows(models.saved_model_levels(spark, sample_dir), expected)
+
+
+def test_reasons_are_the_changes_of_the_score_under_typical_values(spark, sample_dir, already_trained, model):
+    reasons = records(models.explain_scores(spark, sample_dir).orderBy("application_id", "reason_rank"))
+    applications = read_table(spark, sample_dir, "loan_applications").distinct()
+    assert [row["reason_rank"] for row in reasons] == list(range(1, 22)) * applications.count()
+    assert reasons == sorted(reasons, key=lambda row: (row["application_id"], -row["effect"], row["column_name"]))
+    assert all(row["effect"] == row[PROBABILITY] - row["typical_probability"] for row in reasons)
+
+    statement = "SELECT median(amount) FILTER (NOT isnan(amount)), mode(credit_history) FROM loan_history"
+    for name, typical in zip(("amount", "credit_history"), run_sql(sample_dir, statement).fetchall()[0]):
+        both = score(model, applications).withColumnRenamed(PROBABILITY, "actual").drop("Prediction")
+        both = score(model, both.withColumn(name, F.lit(typical))).select("application_id", "actual", PROBABILITY)
+        own = (row for row in reasons if row["column_name"] == name)
+        assert_rows(both, [(row["application_id"], row[PROBABILITY], row["typical_probability"]) for row in own])
+
+
 def test_fairness_report(spark, sample_dir, already_trained, probabilities):
     statement = f"""
         SELECT DISTINCT ON (application_id) application_id, defaulted, gender, foreign_worker,
@@ -218,7 +265,8 @@ def test_a_saved_model_is_evaluated_without_training(spark, sample_dir, model_pa
     assert overall.first()["auc"] == pytest.approx(area_by_pairs(holdout))
     sizes = {table.name: spark.read.parquet(str(table)).count() for table in tmp_path.iterdir()}
     assert sizes.pop("fairness") > 2
-    assert sizes == {"scores": len(holdout), "measures": 1, "loss_curve": 100, "risk_bands": 10, "importance": 21}
+    assert sizes.pop("scores") == len(holdout)
+    assert sizes == {"measures": 1, "loss_curve": 100, "risk_bands": 10, "cutoffs": 101, "importance": 21}
 
 
 @pytest.mark.parametrize("size", [0, 1, 200])
@@ -242,11 +290,34 @@ def test_scoring_files_returns_the_raw_records(spark, sample_dir, few_trees, out
     assert held_out_area(result, outcomes) > 0.68
 
 
-@pytest.mark.parametrize("query", [models.train_with_interactions, models.train_bureau_model])
-def test_model_variants_rank_unseen_loans(spark, sample_dir, few_trees, outcomes, query):
+@pytest.mark.parametrize(
+    ("query", "extra_features", "applications"),
+    [
+        (models.train_with_interactions, "_interaction", "loan_applications"),
+        (models.train_bureau_model, "bureau_", "loan_applications JOIN bureau_reports USING (application_id)"),
+    ],
+    ids=["interactions", "bureau"],
+)
+def test_model_variants_use_their_extra_features(
+    spark, sample_dir, outcomes, monkeypatch, query, extra_features, applications
+):
+    trained = []
+
+    def train(*arguments, **options):
+        trained.append(train_model(*arguments, **options, boosting=FEW_TREES))
+        return trained[-1]
+
+    monkeypatch.setattr(models, "train_model", train)
     result = query(spark, sample_dir)
-    assert result.count() == result.select("application_id").distinct().count()
     assert held_out_area(result, outcomes) > 0.68
+    *_, encoder, trees = trained[0].stages
+    gains = zip(encoder.feature_names(), trees.featureImportances.toArray())
+    assert sum(gain for name, gain in gains if extra_features in name) > 0.02
+
+    keys = [name for name in result.columns if name.endswith("_id")]
+    latest_first = "ORDER BY pulled_at DESC, report_id DESC" * ("report_id" in keys)
+    statement = f"SELECT DISTINCT ON (application_id) {', '.join(keys)} FROM {applications} {latest_first}"
+    assert_rows(result.select(keys), run_sql(sample_dir, statement).fetchall())
 
 
 def test_ids_and_protected_attributes_of_reports_are_no_features(spark, awkward_dir):
@@ -282,7 +353,7 @@ def test_training_needs_a_labelled_record_and_one_is_enough(spark):
     assert score(train_model(copies, boosting=FEW_TREES), copies).first()["Prediction"] == 1
 
 
-def test_cross_validation_scores_every_labelled_loan_out_of_fold(spark, sample_dir):
+def test_cross_validation_scores_every_labelled_loan_out_of_fold(spark, sample_dir, folders):
     result = models.cross_validate_model(spark, sample_dir)
     labelled = run_sql(sample_dir, "SELECT application_id, defaulted FROM loan_history WHERE defaulted IN (0, 1)")
     assert_rows(result.select("application_id", "defaulted"), labelled.fetchall())
@@ -290,24 +361,30 @@ def test_cross_validation_scores_every_labelled_loan_out_of_fold(spark, sample_d
     assert sorted(sizes) == [0, 1, 2, 3, 4]
     assert all(0.15 < size / sizes.total() < 0.25 for size in sizes.values())
     assert 0.75 < area_by_pairs(tuples(result.select("defaulted", PROBABILITY))) < 0.93
+    folds = [tuples(result.where(F.col("fold") == fold).select("defaulted", PROBABILITY)) for fold in range(5)]
+    stored = spark.read.parquet(str(folders / "cross-validation" / "folds")).select("fold", "logloss", "auc")
+    assert_rows(stored, [(fold, mean_log_loss(own), area_by_pairs(own)) for fold, own in enumerate(folds)])
 
 
 def test_tuning_picks_the_lowest_validation_loss(spark, sample_dir, monkeypatch):
     stumps, deeper = Boosting(trees=3, max_depth=1), Boosting(trees=12, max_depth=3, row_sample=0.8, column_sample=0.6)
-    monkeypatch.setattr(search, "candidate_settings", lambda count, trees: [stumps, deeper])
+    monkeypatch.setattr(search, "candidate_settings", lambda count, base: [stumps, deeper])
     worse, better = records(models.tune_default_model(spark, sample_dir))
     assert (worse["is_best"], better["is_best"], better["column_sample"]) == (False, True, 0.6)
     assert better["validation_logloss"] < worse["validation_logloss"] < math.log(2)
 
 
-def test_candidates_cover_the_range_of_every_setting():
-    candidates = search.candidate_settings(count=6, trees=50)
+def test_candidates_include_the_production_settings_and_cover_the_range_of_every_setting():
+    candidates = search.candidate_settings(count=5)
+    assert Boosting() in candidates
+    assert {candidate.trees for candidate in candidates} == {100}
     for name, bounds in {"learning_rate": search.SEARCH_LEARNING_RATES, "max_depth": search.SEARCH_DEPTHS}.items():
         values = sorted(getattr(candidate, name) for candidate in candidates)
         assert (values[0], values[-1]) == bounds
 
 
-def test_feature_elimination_finds_a_smaller_set_that_validates_as_well(spark, sample_dir):
+def test_feature_elimination_finds_a_smaller_set_that_validates_as_well(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(search, "eliminate_features", partial(search.eliminate_features, boosting=FEW_TREES))
     steps = records(models.select_model_features(spark, sample_dir).orderBy("step"))
     for before, after in zip(steps, steps[1:]):
         kept, dropped = after["features"].split(","), after["dropped_features"].split(",")
@@ -315,4 +392,6 @@ def test_feature_elimination_finds_a_smaller_set_that_validates_as_well(spark, s
     (selected,) = (step for step in steps if step["is_selected"])
     assert selected["feature_count"] < steps[0]["feature_count"]
     assert selected["validation_logloss"] <= steps[0]["validation_logloss"] * 1.005
+    assert selected["confirmed_logloss"] <= steps[0]["confirmed_logloss"] * 1.005
+    assert steps[0]["confirmed_logloss"] != steps[0]["validation_logloss"]
     assert "credit_history" in selected["features"].split(",")

@@ -1,20 +1,36 @@
 """Small cases whose results were worked out by hand. All people and numbers in them are made up."""
 
+import math
 from datetime import datetime
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import parse_whole_number
 from riskframe.functions.statistics import chi2_tail
 from riskframe.functions.text import duration_months
-from riskframe.ml.model import preparation
+from riskframe.ml import evaluation
+from riskframe.ml.model import PROBABILITY, preparation
 from riskframe.ml.stages import SmartImputer, SmartImputerModel
-from riskframe.operators import bureau_features, imputation, labels, loan_features, profiling, trips
+from riskframe.operators import bureau_features, imputation, labels, lenders, loan_features, profiling, screening, trips
 from riskframe.operators.bureau_records import flatten
-from riskframe.schemas import BIKE_TRIPS, BUREAU_REPORTS, HISTORIES, LOAN_HISTORY, REPORT_ROOT, REPORT_SECTIONS
+from riskframe.operators.encoding import encode_ranks, learn_levels
+from riskframe.operators.evidence import decile_cuts, weights_of_evidence
+from riskframe.operators.vintages import default_vintages
+from riskframe.plans.imputation import missing_indicators
+from riskframe.schemas import (
+    BIKE_TRIPS,
+    BUREAU_REPORTS,
+    HISTORIES,
+    LOAN_HISTORY,
+    LOAN_OUTCOMES,
+    REPORT_ROOT,
+    REPORT_SECTIONS,
+)
 from riskframe.sources.tables import write_table
-from tests.support import assert_rows, frame, records, tuples
+from tests.support import assert_rows, frame, land, records, tuples
 
 NOON = datetime(2024, 2, 1, 12)
 
@@ -234,3 +250,123 @@ def test_extreme_trips_are_the_leaders_of_the_full_ranking(spark, durations, lea
     table = frame(spark, rows, BIKE_TRIPS)
     for result in (trips.extreme_trips(table), trips.ranked_trips(table).where("1 IN (rt_longest, rt_shortest)")):
         assert_rows(result.select("trip_id", "rt_longest", "rt_shortest"), leaders)
+
+
+def test_only_informative_gaps_get_indicators(spark, tmp_path):
+    complete = {field.name: "text" if field.dataType.typeName() == "string" else 1 for field in LOAN_HISTORY}
+    gaps = {
+        # Missing in one class only, and in more than 5% of the rows.
+        "telephone": (None, {1, 3, 5}),
+        "amount": (math.nan, {0, 2, 4, 6}),
+        # Missing in one class only but too rarely; in both classes alike; and text that is missing throughout.
+        "age": (None, {1}),
+        "housing": (None, set(range(20))),
+        "job": (None, set(range(40))),
+    }
+    rows = [{**complete, "application_id": key, "defaulted": key % 2, "purpose": ""} for key in range(40)]
+    with_gaps = [row | {name: gap for name, (gap, keys) in gaps.items() if key in keys} for key, row in enumerate(rows)]
+    for name, table in (("gaps", with_gaps), ("complete", rows)):
+        (tmp_path / name).mkdir()
+        land(tmp_path / name / "loan_history.parquet", table, LOAN_HISTORY)
+
+    flagged = ("telephone", "amount")
+    expected = [(key, f"{name}_missing", int(key in gaps[name][1])) for key in range(40) for name in flagged]
+    assert_rows(missing_indicators(spark, str(tmp_path / "gaps")), expected)
+    assert_rows(missing_indicators(spark, str(tmp_path / "complete")), [])
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_a_label_may_have_any_name(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(labels, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    rows = [(1, 1, datetime(2024, 1, 1)), (1, 0, NOON), (2, 7, NOON)]
+    notices = frame(spark, rows, "application_id bigint, `went.bad` int, reported_at timestamp_ntz")
+    labelled = labels.attach_labels(frame(spark, [(1,), (2,)], "application_id bigint"), notices, label="went.bad")
+    assert labelled.columns == ["application_id", "went.bad"]
+    assert_rows(labelled, [(1, 0), (2, None)])
+
+
+def test_lender_figures(spark):
+    def pulled(report_id, application_id, in_arrears_with, *accounts):
+        own = report(spark, deliquencyinformation=(None, None, in_arrears_with), creditagreementsummary=accounts)
+        return own.withColumns({"report_id": F.lit(report_id), "application_id": F.lit(application_id)})
+
+    reports = reduce(
+        DataFrame.union,
+        [
+            pulled(1, 1, "B", ("999", "Open", "Lost", None, "B")),
+            pulled(2, 1, "A", ("$1,000.50", "Open", "Performing", None, "A"), ("-", "open", None, None, "A")),
+            pulled(3, 2, "A", ("20", "Closed", "Lost", None, "A"), (None, "Open", "Performing", None, None)),
+            pulled(4, 3, None),
+        ],
+    )
+    assert_rows(lenders.lender_exposure(reports), [("A", 2, 3, 1, 2 / 3, 1020.5), (None, 1, 1, 1, 0.0, 0.0)])
+    history = frame(spark, [(1, 1), (2, 0), (3, 0), (4, 1)], "application_id bigint, defaulted int")
+    assert_rows(lenders.lender_default_rates(history, reports), [("A", 2, 1, 0.5, 1.5), (None, 1, 0, 0.0, 0.0)])
+    assert_rows(lenders.frequent_levels(reports, min_share=0.26), [("subscribername", "A", 3, 4)])
+
+
+@pytest.mark.parametrize(("period", "is_recent"), [("20230227", False), ("20230228", True)])
+def test_six_months_before_the_last_of_august_is_the_last_of_february(spark, period, is_recent):
+    pulled = report(spark, deliquencyinformation=("1", period, "A"))
+    pulled = pulled.withColumn("pulled_at", F.lit("2023-08-31").cast("timestamp_ntz"))
+    as_pulled = bureau_features.time_dependent_features(F.col("pulled_at"))
+    (features,) = records(bureau_features.select_features(pulled, as_pulled, ["pulled_at"]))
+    assert (features["Is_Recently_Delinquent"], features["Account_Age"]) == (is_recent, 6)
+
+
+def test_a_stations_summary_settles_ties_by_name_month_and_start(spark):
+    monday, friday, next_month = datetime(2024, 1, 1), datetime(2024, 1, 5), datetime(2024, 2, 6)
+    rides = [(1, friday, 30), (2, monday, 30), (3, next_month, 5), (4, next_month, None)]
+    rows = [(trip_id, start, minutes, 7, "8", "Dock", "bike", NOON) for trip_id, start, minutes in rides]
+    assert_rows(trips.station_summary(frame(spark, rows, BIKE_TRIPS)), [(7, 4, "Friday", 30.0, "2024-01", 2, 2, 3)])
+
+
+def test_ranking_power_counts_ties_half(spark):
+    rows = frame(spark, [(1, 0), (2, 0), (2, 1), (3, 0), (4, 1), (None, 1)], "age bigint, defaulted int")
+    assert_rows(screening.ranking_power(rows, ["age"]), [("age", 2, 3, 4.5 / 6, 0.5)])
+
+
+def test_an_unseen_duration_takes_the_rank_of_the_next_lower_one(spark):
+    levels = learn_levels(frame(spark, [(24,), (3,), (120,), (3,), (None,)], "months bigint"), ["months"])
+    ranks = {1: 0, 3: 0, 24: 1, 119: 1, 500: 2, None: 3}
+    assert_rows(encode_ranks(frame(spark, zip(ranks), "months bigint"), levels, {"months": "rank"}), ranks.items())
+
+
+def test_a_cutoff_approves_the_probabilities_up_to_itself(spark):
+    rows = [(0, 0.07, 10.0), (1, 0.0701, 20.0), (1, 0.58, math.nan), (0, 1.0, None), (None, 0.0, 99.0)]
+    table = evaluation.cutoffs(frame(spark, rows, f"defaulted int, {PROBABILITY} double, amount double"))
+    assert table.count() == 101
+    assert_rows(
+        table.where("cutoff_percent IN (6, 7, 57, 58, 100)"),
+        [
+            (6, 4, 2, 0, 0, 0.0, None, 0.0, 0.0),
+            (7, 4, 2, 1, 0, 0.25, 0.0, 10.0, 0.0),
+            (57, 4, 2, 2, 1, 0.5, 0.5, 30.0, 20.0),
+            (58, 4, 2, 3, 2, 0.75, 2 / 3, 30.0, 20.0),
+            (100, 4, 2, 4, 2, 1.0, 0.5, 30.0, 20.0),
+        ],
+    )
+
+
+def test_weights_of_evidence_of_two_bins(spark):
+    loans = [(20, 1), (20, 1), (20, 0), (60, 0), (60, 0)]
+    rows = frame(spark, [{"age": age, "defaulted": label} for age, label in loans], LOAN_HISTORY)
+    # With half a loan added, the young hold 2.5 of 3 defaults and 1.5 of 4 repayments.
+    young, old = math.log((1.5 / 4) / (2.5 / 3)), math.log((2.5 / 4) / (0.5 / 3))
+    value = (2.5 / 3 - 1.5 / 4) * (old - young)
+    bins = weights_of_evidence(rows, decile_cuts(rows)).where("column_name = 'age'")
+    assert_rows(bins, [("age", "0", 20.0, 20.0, 2, 1, young, value), ("age", "1", 60.0, 60.0, 0, 2, old, value)])
+
+
+def test_a_default_falls_in_the_month_of_its_first_notice_unless_it_was_withdrawn(spark):
+    def month(number):
+        return datetime(2023, number, 28)
+
+    submitted = [(1, month(2)), (1, month(2)), (2, month(2)), (3, month(2)), (4, month(4))]
+    notices = [(1, 1, 3), (1, 1, 4), (2, 1, 3), (2, 0, 4), (4, 1, 1), (3, None, 5), (99, 1, 12)]
+    vintages = default_vintages(
+        frame(spark, submitted, "application_id bigint, submitted_at timestamp_ntz"),
+        frame(spark, [(*notice, month(number)) for *notice, number in notices], LOAN_OUTCOMES),
+    )
+    february = [("2023-02", age, 3, int(age == 1), min(age, 1), min(age, 1) / 3) for age in range(4)]
+    assert_rows(vintages, [*february, ("2023-04", 0, 1, 1, 1, 1.0), ("2023-04", 1, 1, 0, 1, 1.0)])

@@ -1,6 +1,6 @@
 """Decide which gaps in a training table say something about the label, then flag and fill those."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -111,20 +111,18 @@ def imputation_strategy(
     chosen = [name for name, verdict in verdicts.items() if verdict == MUST_IMPUTE and name not in flag_only]
     numeric = numeric_columns(rows)
 
-    strategy = small_table(rows.sparkSession, verdicts.items(), "column_name string, verdict string").withColumn(
-        "flag_name", F.when(F.col("verdict") == MUST_IMPUTE, F.concat("column_name", F.lit(FLAG_SUFFIX)))
-    )
-    for kind, data_type, statistic, names in (
-        ("number", "double", medians, [name for name in chosen if name in numeric]),
-        ("text", "string", modes, [name for name in chosen if name not in numeric]),
-    ):
-        fill_columns = [f"{population}_{kind}" for population in POPULATIONS]
-        if names:
-            fills = statistic(rows, names, label).toDF("column_name", *fill_columns)
-            strategy = strategy.join(fills, "column_name", "left")
-        else:
-            strategy = strategy.withColumns(dict.fromkeys(fill_columns, F.lit(None).cast(data_type)))
-    return strategy
+    def learned(statistic: Callable[..., DataFrame], names: list[str]) -> dict[str, list]:
+        return {name: values for name, *values in statistic(rows, names, label).collect()} if names else {}
+
+    numbers = learned(medians, [name for name in chosen if name in numeric])
+    texts = learned(modes, [name for name in chosen if name not in numeric])
+    no_fills = [None] * len(POPULATIONS)
+    strategy = []
+    for name, verdict in verdicts.items():
+        flag_name = name + FLAG_SUFFIX if verdict == MUST_IMPUTE else None
+        strategy.append((name, verdict, flag_name, *numbers.get(name, no_fills), *texts.get(name, no_fills)))
+    fills = ", ".join(f"{group}_{kind}" for kind in ("number double", "text string") for group in POPULATIONS)
+    return small_table(rows.sparkSession, strategy, f"column_name string, verdict string, flag_name string, {fills}")
 
 
 def fills_of(strategy: DataFrame) -> list[Fill]:

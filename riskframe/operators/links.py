@@ -19,7 +19,8 @@ def linked_applications(reports: DataFrame, single_task_limit: int = SINGLE_TASK
     lists = [values_of("telephonehistory", field) for field in PHONE_FIELDS]
     texts = F.array_distinct(F.concat(*lists, values_of("personaldetailssummary", "cellularno")))
     known = reports.where(F.col("application_id").isNotNull())
-    holdings = known.select("application_id", F.explode(texts).alias("number")).where(F.col("number").rlike("[0-9]"))
+    held = known.select("application_id", F.explode(texts).alias("number"))
+    holdings = staged(held.where(F.col("number").rlike("[0-9]")), "holdings")
 
     shared = staged(
         holdings.groupBy("number")
@@ -34,10 +35,11 @@ def linked_applications(reports: DataFrame, single_task_limit: int = SINGLE_TASK
     groups = members.groupBy("component").agg(
         F.min("application_id").alias("group_id"), F.count("*").alias("group_size")
     )
+    large_groups = hot_keys(groups.withColumnRenamed("group_size", "count"), "component")
     return (
         known.select("application_id")
         .distinct()
-        .join(lookup(members, groups, "component", "inner"), "application_id", "left")
+        .join(lookup(members, groups, "component", "inner", large_groups), "application_id", "left")
         .select(
             "application_id",
             F.coalesce("group_id", "application_id").alias("group_id"),

@@ -12,6 +12,7 @@ from riskframe.operators.ordering import running_totals
 from riskframe.operators.profiling import for_every_column, numeric_columns, stacked, stacked_numbers, value_counts
 from riskframe.operators.quantiles import coarsened
 from riskframe.schemas import LABEL
+from riskframe.workspace import checkpointed
 
 DRIFT_BINS = 10
 # A bin's share is raised to at least this, so that an empty bin has a logarithm.
@@ -122,19 +123,18 @@ def drift(history: DataFrame, recent: DataFrame, columns: Sequence[str]) -> Data
     texts = [name for name in columns if name not in numbers]
     bins = [bin_up(history, recent, names) for bin_up, names in ((_number_bins, numbers), (_text_bins, texts)) if names]
 
-    def share(side: str, table: DataFrame) -> Column:
-        exact = F.try_divide(side, table.select(F.count("*")).scalar())
+    # The bins of any one column hold every row, so neither table is counted again.
+    counted = checkpointed(reduce(DataFrame.union, bins))
+    totals = counted.where(F.col("column_name") == columns[0]).agg(F.sum("old"), F.sum("new")).first()
+
+    def share(side: str, total: int | None) -> Column:
+        exact = F.try_divide(side, F.lit(total or 0))
         return F.when(exact < SMALLEST_BIN_SHARE, SMALLEST_BIN_SHARE).otherwise(exact)
 
-    old, new = F.col("old_share"), F.col("new_share")
-    figures = (
-        reduce(DataFrame.union, bins)
-        .withColumns({"old_share": share("old", history), "new_share": share("new", recent)})
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("bin_count"),
-            F.sum((new - old) * F.log(new / old)).alias("psi"),
-            F.sum(F.when(F.col("old") == 0, F.col("new"))).alias("unseen_count"),
-        )
+    old, new = map(share, ("old", "new"), totals)
+    figures = counted.groupBy("column_name").agg(
+        F.count("*").alias("bin_count"),
+        F.sum((new - old) * F.log(new / old)).alias("psi"),
+        F.sum(F.when(F.col("old") == 0, F.col("new"))).alias("unseen_count"),
     )
     return for_every_column(figures, columns).fillna(0, ["bin_count", "unseen_count"])

@@ -1,37 +1,40 @@
 """Byte-level BPE encoding and decoding in Spark's higher-order functions, from a ``.tiktoken`` rank file.
 
 A word starts as the array of its bytes' ids, and ``aggregate`` folds the merges over it: each step looks up all
-neighbouring pairs in a literal rank map and merges the lowest-ranked one wherever it occurs. During the fold the
-array is packed as one four-byte character for each id, so that a pair is a slice and a merge is a ``replace``.
+neighbouring pairs in a literal rank map and merges the lowest-ranked one.
 
-The frequent distinct words of the corpus are folded once each, into a lexicon of bounded size that every task
-holds. The long tail is folded where it stands, by the same expression. So only word counts are shuffled, never
+The frequent distinct words of the corpus are folded once each, into a lexicon of bounded size from which tasks copy
+their ids. The long tail is folded where it stands, by the same expression. So only word counts are shuffled, never
 the words of a text or their ids.
 """
 
 import base64
-import zlib
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 from pathlib import Path
+from typing import Self
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import computed_once, constant
-from riskframe.llm.documents import bind, text_or_empty, working_name
-from riskframe.llm.vocabulary import SPLIT_PATTERN
+from riskframe.functions.columns import constant
+from riskframe.llm.documents import bind, struct_array, text_function, text_or_empty, working_name
+from riskframe.llm.ragged import Ragged, text_slices
+from riskframe.llm.vocabulary import SPLIT_PATTERN, spaced_words
 from riskframe.workspace import staged
 
-# Together these keep the lexicon under 80 MB. Words of ordinary length take a third of that.
-LEXICON_WORDS = 400_000
+# Together these keep the lexicon under 90 MB. Words of ordinary length take a quarter of that.
+LEXICON_WORDS = 500_000
 LEXICON_WORD_BYTES = 32
 
-# From this code point on, every character takes four bytes of UTF-8.
-_FIRST_SYMBOL = 0x10000
-_SYMBOL_BYTES = 4
-# Spark searches a map entry by entry, so a large map is kept as an array of small ones, by a checksum of the key.
-_ENTRIES_PER_BUCKET = 4
+# In a longer word, a step merges its pair everywhere and not just at the first place, or long runs would take for ever.
+_SHORT_WORD = 48
 
 
 class Ranks:
@@ -39,54 +42,63 @@ class Ranks:
 
     def __init__(self, pieces: Sequence[bytes]):
         self.pieces = list(pieces)
-        self._ids = {piece: rank for rank, piece in enumerate(pieces)}
-        # A pair maps to its merged symbol followed by itself: the least value names the next merge in full.
-        pairs = {self._last_pair(piece): rank for piece, rank in self._ids.items() if len(piece) > 1}
-        self._buckets: list[dict[str, str]] = [{} for _ in range(len(pairs) // _ENTRIES_PER_BUCKET + 1)]
-        for pair, rank in pairs.items():
-            self._buckets[zlib.crc32(pair.encode()) % len(self._buckets)][pair] = _symbol(rank) + pair
+        ids = {piece: rank for rank, piece in enumerate(pieces)}
+        self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
+        self._rank_map = _RankMap({_last_pair(piece, ids): rank for piece, rank in ids.items() if len(piece) > 1})
 
     @classmethod
-    def read(cls, path: str) -> "Ranks":
+    def read(cls, path: str) -> Self:
         """From lines that each hold a piece in base 64 and its rank, the ranks counting from 0."""
         pieces = {int(rank): piece for piece, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
         return cls([base64.b64decode(pieces[rank]) for rank in range(len(pieces))])
 
-    def fold(self, word: Column) -> Column:
-        """The ids of one non-empty pre-token."""
-        rank_map = constant(self._buckets, "array<map<string, string>>")
-        byte_symbols = constant([_symbol(self._ids[bytes([byte])]) for byte in range(256)], "array<string>")
+    def ids_of(self, text: Column) -> Column:
+        """The ids of a text, with every pre-token folded anew."""
+        return F.flatten(F.transform(F.regexp_extract_all(text, F.lit("(?U)" + SPLIT_PATTERN), 0), self._fold))
 
-        def next_merge(packed: Column) -> Column:
-            def merge_at(start: Column) -> Column:
-                return _find(rank_map, len(self._buckets), F.substring(packed, start, 2 * _SYMBOL_BYTES))
+    def _fold(self, pre_token: Column) -> Column:
+        def merge_lowest(ids: Column) -> Column:
+            def with_ranks(ranks: Column) -> Column:
+                return bind(F.array_min(ranks), lambda lowest: _merged(ids, ranks, lowest))
 
-            last_start = F.greatest(F.length(packed) - _SYMBOL_BYTES, F.lit(1))
-            return F.array_min(F.transform(F.sequence(F.lit(1), last_start, F.lit(_SYMBOL_BYTES)), merge_at))
+            return bind(F.zip_with(ids, F.slice(ids, 2, F.size(ids)), self._rank_map.rank), with_ranks)
 
         def step(state: Column, _: Column) -> Column:
-            def merged(merge: Column) -> Column:
-                symbols = F.replace(state.symbols, F.substring(merge, 2, 2), F.substring(merge, 1, 1))
-                return _state(F.coalesce(symbols, state.symbols), merge.isNull())
-
-            return F.when(state.done, state).otherwise(bind(bind(state.symbols.cast("binary"), next_merge), merged))
-
-        byte_array = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-        first = F.array_join(F.transform(byte_array, lambda byte: F.get(byte_symbols, F.ascii(byte))), "")
-        steps = F.sequence(F.lit(1), F.least(F.octet_length(word), F.lit(len(self.pieces))))
-        last = F.aggregate(steps, _state(first, F.lit(False)), step, lambda state: state.symbols)
-        return F.transform(F.split(last, ""), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
-
-    def _last_pair(self, piece: bytes) -> str:
-        """The two symbols that the earlier merges leave of a piece. In any word, it can arise from these alone."""
-        rank, parts = self._ids[piece], [bytes([byte]) for byte in piece]
-        while len(parts) > 2:
-            ranks = [self._ids.get(left + right, rank) for left, right in pairwise(parts)]
-            if min(ranks) >= rank:
-                raise ValueError(f"The piece {piece!r} does not arise from two of lower rank.")
-            at = ranks.index(min(ranks))
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return "".join(_symbol(self._ids[part]) for part in parts)
+            return F.when(state["done"], state).otherwise(merge_lowest(state["ids"]))
+
+        byte_array = F.split(F.decode(pre_token.cast("binary"), "ISO-8859-1"), "")
+        byte_ids = F.transform(byte_array, lambda byte: F.get(constant(self._byte_ids, "array<int>"), F.ascii(byte)))
+        steps = F.sequence(F.lit(1), F.least(F.octet_length(pre_token), F.lit(len(self.pieces) + _SHORT_WORD)))
+        return F.aggregate(steps, _state(byte_ids, done=False), step, lambda state: state["ids"])
+
+
+class _RankMap:
+    """The rank of each pair of ids, as a literal perfect hash table. Spark would search a map entry by entry.
+
+    The row of each left id is displaced until its entries fall on free slots (Tarjan and Yao, 1979).
+    """
+
+    def __init__(self, ranks: Mapping[tuple[int, int], int]):
+        rows = defaultdict(list)
+        for left, right in ranks:
+            rows[left].append(right)
+        self._displacements, taken_slots = [0] * (max(rows, default=0) + 1), 0
+        for left in sorted(rows, key=lambda left: -len(rows[left])):
+            blocked = reduce(or_, (taken_slots >> right for right in rows[left]))
+            first_free = (~blocked & (blocked + 1)).bit_length() - 1
+            self._displacements[left] = first_free
+            taken_slots |= sum(1 << right for right in rows[left]) << first_free
+
+        self._lefts, self._ranks = [None] * taken_slots.bit_length(), [None] * taken_slots.bit_length()
+        for (left, right), rank in ranks.items():
+            slot = self._displacements[left] + right
+            self._lefts[slot], self._ranks[slot] = left, rank
+
+    def rank(self, left: Column, right: Column) -> Column:
+        """Null for a pair that does not merge."""
+        slot = F.get(constant(self._displacements, "array<int>"), left) + right
+        owner, rank = (F.get(constant(table, "array<int>"), slot) for table in (self._lefts, self._ranks))
+        return F.when(owner == left, rank)
 
 
 def encode(documents: DataFrame, ranks: Ranks, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
@@ -97,16 +109,22 @@ def encode(documents: DataFrame, ranks: Ranks, lexicon_words: int = LEXICON_WORD
     word one pass for each different merge in it. ``lexicon_words`` changes the speed only. What counts as a letter
     or number is decided by the Unicode version of the JVM.
     """
-    text, table = working_name(), working_name()
-    lexicon, n_buckets = _lexicon(documents, ranks, lexicon_words)
-    # A lambda may not hold a subquery, but Catalyst moves one there from the projection just below if that holds
-    # nothing else costly. The generator sees to this; otherwise the lexicon would be copied into every row.
-    rows = computed_once(documents, **{text: text_or_empty()}).withColumn(table, lexicon.scalar())
+    common = _common_words(documents, lexicon_words)
+    folded = common.select("word", ranks.ids_of(F.col("word")).alias("ids")).toArrow()
+    lexicon = documents.sparkSession.sparkContext.broadcast(folded)
 
-    def ids_of(word: Column) -> Column:
-        return F.coalesce(_find(F.col(table), n_buckets, word), ranks.fold(word))
+    def copy_known_ids(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words, ids = (column.combine_chunks() for column in lexicon.value.columns)
+        words, ids = words.cast(pa.large_string()), Ragged.from_lists(ids)
+        return (_known_runs(texts, words, ids) for texts in slices)
 
-    return rows.withColumn("ids", F.flatten(F.transform(_pre_tokens(F.col(text)), ids_of))).drop(text, table)
+    def run_and_word(run: Column, word: Column) -> Column:
+        return F.when(word.isNull(), run).otherwise(F.concat(run, ranks.ids_of(word)))
+
+    parts = working_name()
+    split = text_function(copy_known_ids, "runs array<array<int>>, rare_words array<string>")
+    ids = F.flatten(F.zip_with(F.col(parts)["runs"], F.col(parts)["rare_words"], run_and_word))
+    return documents.withColumn(parts, split(text_or_empty())).withColumn("ids", ids).drop(parts)
 
 
 def decode(ids: Column | str, ranks: Ranks) -> Column:
@@ -126,49 +144,70 @@ def _concatenated(ids: Column | str, pieces: Sequence[bytes]) -> Column:
     return joined.cast("binary")
 
 
-def _lexicon(documents: DataFrame, ranks: Ranks, limit: int) -> tuple[DataFrame, int]:
-    """One row with the buckets of a map from at most ``limit`` of the commonest words to their ids; and how many."""
-    words = documents.select(F.explode(_pre_tokens(text_or_empty())).alias("word"))
+def _last_pair(piece: bytes, ids: Mapping[bytes, int]) -> tuple[int, int]:
+    """The two ids that the earlier merges leave of a piece. In any word, it can arise from these alone."""
+    parts = [bytes([byte]) for byte in piece]
+    while len(parts) > 2:
+        ranks = [ids.get(left + right, len(ids)) for left, right in pairwise(parts)]
+        if min(ranks) >= ids[piece]:
+            raise ValueError(f"The piece {piece!r} does not arise from two of lower rank.")
+        at = ranks.index(min(ranks))
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return ids[parts[0]], ids[parts[1]]
+
+
+def _merged(ids: Column, ranks: Column, lowest: Column) -> Column:
+    """The state after one step, given the rank of the pair that starts at each id."""
+    first = F.array_position(ranks, lowest).cast("int")
+    at_first = F.concat(F.slice(ids, 1, first - 1), F.array(lowest), F.slice(ids, first + 2, F.size(ids)))
+
+    # From the left, each place of the pair is marked M, and the id that it absorbs A.
+    places = F.array_join(F.transform(ranks, lambda rank: F.when(rank == lowest, "M").otherwise("-")), "")
+    marks = F.split(F.regexp_replace(places, "M.", "MA"), "")
+    marked = F.zip_with(ids, marks, lambda own, mark: F.when(mark == "M", lowest).when(mark == "-", own))
+    merged = F.when(F.size(ids) <= _SHORT_WORD, at_first).otherwise(F.filter(marked, F.isnotnull))
+    return F.when(lowest.isNull(), _state(ids, done=True)).otherwise(_state(merged, done=False))
+
+
+def _state(ids: Column, done: bool) -> Column:
+    return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
+
+
+def _common_words(documents: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` of the commonest words."""
     counts = staged(
-        words.where(F.octet_length("word") <= LEXICON_WORD_BYTES)
+        documents.select(text_or_empty())
+        .mapInArrow(_word_counts, "word string, count bigint")
+        .where(F.octet_length("word") <= LEXICON_WORD_BYTES)
         .groupBy("word")
-        .agg(F.floor(8 * F.log2(F.count("*"))).alias("level")),
+        .agg(F.floor(8 * F.log2(F.sum("count"))).alias("level")),
         "word-counts",
     )
     # Eight levels for each doubling of the count make at most 512 rows.
-    size, left_out = 0, -1
+    size = 0
     for level, n_words in sorted(counts.groupBy("level").count().collect(), reverse=True):
-        if size + n_words > limit:
-            left_out = level
-            break
         size += n_words
+        if size > limit:
+            return counts.where(F.col("level") > level)
+    return counts
 
-    n_buckets = size // _ENTRIES_PER_BUCKET + 1
-    common = counts.where(F.col("level") > left_out)
-    entries = staged(common.select("word", ranks.fold(F.col("word")).alias("ids")), "lexicon")
-    filled = entries.groupBy(_bucket(F.col("word"), n_buckets).alias("id")).agg(
-        F.collect_list(F.struct("word", "ids")).alias("entries")
-    )
-    buckets = documents.sparkSession.range(n_buckets).join(filled, "id", "left")
-    in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))
-    return buckets.agg(F.transform(in_order, lambda bucket: F.map_from_entries(bucket.entries))), n_buckets
-
-
-def _pre_tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit("(?U)" + SPLIT_PATTERN), 0)
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for words, distinct in (spaced_words(batch[0][rows]) for batch in batches for rows in text_slices(batch[0])):
+        yield pa.record_batch({"word": distinct.cast(pa.string()), "count": np.bincount(words.values)})
 
-def _bucket(key: Column, n_buckets: int) -> Column:
-    return (F.crc32(key.cast("binary")) % n_buckets).cast("int")
 
+def _known_runs(texts: pa.Array, known_words: pa.Array, known_ids: Ragged) -> pa.Array:
+    """For each text, the words that the lexicon lacks, and the runs of ids before, between and after them."""
+    words, distinct = spaced_words(texts)
+    entries = pc.index_in(distinct, known_words).fill_null(len(known_words)).to_numpy()
+    with_empty_entry = Ragged(known_ids.values, np.append(known_ids.offsets, len(known_ids.values)))
+    ids = with_empty_entry.take(entries).take(words.values)
 
-def _find(buckets: Column, n_buckets: int, key: Column) -> Column:
-    return F.get(buckets, _bucket(key, n_buckets))[key.cast("string")]
-
-
-def _state(symbols: Column, done: Column) -> Column:
-    return F.struct(symbols.alias("symbols"), done.alias("done"))
-
-
-def _symbol(rank: int) -> str:
-    return chr(_FIRST_SYMBOL + rank)
+    rare = np.flatnonzero((entries == len(known_words))[words.values])
+    rare_offsets = np.searchsorted(rare, words.offsets).astype(np.int32)
+    runs = Ragged(ids.values, ids.offsets[np.sort(np.concatenate([rare, words.offsets]))])
+    return struct_array(
+        runs=pa.ListArray.from_arrays(rare_offsets + np.arange(len(rare_offsets), dtype=np.int32), runs.to_lists()),
+        rare_words=pa.ListArray.from_arrays(rare_offsets, distinct.take(words.values[rare]).cast(pa.string())),
+    )

@@ -52,4 +52,4 @@ def row_key(*content: Column) -> Column:
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once, however often ``use`` mentions it, also inside a lambda."""
-    return F.transform(F.array(value), use)[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, use)

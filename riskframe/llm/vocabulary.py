@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from riskframe.llm.ragged import Ragged, as_objects, is_space
 
 # How byte-level vocabularies split a text into pre-tokens. No token spans two of them.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPLIT_PATTERN = r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # The code points beyond ASCII that have Unicode's White_Space property.
 WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding in Spark's higher-order functions, from a ``.tiktoken`` rank file.
 
 A word starts as the array of its bytes' ids, and ``aggregate`` folds the merges over it: each step looks up all
-neighbouring pairs in a literal rank map and merges the lowest-ranked one.
+neighbouring pairs in a literal rank map and merges the lowest-ranked one wherever it occurs.
 
 The frequent distinct words of the corpus are folded once each, into a lexicon of bounded size from which tasks copy
 their ids. The long tail is folded where it stands, by the same expression. So only word counts are shuffled, never
@@ -29,13 +29,10 @@ from riskframe.llm.ragged import Ragged, text_slices
 from riskframe.llm.vocabulary import SPLIT_PATTERN, spaced_words
 from riskframe.workspace import staged
 
-# Together these keep the lexicon under 90 MB. Words of ordinary length take a quarter of that.
-LEXICON_WORDS = 500_000
+# Together these keep the lexicon under 170 MB. Words of ordinary length take a quarter of that.
+LEXICON_WORDS = 1_000_000
 LEXICON_WORD_BYTES = 32
 
-# In a longer word, a step merges its pair everywhere and not just at the first place, or long runs would take for ever.
-_SHORT_WORD = 48
-
 
 class Ranks:
     """A vocabulary whose ranks are both the ids and the order of the merges."""
@@ -44,7 +41,10 @@ class Ranks:
         self.pieces = list(pieces)
         ids = {piece: rank for rank, piece in enumerate(pieces)}
         self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
-        self._rank_map = _RankMap({_last_pair(piece, ids): rank for piece, rank in ids.items() if len(piece) > 1})
+        ranks = {_last_pair(piece, ids): rank for piece, rank in ids.items() if len(piece) > 1}
+        self._rank_map = _RankMap(ranks)
+        # Only a pair of equal ids can overlap itself.
+        self._twin_ranks = [rank for (left, right), rank in ranks.items() if left == right]
 
     @classmethod
     def read(cls, path: str) -> Self:
@@ -57,18 +57,21 @@ class Ranks:
         return F.flatten(F.transform(F.regexp_extract_all(text, F.lit("(?U)" + SPLIT_PATTERN), 0), self._fold))
 
     def _fold(self, pre_token: Column) -> Column:
-        def merge_lowest(ids: Column) -> Column:
-            def with_ranks(ranks: Column) -> Column:
-                return bind(F.array_min(ranks), lambda lowest: _merged(ids, ranks, lowest))
+        def merge(ids: Column, ranks: Column, lowest: Column) -> Column:
+            apart = bind(_without_overlaps(ranks, lowest), lambda thinned: _merged(ids, thinned, lowest))
+            merged = F.when(lowest.isin(self._twin_ranks), apart).otherwise(_merged(ids, ranks, lowest))
+            return F.when(lowest.isNull(), _state(ids, done=True)).otherwise(_state(merged, done=False))
 
-            return bind(F.zip_with(ids, F.slice(ids, 2, F.size(ids)), self._rank_map.rank), with_ranks)
+        def merge_lowest(ids: Column) -> Column:
+            pair_ranks = F.transform(ids, lambda left, at: self._rank_map.rank(left, F.get(ids, at + 1)))
+            return bind(pair_ranks, lambda ranks: bind(F.array_min(ranks), lambda lowest: merge(ids, ranks, lowest)))
 
         def step(state: Column, _: Column) -> Column:
             return F.when(state["done"], state).otherwise(merge_lowest(state["ids"]))
 
         byte_array = F.split(F.decode(pre_token.cast("binary"), "ISO-8859-1"), "")
         byte_ids = F.transform(byte_array, lambda byte: F.get(constant(self._byte_ids, "array<int>"), F.ascii(byte)))
-        steps = F.sequence(F.lit(1), F.least(F.octet_length(pre_token), F.lit(len(self.pieces) + _SHORT_WORD)))
+        steps = F.sequence(F.lit(1), F.least(F.octet_length(pre_token), F.lit(len(self.pieces))))
         return F.aggregate(steps, _state(byte_ids, done=False), step, lambda state: state["ids"])
 
 
@@ -157,16 +160,15 @@ def _last_pair(piece: bytes, ids: Mapping[bytes, int]) -> tuple[int, int]:
 
 
 def _merged(ids: Column, ranks: Column, lowest: Column) -> Column:
-    """The state after one step, given the rank of the pair that starts at each id."""
-    first = F.array_position(ranks, lowest).cast("int")
-    at_first = F.concat(F.slice(ids, 1, first - 1), F.array(lowest), F.slice(ids, first + 2, F.size(ids)))
-
-    # From the left, each place of the pair is marked M, and the id that it absorbs A.
-    places = F.array_join(F.transform(ranks, lambda rank: F.when(rank == lowest, "M").otherwise("-")), "")
-    marks = F.split(F.regexp_replace(places, "M.", "MA"), "")
-    marked = F.zip_with(ids, marks, lambda own, mark: F.when(mark == "M", lowest).when(mark == "-", own))
-    merged = F.when(F.size(ids) <= _SHORT_WORD, at_first).otherwise(F.filter(marked, F.isnotnull))
-    return F.when(lowest.isNull(), _state(ids, done=True)).otherwise(_state(merged, done=False))
+    """Put ``lowest`` in place of each pair of that rank. ``ranks`` are those of the pairs that start at each id."""
+    renamed = F.zip_with(ids, ranks, lambda own, rank: F.when(rank == lowest, lowest).otherwise(own))
+    return F.filter(renamed, lambda _, at: ~F.get(ranks, at - 1).eqNullSafe(lowest))
+
+
+def _without_overlaps(ranks: Column, lowest: Column) -> Column:
+    """Of pairs of rank ``lowest`` that start at consecutive ids, keep the first, the third and so on."""
+    places = F.array_join(F.transform(ranks, lambda rank: F.when(rank == lowest, "x").otherwise("-")), "")
+    return F.transform(F.split(F.replace(places, F.lit("xx"), F.lit("x-")), ""), lambda at: F.when(at == "x", lowest))
 
 
 def _state(ids: Column, done: bool) -> Column:

@@ -10,7 +10,7 @@ the words of a text or their ids.
 
 import base64
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
 from operator import or_
@@ -33,6 +33,8 @@ from riskframe.workspace import staged
 LEXICON_WORDS = 1_000_000
 LEXICON_WORD_BYTES = 32
 
+_STEPS_PER_BLOCK = 256
+
 
 class Ranks:
     """A vocabulary whose ranks are both the ids and the order of the merges."""
@@ -66,13 +68,10 @@ class Ranks:
             pair_ranks = F.transform(ids, lambda left, at: self._rank_map.rank(left, F.get(ids, at + 1)))
             return bind(pair_ranks, lambda ranks: bind(F.array_min(ranks), lambda lowest: merge(ids, ranks, lowest)))
 
-        def step(state: Column, _: Column) -> Column:
-            return F.when(state["done"], state).otherwise(merge_lowest(state["ids"]))
-
         byte_array = F.split(F.decode(pre_token.cast("binary"), "ISO-8859-1"), "")
         byte_ids = F.transform(byte_array, lambda byte: F.get(constant(self._byte_ids, "array<int>"), F.ascii(byte)))
-        steps = F.sequence(F.lit(1), F.least(F.octet_length(pre_token), F.lit(len(self.pieces))))
-        return F.aggregate(steps, _state(byte_ids, done=False), step, lambda state: state["ids"])
+        most_steps = F.least(F.octet_length(pre_token), F.lit(len(self.pieces)))
+        return _until_done(_state(byte_ids, done=False), most_steps, lambda state: merge_lowest(state["ids"]))["ids"]
 
 
 class _RankMap:
@@ -171,6 +170,17 @@ def _without_overlaps(ranks: Column, lowest: Column) -> Column:
     return F.transform(F.split(F.replace(places, F.lit("xx"), F.lit("x-")), ""), lambda at: F.when(at == "x", lowest))
 
 
+def _until_done(first: Column, most_steps: Column, step: Callable[[Column], Column]) -> Column:
+    """``aggregate`` cannot stop early and copies its state even in an idle step, so those are skipped in blocks."""
+
+    def repeated(times: Column, start: Column, advance: Callable[[Column], Column]) -> Column:
+        return F.aggregate(times, start, lambda state, _: F.when(state["done"], state).otherwise(advance(state)))
+
+    block = F.sequence(F.lit(1), F.least(most_steps, F.lit(_STEPS_PER_BLOCK)))
+    blocks = F.sequence(F.lit(1), most_steps, F.lit(_STEPS_PER_BLOCK))
+    return repeated(blocks, first, lambda state: repeated(block, state, step))
+
+
 def _state(ids: Column, done: bool) -> Column:
     return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
 

@@ -52,8 +52,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     """Encode each whole text with the ``tokenizers`` library, append ``end_id``, and store all by ``doc_id``.
 
     ``path`` must be new. A null or empty text is stored as the end id alone. Every row is stored, also a
-    repeated one; rows with equal ids lie in the order of their texts, and null ids last. Other columns are
-    ignored. A very long text stays whole, in a larger block. No rows give a store without documents.
+    repeated one; rows with equal ids are ordered by a hash of their texts, and null ids come last. Other columns
+    are ignored. A very long text stays whole, in a larger block. No rows give a store without documents.
     """
     spark = documents.sparkSession
     schema = StructType.fromDDL(BLOCK_SCHEMA)
@@ -61,11 +61,13 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     id_bytes = 2 if max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values()) <= 0xFFFF else 4
     memo = worker_memo(spark, partial(WordEncoder, tokenizer_json))
     encode = partial(_blocks, memo, end_id, id_bytes, to_arrow_schema(schema))
-    by_id = F.asc_nulls_last("doc_id")
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
+    # Cutting also by the input partition spreads the copies of a much-repeated row over many shards.
     shards = (
         documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-        .repartitionByRange(by_id)
-        .sortWithinPartitions(by_id, "text")
+        .withColumn("shard", F.spark_partition_id())
+        .repartitionByRange(*order, "shard")
+        .sortWithinPartitions(*order)
         .withColumn("shard", F.spark_partition_id())
     )
     shards.mapInArrow(encode, schema).write.options(**_LARGE_ROWS).parquet(f"{path}/blocks")

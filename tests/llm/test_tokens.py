@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from riskframe.llm import byte_bpe
 from riskframe.llm.elias_fano import EliasFano
@@ -103,12 +104,12 @@ def test_decoding_joins_pieces_that_are_no_whole_characters(spark, ranks):
     assert_rows(ids.select(byte_bpe.decode("ids", ranks)), expected)
 
 
-def test_bpe_stays_in_the_jvm_and_never_copies_its_lexicon_into_rows(spark, ranks):
-    computed_texts = documents(spark, [(1, "a b")]).withColumn("text", F.reverse("text"))
-    encoded = byte_bpe.encode(computed_texts, ranks)
-    plan = encoded._jdf.queryExecution().optimizedPlan()
-    assert "map" not in plan.children().head().schema().simpleString()
-    assert "Python" not in physical_plan(encoded)
+def test_the_merges_are_folded_in_the_jvm_and_no_text_is_shuffled(spark, ranks):
+    texts = spark.range(1).select(F.concat(F.lit("unbelievable "), "id").alias("text"))
+    folded = texts.select(ranks.ids_of(F.col("text")).alias("ids"))
+    assert tuples(folded) == [(tiktoken_ids(ranks)("unbelievable 0"),)]
+    assert "Python" not in physical_plan(folded)
+    assert "Exchange" not in physical_plan(byte_bpe.encode(texts, ranks))
 
 
 @settings(max_examples=200, deadline=None)
@@ -135,7 +136,7 @@ def test_token_files_hold_all_ids_in_the_order_of_the_documents(spark, library_i
     rows = odd_rows() + [(500, prose(seed, 150_000)) for seed in range(4)]
     write_token_files(with_clashes(documents(spark, rows), "shard", "ids"), str(tmp_path), TOKENIZER, end_id=0)
 
-    rows.sort(key=lambda row: (row[0] is None, row[0] or 0, row[1] or ""))
+    rows.sort(key=lambda row: (row[0] is None, row[0] or 0, xxh64_intdigest((row[1] or "").encode(), 42) ^ 1 << 63))
     ids = [np.array([*library_ids(text), 0], "<u4") for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
     expected = [(row[0], start, len(own), own.tobytes()) for row, start, own in zip(rows, starts, ids)]

@@ -5,19 +5,22 @@ other folds, so they trust learned terms only as far as these hold on unseen tex
 and turns their margins into probabilities.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.documents import text_function, text_or_empty, working_name
 from riskframe.llm.toxicity_features import dense_features
 from riskframe.llm.toxicity_lexicon import TermEvidence
+from riskframe.sources.paths import read_note, write_note
 from riskframe.workspace import staged
 
 MAX_EXAMPLES = 20_000
@@ -50,6 +53,24 @@ class ToxicityModel:
         calibration = self.calibration.copy().setFeaturesCol(margins).setPredictionCol(score)
         return calibration.transform(voted).withColumn("score", F.col(score)).drop(features, margins, score)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
+        if self.trees is not None:
+            self.trees.save(f"{path}/trees")
+            self.calibration.save(f"{path}/calibration")
+        facts = {"base_rate": self.base_rate, "lexicon": self.lexicon, "has_trees": self.trees is not None}
+        write_note(spark, f"{path}/model.json", json.dumps(facts))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that ``save`` stored."""
+        facts = json.loads(read_note(spark, f"{path}/model.json"))
+        if not facts["has_trees"]:
+            return cls(facts["base_rate"])
+        trees = GBTClassificationModel.load(f"{path}/trees")
+        calibration = IsotonicRegressionModel.load(f"{path}/calibration")
+        return cls(facts["base_rate"], tuple(facts["lexicon"]), trees, calibration)
+
 
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from the ``documents`` whose ``doc_id`` has a ``toxic`` value of 0 or 1 in ``labels``.
@@ -71,13 +92,14 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples:
     )
     table = staged(reduce(DataFrame.union, folds).drop("text"), "toxicity-features")
     # A fixed layout makes the trees the same whatever the layout of the input.
-    table = table.repartition(n_examples // _EXAMPLES_PER_TASK + 1, "example").sortWithinPartitions("example")
+    n_tasks = n_examples // _EXAMPLES_PER_TASK + 1
+    table = table.repartition(n_tasks, "example").sortWithinPartitions("example")
 
     for_trees, for_calibration = table, table
     if len({(label, fold == CALIBRATION_FOLD) for label, fold in counts}) == 4:
         for_trees = table.where(F.col("fold") != CALIBRATION_FOLD)
         for_calibration = table.where(F.col("fold") == CALIBRATION_FOLD)
-    trees = GBTClassifier(**TREES).fit(for_trees.coalesce(n_examples // _EXAMPLES_PER_TASK + 1))
+    trees = GBTClassifier(**TREES).fit(for_trees.coalesce(n_tasks))
     voted = _with_margins(for_calibration, trees, "features", "margins")
     calibration = IsotonicRegression(featuresCol="margins", featureIndex=1).fit(voted)
     return ToxicityModel(base_rate, evidence.lexicon(), trees, calibration)

@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from riskframe.llm.toxicity import train_toxicity_model
+from riskframe.llm.toxicity import ToxicityModel, train_toxicity_model
 from riskframe.llm.toxicity_features import FEATURES, dense_features
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, with_clashes
 from tests.support import assert_rows, frame, records, tuples
@@ -62,6 +62,13 @@ def test_the_model_learns_a_stem_and_is_right_on_unseen_texts(spark, model):
     assert list(model.calibration.predictions) == sorted(model.calibration.predictions)
 
 
+def test_a_loaded_model_scores_like_the_saved_one(spark, model, tmp_path):
+    texts = documents(spark, map(example, range(2000, 2010)))
+    for name, saved in (("trained", model), ("constant", ToxicityModel(0.25))):
+        saved.save(spark, str(tmp_path / name))
+        assert_rows(ToxicityModel.load(spark, str(tmp_path / name)).score(texts), tuples(saved.score(texts)))
+
+
 def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     scored = model.score(with_clashes(documents(spark, odd_rows()), "score", "features", "prediction"))
     assert_rows(scored.drop("score"), [(*row, "mine", "mine", "mine") for row in odd_rows()])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.numbers import parse_whole_number
 from riskframe.functions.statistics import chi2_tail
 from riskframe.functions.text import duration_months
+from riskframe.jobs.bureau import validate_reports
 from riskframe.ml import evaluation
 from riskframe.ml.model import PROBABILITY, preparation
 from riskframe.ml.stages import SmartImputer, SmartImputerModel
@@ -370,3 +371,12 @@ def test_a_default_falls_in_the_month_of_its_first_notice_unless_it_was_withdraw
     )
     february = [("2023-02", age, 3, int(age == 1), min(age, 1), min(age, 1) / 3) for age in range(4)]
     assert_rows(vintages, [*february, ("2023-04", 0, 1, 1, 1, 1.0), ("2023-04", 1, 1, 0, 1, 1.0)])
+
+
+def test_the_validation_quarantine_holds_each_unreadable_value(spark, tmp_path):
+    accounts = [("$5", None, None, "12"), ("n/a", None, None, None)]
+    dirty = report(spark, deliquencyinformation=("2", "20230231", "A"), creditagreementsummary=accounts)
+    write_table(dirty, str(tmp_path / "reports"))
+    validate_reports(spark, str(tmp_path / "reports"), str(tmp_path / "quarantine"))
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).select("report_id", "field_name", "raw_text")
+    assert_rows(quarantined, [(1, "periodnum", "20230231"), (1, "currentbalanceamt", "n/a")])

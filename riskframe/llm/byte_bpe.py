@@ -12,7 +12,7 @@ import base64
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import islice, pairwise
 from operator import or_
 from pathlib import Path
 from typing import Self
@@ -34,6 +34,8 @@ LEXICON_WORDS = 1_000_000
 LEXICON_WORD_BYTES = 32
 
 _STEPS_PER_BLOCK = 256
+# Arrow hashes the whole lexicon anew for each search, so one search serves several slices of texts.
+_SLICES_PER_SEARCH = 8
 
 
 class Ranks:
@@ -116,9 +118,16 @@ def encode(documents: DataFrame, ranks: Ranks, lexicon_words: int = LEXICON_WORD
     lexicon = documents.sparkSession.sparkContext.broadcast(folded)
 
     def copy_known_ids(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words, ids = (column.combine_chunks() for column in lexicon.value.columns)
-        words, ids = words.cast(pa.large_string()), Ragged.from_lists(ids)
-        return (_known_runs(texts, words, ids) for texts in slices)
+        known_words = lexicon.value["word"].combine_chunks().cast(pa.large_string())
+        # A last entry without ids stands for all other words.
+        lists = lexicon.value["ids"]
+        known_ids = Ragged.from_lists(pa.concat_arrays([*lists.chunks, pa.array([[]], lists.type)]))
+        while group := [spaced_words(texts) for texts in islice(slices, _SLICES_PER_SEARCH)]:
+            found = pc.index_in(pa.concat_arrays([distinct for _, distinct in group]), known_words)
+            entries = found.fill_null(len(known_words)).to_numpy()
+            for words, distinct in group:
+                yield _known_runs(words, distinct, known_ids.take(entries[: len(distinct)]))
+                entries = entries[len(distinct) :]
 
     def run_and_word(run: Column, word: Column) -> Column:
         return F.when(word.isNull(), run).otherwise(F.concat(run, ranks.ids_of(word)))
@@ -209,14 +218,10 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": distinct.cast(pa.string()), "count": np.bincount(words.values)})
 
 
-def _known_runs(texts: pa.Array, known_words: pa.Array, known_ids: Ragged) -> pa.Array:
-    """For each text, the words that the lexicon lacks, and the runs of ids before, between and after them."""
-    words, distinct = spaced_words(texts)
-    entries = pc.index_in(distinct, known_words).fill_null(len(known_words)).to_numpy()
-    with_empty_entry = Ragged(known_ids.values, np.append(known_ids.offsets, len(known_ids.values)))
-    ids = with_empty_entry.take(entries).take(words.values)
-
-    rare = np.flatnonzero((entries == len(known_words))[words.values])
+def _known_runs(words: Ragged, distinct: pa.Array, distinct_ids: Ragged) -> pa.Array:
+    """For each text, the words without ids, and the runs of ids before, between and after them."""
+    ids = distinct_ids.take(words.values)
+    rare = np.flatnonzero(ids.lengths == 0)
     rare_offsets = np.searchsorted(rare, words.offsets).astype(np.int32)
     runs = Ragged(ids.values, ids.offsets[np.sort(np.concatenate([rare, words.offsets]))])
     return struct_array(

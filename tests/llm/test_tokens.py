@@ -131,8 +131,9 @@ def test_elias_fano_is_within_three_bits_a_number_of_the_least_possible_size():
         EliasFano.encode([2, 1])
 
 
-def test_token_files_hold_all_ids_in_the_order_of_the_documents(spark, library_ids, tmp_path):
-    # The long texts make shards of several blocks.
+def test_token_files_hold_all_ids_in_the_order_of_the_documents(spark, library_ids, tmp_path, setting):
+    # With so few shards, the long texts make one of several blocks.
+    setting("spark.sql.shuffle.partitions", "2")
     rows = odd_rows() + [(500, prose(seed, 150_000)) for seed in range(4)]
     write_token_files(with_clashes(documents(spark, rows), "shard", "ids"), str(tmp_path), TOKENIZER, end_id=0)
 

@@ -100,10 +100,11 @@ class _TableOfRuns:
     def _rows_of(self, runs: Sequence[Sequence], schema: StructType | None = None) -> DataFrame:
         return _read_folders(self.spark, schema or self.schema, [f"{self.path}/runs/{name}" for name, _ in runs])
 
-    def _write_run(self, rows: DataFrame, number: int) -> tuple[str, int]:
+    def _write_run(self, rows: DataFrame, number: int, counted: bool = True) -> tuple[str, int | None]:
+        """Only a run that may be merged needs to be ``counted``."""
         name = f"{number:010d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/runs/{name}")
-        return name, self._rows_of([(name, None)], rows.schema).count()
+        return name, self._rows_of([(name, None)]).count() if counted else None
 
     def _merged(self, runs: list, number: int, combine: Callable[[DataFrame], DataFrame]) -> list:
         """Merge the newest runs if they are many and the oldest of them is but a fair share of the result."""
@@ -121,7 +122,7 @@ class SnapshotTable(_TableOfRuns):
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from ``read()``, the table's content."""
         number = self._newest().number + 1
-        self._commit(_Manifest(number, [self._write_run(rows.select(*self.schema.names), number)]))
+        self._commit(_Manifest(number, [self._write_run(rows.select(*self.schema.names), number, counted=False)]))
 
 
 @dataclass(frozen=True)
@@ -185,7 +186,7 @@ class InsertOnlyTable(_TableOfRuns):
         summary = []
         if self.summary:
             updated = self.summary.update(self._rows_of(newest.summary, self.summary.schema), self._rows_of([run]))
-            summary = [self._write_run(updated, number)]
+            summary = [self._write_run(updated, number, counted=False)]
         self._commit(_Manifest(number, self._merged([*newest.runs, run], number, self._sorted), summary))
 
     def _known_keys(self, keys: DataFrame, runs: Sequence[Sequence]) -> DataFrame:

@@ -29,7 +29,7 @@ MAX_HITS = 3
 class TermEvidence:
     """The shortlist for ``examples`` with a ``text``, a ``label`` of 0 or 1, a ``fold`` and a unique ``example`` id.
 
-    The driver holds at most one number for each shortlisted term and toxic example.
+    At most one number is collected for each shortlisted term and toxic example.
     """
 
     def __init__(self, examples: DataFrame, n_folds: int):

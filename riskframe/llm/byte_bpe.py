@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import constant
 from riskframe.llm.documents import bind, struct_array, text_function, text_or_empty, working_name
 from riskframe.llm.ragged import Ragged, text_slices
-from riskframe.llm.vocabulary import SPLIT_PATTERN, spaced_words
+from riskframe.llm.vocabulary import java_split_pattern, spaced_words
 from riskframe.workspace import staged
 
 # Together these keep the lexicon under 170 MB. Words of ordinary length take a quarter of that.
@@ -43,6 +43,7 @@ class Ranks:
 
     def __init__(self, pieces: Sequence[bytes]):
         self.pieces = list(pieces)
+        self._split_pattern = java_split_pattern()
         ids = {piece: rank for rank, piece in enumerate(pieces)}
         self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
         ranks = {_last_pair(piece, ids): rank for piece, rank in ids.items() if len(piece) > 1}
@@ -58,7 +59,7 @@ class Ranks:
 
     def ids_of(self, text: Column) -> Column:
         """The ids of a text, with every pre-token folded anew."""
-        return F.flatten(F.transform(F.regexp_extract_all(text, F.lit("(?U)" + SPLIT_PATTERN), 0), self._fold))
+        return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(self._split_pattern), 0), self._fold))
 
     def _fold(self, pre_token: Column) -> Column:
         def merge(ids: Column, ranks: Column, lowest: Column) -> Column:
@@ -110,8 +111,8 @@ def encode(documents: DataFrame, ranks: Ranks, lexicon_words: int = LEXICON_WORD
 
     A null or empty text has no ids. Null ids and repeated rows pass through, and no rows give none. Of equal pairs
     that overlap, the leftmost merges first. A very long text costs in proportion to its length, and a very long
-    word one pass for each different merge in it. ``lexicon_words`` changes the speed only. What counts as a letter
-    or number is decided by the Unicode version of the JVM.
+    word one pass for each different merge in it. ``lexicon_words`` changes the speed only. Letters and numbers
+    that are newer than the JVM count as such.
     """
     common = _common_words(documents, lexicon_words)
     folded = common.select("word", ranks.ids_of(F.col("word")).alias("ids")).toArrow()

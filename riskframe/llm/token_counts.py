@@ -6,17 +6,17 @@ token ids of a text are never assembled. There is no shuffle.
 """
 
 import json
+import re
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from riskframe.llm.documents import text_function, text_or_empty
 from riskframe.llm.ragged import Ragged, as_objects
-from riskframe.llm.vocabulary import SPLIT_PATTERN, WordMemo, read_byte_level_tokenizer
+from riskframe.llm.vocabulary import WordMemo, python_split_pattern, read_byte_level_tokenizer
 
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -54,11 +54,12 @@ class TokenCounter:
         self._byte_ids = np.array([ids[letter] for letter in _byte_alphabet()], np.int32)
         self._byte_ranks = self._ranks(self._byte_ids[:, None], self._byte_ids[None, :])
         self._specials = sorted((token["content"] for token in tokenizer["added_tokens"]), key=len, reverse=True)
+        self._split_pattern = python_split_pattern()
 
     def count_words(self, words: pa.Array) -> Ragged:
         """The number of tokens in each word, as a sequence of one."""
-        split = regex.compile(SPLIT_PATTERN).findall
-        specials = regex.compile("|".join(map(regex.escape, self._specials)) or "(?!)")
+        split = re.compile(self._split_pattern).findall
+        specials = re.compile("|".join(map(re.escape, self._specials)) or "(?!)")
         texts = as_objects(words)
         pre_tokens = list(map(split, texts))
         counts = np.zeros(len(texts), np.int64)

@@ -4,16 +4,20 @@ import json
 import os
 import re
 from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from riskframe.llm.ragged import Ragged, as_objects, is_space
 
-# How byte-level vocabularies split a text into pre-tokens. No token spans two of them.
-SPLIT_PATTERN = r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level vocabularies split a text into pre-tokens. No token spans two of them. The classes of letters,
+# numbers and spaces are left open, because every regex engine knows another version of Unicode.
+SPLIT_PATTERN = " ?[{L}]+|'(?:s|t|re|ve|m|ll|d)| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 
 # The code points beyond ASCII that have Unicode's White_Space property.
 WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -31,6 +35,25 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
+def python_split_pattern() -> str:
+    """``SPLIT_PATTERN`` for the ``re`` module, with the classes of the ``tokenizers`` library."""
+    return SPLIT_PATTERN.format(L=_class_ranges(r"\p{L}"), N=_class_ranges(r"\p{N}"), S=_class_ranges(r"\s"))
+
+
+def java_split_pattern() -> str:
+    """The same for Spark. Java tries ranges one by one, so they are asked only about characters that it lacks."""
+    letters, numbers = (rf"{name}[\p{{Cn}}&&[{_class_ranges(name)}]]" for name in (r"\p{L}", r"\p{N}"))
+    return "(?U)" + SPLIT_PATTERN.format(L=letters, N=numbers, S=r"\s")
+
+
+def _class_ranges(name: str) -> str:
+    """What the ``tokenizers`` library takes for a class of characters, as ranges like ``a-z``."""
+    # Beyond these planes Unicode has only tags, variation selectors and private use.
+    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x40000))))
+    runs = Split(Regex(f"{name}+"), "removed", invert=True).pre_tokenize_str(characters)
+    return "".join(f"{run[0]}-{run[-1]}" for run, _ in runs)
+
+
 def read_byte_level_tokenizer(path: str) -> str:
     """The text of a ``tokenizers`` JSON file. Raises unless it describes plain byte-level BPE.
 

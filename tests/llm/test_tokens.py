@@ -97,6 +97,16 @@ def test_bpe_gives_the_ids_of_tiktoken_and_decodes_to_the_text(spark, vocabulary
     )
 
 
+def test_characters_of_every_unicode_version_split_as_in_the_libraries(spark, ranks, library_ids):
+    # An apostrophe begins a contraction after a letter or number, and sticks to anything else.
+    points = [point for point in range(0, 0x40000, 7) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f" {chr(point)}'s" for point in points[at : at + 500]) for at in range(0, len(points), 500)]
+    table, expected_ids = documents(spark, enumerate(texts)), tiktoken_ids(ranks)
+    assert_rows(byte_bpe.encode(table, ranks).select("doc_id", "ids"), list(enumerate(map(expected_ids, texts))))
+    counts = count_tokens(table, TOKENIZER).select("doc_id", "n_tokens")
+    assert_rows(counts, [(doc_id, len(library_ids(text))) for doc_id, text in enumerate(texts)])
+
+
 def test_decoding_joins_pieces_that_are_no_whole_characters(spark, ranks):
     first_half = ranks.pieces.index("é".encode()[:1])
     ids = frame(spark, [([first_half],), ([],), (None,), ([10**6, None],)], "ids array<int>")

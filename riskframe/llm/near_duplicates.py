@@ -7,9 +7,11 @@ the full shingle sets. No bucket is capped and none is expanded into its pairs.
 2. Each candidate is compared with one other, its *centre*: the most connected document in any of its buckets. Those
    that match are joined through it and need not meet each other. This settles a group of copies of any size at one
    comparison a member.
-3. The remaining candidates meet all their bucket-mates in tiles of bounded size, spread over the cluster. A tile
+3. A bucket in which many documents remain unsettled is *crowded*, as when different texts share a long passage. Its
+   members are bucketed anew by their rarest shingles, which loses no link, and step 2 is repeated.
+4. The remaining candidates meet all their bucket-mates in tiles of bounded size, spread over the cluster. A tile
    skips the pairs that it has already connected and returns only a spanning forest. The work of this step grows with
-   the number of documents that missed their centre, times the size of their buckets.
+   the number of documents that still miss their centre, times the size of their buckets.
 """
 
 from functools import partial
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.documents import text_function, text_or_empty
 from riskframe.llm.minhash import SKETCH_FIELDS, MinHash
+from riskframe.llm.prefix_filter import rare_shingle_buckets
 from riskframe.llm.ragged import Ragged, text_slices
 from riskframe.operators.components import connected_components
 from riskframe.operators.joins import broadcast_if_small, hot_keys, lookup
@@ -71,16 +74,19 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
 
 def _links(sets: DataFrame, texts: DataFrame, minhash: MinHash, cell_size: int) -> DataFrame:
     """Enough confirmed links ``(a, b)`` between different sets to connect whatever all of them would."""
-    entries = sets.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = staged(entries.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
-    hot_buckets = hot_keys(buckets, "bucket")
-    members = staged(lookup(entries, buckets, "bucket", "inner", hot_buckets), "bucket-members")
-
+    members, hot_buckets = _shared_buckets(sets.select("doc_id", F.explode("bands").alias("bucket")))
     centres = staged(_centres(members, hot_buckets), "centres")
     needed = texts.join(broadcast_if_small(centres.select("doc_id")), "doc_id", "semi").distinct()
     candidates = staged(centres.join(needed, "doc_id").join(sets.drop("digest", "count"), "doc_id"), "candidates")
     verdicts = staged(_held_against_centres(candidates, minhash), "centre-verdicts")
 
+    crowded = staged(_crowded_buckets(members, verdicts, cell_size), "crowded-buckets")
+    if not crowded.isEmpty():
+        marked = lookup(members, crowded, "bucket", hot=hot_buckets)
+        members, hot_buckets = _shared_buckets(_with_crowds_split(marked, candidates, minhash))
+        candidates = staged(_centres(members, hot_buckets).join(candidates.drop("centre"), "doc_id"), "candidates")
+        verdicts = staged(_held_against_centres(candidates, minhash), "centre-verdicts")
+
     visits = _tile_visits(members, _cells(verdicts, cell_size), hot_buckets)
     contents = candidates.select("doc_id", "text", "bands", "signature")
 
@@ -91,6 +97,27 @@ def _links(sets: DataFrame, texts: DataFrame, minhash: MinHash, cell_size: int)
     return in_tiles.union(verdicts.where("party.joined").select("doc_id", "party.centre"))
 
 
+def _shared_buckets(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries of the buckets that have several, each with its bucket's ``count``; and the hot buckets."""
+    buckets = staged(entries.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
+    hot_buckets = hot_keys(buckets, "bucket")
+    return staged(lookup(entries, buckets, "bucket", "inner", hot_buckets), "bucket-members"), hot_buckets
+
+
+def _crowded_buckets(members: DataFrame, verdicts: DataFrame, cell_size: int) -> DataFrame:
+    """The buckets with more than a cell of documents that are ``unsettled``: outside their largest joined party."""
+    parties = members.where(F.col("count") > cell_size).join(verdicts, "doc_id").groupBy("bucket", "party").count()
+    unsettled = F.sum("count") - F.max(F.when(F.col("party.joined"), F.col("count")).otherwise(0))
+    return parties.groupBy("bucket").agg(unsettled.alias("unsettled")).where(F.col("unsettled") > cell_size)
+
+
+def _with_crowds_split(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """``(doc_id, bucket)`` with buckets of rare shingles in place of those that have a number of ``unsettled``."""
+    in_crowd = F.col("unsettled").isNotNull()
+    crowd = candidates.join(members.where(in_crowd).select("doc_id").distinct(), "doc_id", "semi")
+    return members.where(~in_crowd).select("doc_id", "bucket").union(rare_shingle_buckets(crowd, minhash))
+
+
 def _centres(members: DataFrame, hot_buckets: DataFrame) -> DataFrame:
     """The document whose buckets are largest in sum is the likeliest original of a group. The least id wins a tie."""
     standing = members.groupBy("doc_id").agg(F.struct((-F.sum("count")).alias("order"), "doc_id").alias("standing"))

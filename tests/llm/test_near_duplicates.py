@@ -1,14 +1,17 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskframe.llm import near_duplicates as grouping
 from riskframe.llm.minhash import MinHash
 from riskframe.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from riskframe.llm.prefix_filter import rare_shingle_buckets
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import assert_rows, frame, tuples
 
@@ -51,6 +54,38 @@ def test_groups_equal_those_from_all_pairs(spark, width, cell_size):
     assert_rows(found, groups_by_all_pairs(rows, width))
 
 
+def test_texts_that_share_only_a_long_passage_do_not_all_meet(spark, monkeypatch):
+    passage = prose(0, 170)
+    rows = [(doc_id, f"{passage} {prose(doc_id, 30)}") for doc_id in range(1, 301)]
+    # Near copies inside the crowd, and an id whose second text joins two of their groups.
+    rows += [(1000 + doc_id, text + " more") for doc_id, text in rows[:40]] + [(1, rows[1][1] + " again")]
+    visits, tile_visits = [], grouping._tile_visits
+
+    def recorded(*tables):
+        visits.append(tile_visits(*tables))
+        return visits[-1]
+
+    monkeypatch.setattr(grouping, "_tile_visits", recorded)
+    expected = groups_by_all_pairs(rows, 5)
+    assert_rows(near_duplicates(documents(spark, rows), cell_size=10), expected)
+    assert len({row[2] for row in expected}) == 299
+    assert visits[0].count() < len(rows)
+
+
+def test_linked_sets_always_share_a_bucket_of_rare_shingles(spark):
+    generator = random.Random(0)
+    # Small sets from few words give many ties of frequency, and many pairs exactly at the threshold.
+    sets = [set(generator.sample("abcdefghijklmn", generator.randint(0, 12))) for _ in range(300)]
+    texts = documents(spark, enumerate(map(" ".join, sets)))
+    buckets = defaultdict(set)
+    for doc_id, bucket in tuples(rare_shingle_buckets(texts, MinHash(shingle_words=1))):
+        buckets[doc_id].add(bucket)
+    pairs = combinations(enumerate(sets), 2)
+    links = [(a, b) for (a, own), (b, theirs) in pairs if own and 100 * len(own & theirs) >= 80 * len(own | theirs)]
+    assert len(links) > 100
+    assert all(buckets[a] & buckets[b] for a, b in links)
+
+
 def test_odd_rows_and_pairs_at_the_threshold(spark):
     edge_cases = ["a b c d e", "a b c d e f", "p q r s", "p q r s t", "WORD", "É x", "é x", "", prose(5, 70).upper()]
     rows = odd_rows() + list(enumerate(edge_cases, 200))

@@ -15,8 +15,19 @@ LETTERS = {
     "Cyrillic": ("бвгдзклмнпрст", "аеиоу"),
     "Greek": ("βγδκλμνπρστφ", "αειο"),
 }
-# How family names end. Cyrillic and Greek ones show the gender, which the pattern before them tells.
+# How made-up given names end, by script and gender.
+GIVEN_ENDINGS = {
+    ("Cyrillic", "female"): ("на", "лия", "слава"),
+    ("Cyrillic", "male"): ("мир", "лий", "слав"),
+    ("Greek", "female"): ("νη", "λία", "ρα"),
+    ("Greek", "male"): ("νος", "λης", "ρας"),
+    ("Latin", "female"): ("na", "lia", "tte", "ra"),
+    ("Latin", "male"): ("mund", "rik", "lio", "bert"),
+}
+# How family names and patronymics end. Cyrillic and Greek ones show the gender, which the pattern before them tells.
 FAMILY_ENDINGS = (
+    ("Cyrillic", "[вч]на$", ("новна", "левна")),
+    ("Cyrillic", "ич$", ("нович", "левич")),
     ("Cyrillic", "[ая]$", ("нова", "лева", "рина")),
     ("Cyrillic", "", ("нов", "лев", "рин")),
     ("Greek", "[ςσ]$", ("δάκης", "λίδης", "νόπουλος")),
@@ -28,10 +39,11 @@ _DIGITS = "0123456789"
 _HEX_DIGITS = "0123456789abcdef"
 
 
-def candidate(entity: Column, key: str, attempt: Column, slack: Column) -> Column:
+def candidate(entity: Column, gender: Column, key: str, attempt: Column, slack: Column) -> Column:
     """A stand-in for the value of an entity, a different one for each ``attempt``.
 
     With a ``slack`` of 0 it has the shape of the value. More slack makes it longer, for shapes that are used up.
+    ``gender`` is needed only for a given name that is not among the ``GIVEN_NAMES``.
     """
     kind, value = entity["kind"], entity["value"]
     padded = F.concat(value, F.repeat(F.lit("0"), slack))
@@ -43,7 +55,8 @@ def candidate(entity: Column, key: str, attempt: Column, slack: Column) -> Colum
             .when(kind == "iban", _iban(padded, seed))
             .when(kind == "ipv4", _ipv4(value, seed, slack))
             .when(kind.isin("ipv6", "mac"), _redrawn(padded, seed, {"[0-9a-f]": _HEX_DIGITS}))
-            .when(kind == "given_name", _given_name(value, seed, slack))
+            .when(kind == "street", _street(value, seed, slack))
+            .when(kind == "given_name", _given_name(value, gender, seed, slack))
             .when(kind == "family_name", _family_name(value, seed, slack))
             .otherwise(F.overlay(_redrawn(padded, seed, {r"\d": _DIGITS}), _pick("2345678", seed, F.lit(-1)), 1))
         )
@@ -59,6 +72,7 @@ def written_like(mention: Column, kind: Column, surrogate: Column) -> Column:
         F.when(kind.isin("iban", *DIGIT_KINDS), F.concat_ws("", F.regexp_extract(mention, COUNTRY_CODE, 0), laid_out))
         .when((mention == F.upper(mention)) & (mention != F.lower(mention)), F.upper(surrogate))
         .when(kind.endswith("_name"), F.translate(F.initcap(F.translate(surrogate, "-", " ")), " ", "-"))
+        .when(kind == "street", F.initcap(surrogate))
         .otherwise(surrogate)
     )
 
@@ -122,24 +136,37 @@ def _ipv4(address: Column, seed: Column, slack: Column) -> Column:
     return F.array_join(F.transform(F.split(longer, r"\."), octet), ".")
 
 
-def _given_name(name: Column, seed: Column, slack: Column) -> Column:
-    """Another name of the same script and gender; with slack, a double name."""
+def _street(address: Column, seed: Column, slack: Column) -> Column:
+    """Keeps the length of the house number and the type of street."""
+    number = _redrawn(F.substring_index(address, " ", 1), seed, {r"\d": _DIGITS[1:]})
+    return F.concat_ws(" ", number, _family_name(address, seed, slack), F.substring_index(address, " ", -1))
+
+
+def _given_name(name: Column, gender: Column, seed: Column, slack: Column) -> Column:
+    """Another name of the same script and gender: for a common one a common one, doubled by slack; else made up."""
 
     def from_pool(pool: list[str]) -> Column:
         parts = F.transform(F.sequence(F.lit(0), slack), lambda place: _pick(pool, seed, place))
         return F.when(name.isin(pool), F.array_join(parts, "-"))
 
-    return F.coalesce(*(from_pool([known.lower() for known in names]) for names in GIVEN_NAMES.values()))
+    script = F.coalesce(*(F.when(name.rlike(rf"^\p{{Is{known}}}"), known) for known in LETTERS), F.lit("Latin"))
+    made_up = (
+        F.when((script == own_script) & (gender == own_gender), _made_up(own_script, endings, seed, slack))
+        for (own_script, own_gender), endings in GIVEN_ENDINGS.items()
+    )
+    return F.coalesce(*(from_pool([known.lower() for known in names]) for names in GIVEN_NAMES.values()), *made_up)
 
 
 def _family_name(name: Column, seed: Column, slack: Column) -> Column:
-    def built(script: str, endings: Sequence[str]) -> Column:
-        syllables = [consonant + vowel for consonant in LETTERS[script][0] for vowel in LETTERS[script][1]]
-        stem = F.transform(F.sequence(F.lit(0), slack + 1), lambda place: _pick(syllables, seed, place))
-        return F.concat_ws("", stem, _pick(endings, seed, F.lit(-1)))
-
     *special, (usual_script, _, usual_endings) = FAMILY_ENDINGS
     fitting = (
-        F.when(name.rlike(rf"^\p{{Is{script}}}.*{sign}"), built(script, endings)) for script, sign, endings in special
+        F.when(name.rlike(rf"^\p{{Is{script}}}.*{sign}"), _made_up(script, endings, seed, slack))
+        for script, sign, endings in special
     )
-    return F.coalesce(*fitting, built(usual_script, usual_endings))
+    return F.coalesce(*fitting, _made_up(usual_script, usual_endings, seed, slack))
+
+
+def _made_up(script: str, endings: Sequence[str], seed: Column, slack: Column) -> Column:
+    syllables = [consonant + vowel for consonant in LETTERS[script][0] for vowel in LETTERS[script][1]]
+    stem = F.transform(F.sequence(F.lit(0), slack + 1), lambda place: _pick(syllables, seed, place))
+    return F.concat_ws("", stem, _pick(endings, seed, F.lit(-1)))

@@ -24,10 +24,19 @@ GIVEN_NAMES = {
     ("Greek", "female"): "Αγγελική Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Κατερίνα Μαρία Σοφία".split(),
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Μιχάλης Νίκος Παναγιώτης Χρήστος".split(),
 }
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sra господин госпожа κύριος κυρία".split()
+# Forms of address: those that tell a gender, and those that do not.
+GENDERED_TITLES = {
+    "female": "Frau Madame Miss Mme Mrs Ms Señora Sra госпожа κυρία".split(),
+    "male": "Herr Monsieur Mr Señor господин κύριος".split(),
+}
+ACADEMIC_TITLES = ["Dr", "Prof"]
+TITLES = GENDERED_TITLES["female"] + GENDERED_TITLES["male"] + ACADEMIC_TITLES
+# The last words of English street names.
+STREET_TYPES = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St Terrace".split()
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEX = r"\p{XDigit}"
+_NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}[\p{L}\p{M}]{0,40}+"
 
 # The written forms of each kind, tried in this order.
 FORMATS = {
@@ -39,12 +48,12 @@ FORMATS = {
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:\)?[ .-]?\(?\d){7,14}",
     "ipv6": rf"(?:{_HEX}{{1,4}}:){{7}}{_HEX}{{1,4}}|(?:{_HEX}{{1,4}}:){{2,6}}(?::{_HEX}{{1,4}}){{1,5}}",
     "mac": rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}",
+    "street": rf"\d{{1,5}}(?: {_NAME}){{1,3}} (?:{'|'.join(STREET_TYPES)})",
 }
 DIGIT_KINDS = ("card", "national_id", "phone")
 COUNTRY_CODE = r"^\+(?:[17]|\d{1,3}(?=\D)|\d\d)"
 
 _OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}[\p{L}\p{M}]{0,40}+"
 
 
 def names_in(text: Column) -> Column:
@@ -62,6 +71,17 @@ def names_in(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(people, F.lit(_NAME), 0))
 
 
+def titled_given_names(text: Column) -> Column:
+    """``(value, gender)`` for each word that stands between a title that tells a gender and a further name."""
+
+    def of_gender(gender: str) -> Column:
+        titles = rf"(?:{'|'.join(GENDERED_TITLES[gender])})\.? (?:(?:{'|'.join(ACADEMIC_TITLES)})\.? ){{0,2}}+"
+        names = F.regexp_extract_all(text, F.lit(f"{_OPENS}{titles}({_NAME}) {_NAME}"), 1)
+        return F.transform(names, lambda name: F.struct(F.lower(name).alias("value"), F.lit(gender).alias("gender")))
+
+    return F.array_distinct(F.concat(*map(of_gender, GENDERED_TITLES)))
+
+
 def mention_pattern(names: Column) -> Column:
     """A pattern for all mentions in a text that uses these ``names``. Some may yet fail their check digits."""
     spellings = F.concat(names, F.transform(names, lambda name: F.upper(name)))

@@ -1,6 +1,6 @@
 """Replacing personal data by realistic stand-ins, with DataFrame functions only.
 
-Email addresses, phone, card, account and national id numbers, network addresses and personal names each get a
+Email, street and network addresses, phone, card, account and national id numbers and personal names each get a
 surrogate of their own kind and format; names also keep their script and gender. Across the whole corpus:
 
 - all mentions of one entity get the same surrogate, however they are spelled;
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import computed_once
 from riskframe.llm.documents import row_key, text_or_empty, working_name
 from riskframe.llm.pii_candidates import candidate, written_like
-from riskframe.llm.pii_entities import entity_of, may_hold_mentions, mention_pattern, names_in
+from riskframe.llm.pii_entities import entity_of, may_hold_mentions, mention_pattern, names_in, titled_given_names
 from riskframe.operators.joins import hot_keys, lookup
 from riskframe.workspace import staged
 
@@ -40,9 +40,9 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         raise ValueError("Surrogates need a secret key.")
     text = text_or_empty()
     mentions = staged(_mentions(documents), "mentions")
-    entities = staged(mentions.where(F.col("entity").isNotNull()).groupBy("entity").count(), "entities")
-    surrogates = assign_surrogates(entities.select("entity"), key)
-    matched = lookup(mentions, surrogates, "entity", hot=hot_keys(entities, "entity"))
+    entities = staged(_entities(mentions), "entities")
+    surrogates = assign_surrogates(entities.select("entity", "gender"), key).join(entities, "entity")
+    matched = lookup(mentions, surrogates, "found", hot=hot_keys(entities, "found"))
 
     kind, mention = F.col("entity.kind"), F.col("mention")
     written = F.when(kind.isNull(), mention).otherwise(written_like(mention, kind, F.col("surrogate")))
@@ -64,16 +64,16 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``(entity, surrogate)`` for each distinct ``entity``, free of collisions within its kind.
+    """``(entity, surrogate)`` for each distinct ``entity`` and its ``gender``, free of collisions within its kind.
 
     In each pass the open entities claim candidates. One that is a real value or already given is refused, and of rival
     claims the earliest attempt wins, then the least entity. The shape is kept for two passes and loosened in each
     later one, so the passes end even when a format has fewer values than the corpus needs.
     """
-    taken, waiting, settled = entities.toDF("wanted"), entities, []
+    taken, waiting, settled = entities.select(F.col("entity").alias("wanted")), entities, []
     for pass_no in count():
         attempts = F.sequence(F.lit(max((pass_no - 1) * RETRIES_PER_PASS + 1, 0)), F.lit(pass_no * RETRIES_PER_PASS))
-        value = candidate(F.col("entity"), key, F.col("attempt"), slack=F.lit(max(pass_no - 1, 0)))
+        value = candidate(F.col("entity"), F.col("gender"), key, F.col("attempt"), slack=F.lit(max(pass_no - 1, 0)))
         wanted = F.struct("entity.kind", value.alias("value"))
         claims = computed_once(waiting.withColumn("attempt", F.explode(attempts)), wanted=wanted)
         granted = claims.groupBy("wanted").agg(F.min(F.struct("attempt", "entity")).alias("claim"))
@@ -91,11 +91,31 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _mentions(documents: DataFrame) -> DataFrame:
-    """One row per mention, with its ``place`` in its document. The first also carries the document's ``names``."""
+    """One row per mention, with its ``place`` in its document and the entity that it is ``found`` to be.
+
+    The first of a document also carries that document's ``names`` and its ``titled`` given names.
+    """
     text, names = F.col("text"), F.col("names")
     texts = computed_once(documents.select("doc_id", "text"), text=text_or_empty())
     suspects = computed_once(texts, document=row_key(text), names=names_in(text)).where(may_hold_mentions(text, names))
-    found = computed_once(suspects, text=F.regexp_extract_all(text, mention_pattern(names), 0)).where(F.size(text) > 0)
-    first_only = F.arrays_zip(text.alias("mention"), F.array(names).alias("names"))
-    mentions = found.select("document", F.posexplode(first_only).alias("place", "own"))
-    return mentions.select("document", "place", "own.*", entity_of(F.col("own.mention")).alias("entity"))
+    searched = computed_once(
+        suspects,
+        text=F.regexp_extract_all(text, mention_pattern(names), 0),
+        titled=F.when(F.size(names) > 0, titled_given_names(text)),
+    ).where(F.size(text) > 0)
+    first_only = F.arrays_zip(text.alias("mention"), *(F.array(name).alias(name) for name in ("names", "titled")))
+    mentions = searched.select("document", F.posexplode(first_only).alias("place", "own"))
+    return mentions.select("document", "place", "own.*", entity_of(F.col("own.mention")).alias("found"))
+
+
+def _entities(mentions: DataFrame) -> DataFrame:
+    """Each entity as ``found``, with the ``count`` of its mentions and what the whole corpus makes of it.
+
+    An unlisted name is found as a family name. If titles show it to be a given name, then that is its ``entity``
+    everywhere, with the ``gender`` that most documents tell. A tie goes to female.
+    """
+    votes = mentions.select(F.inline("titled")).groupBy("value").agg(F.mode("gender", True).alias("gender"))
+    genders = votes.select(F.struct(F.lit("family_name").alias("kind"), "value").alias("found"), "gender")
+    counts = mentions.where(F.col("found").isNotNull()).groupBy("found").count()
+    kind = F.when(F.col("gender").isNotNull(), "given_name").otherwise(F.col("found.kind"))
+    return counts.join(genders, "found", "left").withColumn("entity", F.col("found").withField("kind", kind))

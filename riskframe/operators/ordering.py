@@ -21,23 +21,46 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
 
     Rows that tie take consecutive numbers, and even a huge tie is spread over several slices.
     """
+    sliced = _sorted_slices(rows, order, name)
+    return sliced.withColumn(name, F.col(name) + _slice_shift(sliced.groupBy(SLICE).agg(F.min(name), F.count("*"))))
+
+
+def numbered_with_runs(
+    rows: DataFrame, order: Sequence[Column | str], name: str, leading: str
+) -> tuple[DataFrame, DataFrame]:
+    """``numbered``, and from the same pass the runs of equal values in ``leading``, the first column of ``order``.
+
+    A run has one row for each slice that it touches, with the position ``name`` and the ``count`` of its rows there.
+    """
+    sliced = _sorted_slices(rows, order, name)
+    runs = staged(sliced.groupBy(leading, SLICE).agg(F.min(name).alias(name), F.count("*").alias("count")), "runs")
+    position = F.col(name) + _slice_shift(runs.groupBy(SLICE).agg(F.min(name), F.sum("count")))
+    return sliced.withColumn(name, position), runs.withColumn(name, position)
+
+
+def _sorted_slices(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Stored rows in which ``name`` counts up within each slice."""
     # Adaptive execution merges slices by their compressed size, which would gather the copies again.
     slice_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = staged(
+    return staged(
         rows.withColumn(SLICE, F.spark_partition_id())
         .repartitionByRange(slice_count, *order, SLICE)
         .sortWithinPartitions(*order)
         .withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}),
         "numbered",
     )
+
+
+def _slice_shift(slices: DataFrame) -> Column:
+    """What turns a number within its slice into a position, from the first number and the size of each slice."""
     # One row for each shuffle partition, whatever the size of the table.
-    spans = sliced.groupBy(SLICE).agg(F.min(name), F.count("*")).collect()
+    spans = slices.collect()
     shifts = [0] * (max((span[SLICE] for span in spans), default=0) + 1)
     next_position = 1
     for slice_no, first_id, size in sorted(spans):
         shifts[slice_no] = next_position - first_id
         next_position += size
-    return sliced.withColumn(name, F.col(name) + F.get(constant(shifts, "array<bigint>"), SLICE))
+    return F.get(constant(shifts, "array<bigint>"), SLICE)
 
 
 def running_totals(rows: DataFrame, series: str, order: str, amounts: Sequence[str]) -> DataFrame:

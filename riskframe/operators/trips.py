@@ -9,9 +9,8 @@ from riskframe.functions.columns import nulls_last
 from riskframe.functions.dates import month_label, month_start, weekday_name, weekday_number
 from riskframe.functions.numbers import parse_integer
 from riskframe.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
-from riskframe.operators.ordering import SLICE, numbered
+from riskframe.operators.ordering import SLICE, numbered_with_runs
 from riskframe.operators.quantiles import SKETCH_ACCURACY
-from riskframe.workspace import checkpointed
 
 # End-station names that stand for a bike that never came back.
 LOST_BIKE_NAMES = ("Missing", "Stolen")
@@ -138,19 +137,14 @@ def ranked_trips(trips: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -
     depends only on the duration.
     """
     order = [F.asc_nulls_last(name) for name in ("duration_minutes", "start_time", "trip_id")]
-    ranked = numbered(trips, order, "rt_shortest")
+    ranked, pieces = numbered_with_runs(trips, order, "rt_shortest", "duration_minutes")
 
     # A run is repeated for each slice that it touches, so a common duration is no hot key in the join.
     same_duration = Window.partitionBy("duration_minutes")
-    runs = checkpointed(
-        ranked.where(F.col("duration_minutes").isNotNull())
-        .groupBy("duration_minutes", SLICE)
-        .agg(F.min("rt_shortest").alias("_first"), F.max("rt_shortest").alias("_last"))
-        .withColumns(
-            {"_first": F.min("_first").over(same_duration), "_last": F.max("_last").over(same_duration)}
-        )
-    )
-    longer_trips = runs.select(F.max("_last")).scalar() - F.col("_last")
+    timed = pieces.where(F.col("duration_minutes").isNotNull())
+    first, size = F.min("rt_shortest").over(same_duration), F.sum("count").over(same_duration)
+    runs = timed.select("duration_minutes", SLICE, first.alias("_first"), (first + size - 1).alias("_last"))
+    longer_trips = timed.select(F.sum("count")).scalar() - F.col("_last")
     place_in_run = F.col("rt_shortest") - F.col("_first") + 1
     return ranked.join(broadcast_if_small(runs, broadcast_limit), ["duration_minutes", SLICE], "left").select(
         *trips.columns,

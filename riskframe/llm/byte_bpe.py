@@ -12,7 +12,7 @@ import base64
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import islice, pairwise
+from itertools import pairwise
 from operator import or_
 from pathlib import Path
 from typing import Self
@@ -20,22 +20,21 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import constant
 from riskframe.llm.documents import bind, struct_array, text_function, text_or_empty, working_name
-from riskframe.llm.ragged import Ragged, text_slices
+from riskframe.llm.ragged import Ragged, as_objects, text_slices
 from riskframe.llm.vocabulary import java_split_pattern, spaced_words
 from riskframe.workspace import staged
 
-# Together these keep the lexicon under 170 MB. Words of ordinary length take a quarter of that.
+# Together these keep the lexicon under 190 MB. Words of ordinary length take a quarter of that.
 LEXICON_WORDS = 1_000_000
 LEXICON_WORD_BYTES = 32
 
 _STEPS_PER_BLOCK = 256
-# Arrow hashes the whole lexicon anew for each search, so one search serves several slices of texts.
-_SLICES_PER_SEARCH = 8
 
 
 class Ranks:
@@ -119,16 +118,9 @@ def encode(documents: DataFrame, ranks: Ranks, lexicon_words: int = LEXICON_WORD
     lexicon = documents.sparkSession.sparkContext.broadcast(folded)
 
     def copy_known_ids(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known_words = lexicon.value["word"].combine_chunks().cast(pa.large_string())
-        # A last entry without ids stands for all other words.
-        lists = lexicon.value["ids"]
-        known_ids = Ragged.from_lists(pa.concat_arrays([*lists.chunks, pa.array([[]], lists.type)]))
-        while group := [spaced_words(texts) for texts in islice(slices, _SLICES_PER_SEARCH)]:
-            found = pc.index_in(pa.concat_arrays([distinct for _, distinct in group]), known_words)
-            entries = found.fill_null(len(known_words)).to_numpy()
-            for words, distinct in group:
-                yield _known_runs(words, distinct, known_ids.take(entries[: len(distinct)]))
-                entries = entries[len(distinct) :]
+        searchable = _searchable(lexicon.value)
+        for words, distinct in map(spaced_words, slices):
+            yield _known_runs(words, distinct, _looked_up(distinct, *searchable))
 
     def run_and_word(run: Column, word: Column) -> Column:
         return F.when(word.isNull(), run).otherwise(F.concat(run, ranks.ids_of(word)))
@@ -219,6 +211,29 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": distinct.cast(pa.string()), "count": np.bincount(words.values)})
 
 
+def _searchable(folded: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
+    """The lexicon in a form that needs no hash table to search: sorted hashes, their entries, words and ids."""
+    # A last entry without ids stands for all other words.
+    words, ids = (
+        pa.concat_arrays([*column.chunks, pa.array([nothing], column.type)])
+        for column, nothing in ((folded["word"], ""), (folded["ids"], []))
+    )
+    hashes = np.concatenate([*map(_hashes, folded["word"].chunks), _hashes(words[-1:])])
+    entries = np.argsort(hashes).astype(np.int32)
+    return hashes[entries], entries, words, ids
+
+
+def _looked_up(wanted: pa.Array, hashes: np.ndarray, entries: np.ndarray, words: pa.Array, ids: pa.Array) -> Ragged:
+    """The ids of each wanted word, and none for a word that the lexicon lacks or that shares a hash with another."""
+    likely = entries.take(np.searchsorted(hashes, _hashes(wanted)), mode="clip")
+    is_known = np.asarray(pc.equal(words.take(likely), wanted), bool)
+    return Ragged.from_lists(ids.take(np.where(is_known, likely, len(ids) - 1)))
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_objects(words.cast(pa.large_binary()))), np.uint64)
+
+
 def _known_runs(words: Ragged, distinct: pa.Array, distinct_ids: Ragged) -> pa.Array:
     """For each text, the words without ids, and the runs of ids before, between and after them."""
     ids = distinct_ids.take(words.values)

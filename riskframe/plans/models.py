@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.functions.columns import report_field
 from riskframe.jobs import loans as loan_jobs
 from riskframe.jobs import models as model_jobs
-from riskframe.ml import evaluation, inputs, search
+from riskframe.ml import evaluation, inputs, monitoring, search
 from riskframe.ml.model import PREDICTION, PROBABILITY, load_model, model_levels, save_model, score, train_model
 from riskframe.operators.bureau_records import latest_reports
 from riskframe.operators.labels import labelled, labelled_once, once_each
@@ -151,6 +151,19 @@ def decision_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.cutoffs(write_table(scored, new_folder(spark, "holdout-scores")))
 
 
+def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's scores have moved from those of the training rows, long before outcomes could tell."""
+    history = _history(spark, data_dir)
+    model = train_model(history)
+    training = staged(score(model, labelled(history)).select(PROBABILITY), "training-scores")
+    return monitoring.score_stability(training, score(model, _applications(spark, data_dir)))
+
+
+def swap_set_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At equal approval rates, where the boosted model (champion) and the scorecard (challenger) decide otherwise."""
+    return monitoring.swap_sets(_scored_holdout(spark, data_dir), train_scorecard(spark, data_dir))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application fields, ranked by how much the model loses when each is shuffled."""
     return evaluation.permutation_importance(train_model(_history(spark, data_dir)), _holdout(spark, data_dir))

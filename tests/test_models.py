@@ -176,6 +176,24 @@ def test_measures_of_degenerate_scores(spark, rows, expected):
     assert_rows(evaluation.measures(frame(spark, rows, f"defaulted int, {PROBABILITY} double")), [expected])
 
 
+def test_score_stability_covers_each_application_once(spark, sample_dir, already_trained, probabilities):
+    applications = table_rows(sample_dir, "loan_applications")
+    months = {row["application_id"]: f"{row['submitted_at']:%Y-%m}" for row in applications}
+    result = records(models.score_stability(spark, sample_dir))
+    assert {row["year_month"]: row["application_count"] for row in result} == Counter(months.values())
+    for row in result:
+        own = [probabilities[key] for key, month in months.items() if month == row["year_month"]]
+        assert row["mean_probability"] == pytest.approx(fmean(own)) and row["psi"] > 0
+
+
+def test_swap_sets_hold_the_models_safest_applications(spark, sample_dir, already_trained, holdout):
+    rows = tuples(models.swap_set_analysis(spark, sample_dir).where("approval_percent = 50"))
+    cells = {(champion, challenger): (size, defaults) for _, champion, challenger, size, defaults, _ in rows}
+    safest = [label for label, _ in holdout[-(len(holdout) // 2) :]]
+    assert list(map(sum, zip(cells[True, True], cells[True, False]))) == [len(safest), sum(safest)]
+    assert cells[True, False][0] == cells[False, True][0] < cells[True, True][0]
+
+
 def test_loss_curve_ends_at_the_full_model(spark, sample_dir, already_trained, holdout):
     curve = records(models.boosting_loss_curve(spark, sample_dir).orderBy("tree_count"))
     assert [row["tree_count"] for row in curve] == list(range(1, 101))

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import computed_once
+from riskframe.functions.columns import computed_once, nulls_last
 from riskframe.llm.documents import bind, row_key, text_or_empty, working_name
+from riskframe.llm.near_duplicates import near_duplicates
 from riskframe.llm.text_statistics import with_text_statistics
-from riskframe.operators.joins import hot_keys, lookup
+from riskframe.operators.joins import broadcast_if_small, hot_keys, lookup
 from riskframe.workspace import staged
 
 
@@ -22,34 +23,39 @@ def remove_frequent_lines(
     max_documents: int = 4,
     max_share: float = 0.005,
     min_remaining: float = 0.3,
+    ceiling: int = 6,
 ) -> DataFrame:
     """Take the frequent lines out of ``text``, and add ``n_lines_removed``, ``n_chars_removed`` and ``depleted``.
 
     Lines are compared by their letters and numbers, whatever the case and whatever the digits. A line is frequent if
-    it is in more than ``max_documents`` of its host's documents and in more than ``max_share`` of them. Documents are
-    counted by their text, so copies and repeated rows count once and do not wipe each other out. A document is
-    ``depleted``, and should be rejected, if less than ``min_remaining`` of its characters are left.
+    it is in more than ``max_documents`` of its host's documents, and either in more than ``max_share`` of them or,
+    however large the host, in more than ``ceiling``. Documents are counted by their text, so copies and repeated rows
+    count once and do not wipe each other out. A document is ``depleted``, and should be rejected, if less than
+    ``min_remaining`` of its characters are left.
+
+    Nor do near copies, as ``near_duplicates`` groups them. A line that is no longer frequent once each group counts
+    as one document is their content. It stays in the host's member with the least id and in that one's exact copies.
+    Any other member loses such lines only if that depletes it, so that none passes as a fragment.
 
     Every row is returned, also with a null id. Documents with a null host form one host. Lines without a letter or
     number always stay. A null or empty text stays as it is and is not depleted, a very long one is read whole, and
     no rows give none.
 
-    Only hashes are shuffled for counting, after partial aggregation, and hot lines and hosts are salted. The texts
-    move once, in the last join, unless the removals are few enough for Spark to broadcast.
+    Only hashes are shuffled for counting, after partial aggregation, and hot lines and hosts are salted. Only the
+    texts that hold a frequent line are searched for near copies. All texts move in the join that picks these and in
+    the last one, unless the other side is small enough for a broadcast.
     """
     text = text_or_empty()
     key = row_key(F.col(host), text)
     lines = staged(_hashed_lines(documents, key, F.col(host)), "lines")
-    frequent = staged(_frequent_lines(lines, max_documents, max_share), "frequent-lines")
+    frequent = staged(_frequent_lines(lines, max_documents, max_share, ceiling), "frequent-lines")
+    hot_lines = hot_keys(frequent, "line")
+    found = staged(lookup(lines, frequent.drop("count"), "line", "inner", hot_lines).distinct(), "found-lines")
+    groups = staged(_near_copy_groups(documents.select(key.alias("document"), "text"), found), "near-copies")
 
     owner, numbers, characters = working_name(), working_name(), working_name()
-    removals = (
-        lookup(lines, frequent.select("line"), "line", "inner", hot_keys(frequent, "line"))
-        .select("document", "line_no", "length")
-        .distinct()
-        .groupBy(F.col("document").alias(owner))
-        .agg(F.collect_list("line_no").alias(numbers), F.sum("length").alias(characters))
-    )
+    removals = staged(_removals(found.join(groups, "document"), hot_lines, min_remaining), "removals")
+    removals = removals.toDF(owner, numbers, characters)
     n_chars_removed = F.coalesce(characters, F.lit(0))
     changes = {
         "text": F.when(F.col(numbers).isNull(), F.col("text")).otherwise(_without_lines(text, F.col(numbers))),
@@ -82,8 +88,8 @@ def _hashed_lines(documents: DataFrame, key: Column, host: Column) -> DataFrame:
     )
 
 
-def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float) -> DataFrame:
-    """The lines above both limits, with the ``count`` of all their occurrences."""
+def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float, ceiling: int) -> DataFrame:
+    """The lines in more texts than their host's ``limit``, with the ``count`` of all their occurrences."""
     common = staged(
         lines.groupBy("line", "document.content")
         .count()
@@ -94,8 +100,47 @@ def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float) -> D
         "common-lines",
     )
     hosts = lines.groupBy("line.host_hash").agg(F.count_distinct("document.content").alias("host_documents"))
-    above_share = F.col("n_documents") > max_share * F.col("host_documents")
-    return lookup(common, hosts, "host_hash", "inner").where(above_share).select("line", "count")
+    limit = F.greatest(F.lit(max_documents), F.least(max_share * F.col("host_documents"), F.lit(ceiling)))
+    limited = lookup(common, hosts, "host_hash", "inner").withColumn("limit", limit)
+    return limited.where(F.col("n_documents") > F.col("limit")).select("line", "limit", "count")
+
+
+def _near_copy_groups(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """For each document in ``found``: its ``n_chars``, its ``group`` within its host, and whether it ``is_first``."""
+    holders = staged(found.select("document", "line.host_hash").distinct(), "line-holders")
+    # A hash of the row's key stands in for the id, which may be null or shared by different texts.
+    candidates = staged(
+        texts.join(broadcast_if_small(holders), "document").withColumns(
+            {"doc_id": F.xxhash64("document"), "n_chars": F.length(text_or_empty())}
+        ),
+        "holder-texts",
+    )
+    components = near_duplicates(candidates).select("doc_id", "component_id").distinct()
+    group = F.struct("host_hash", "component_id").alias("group")
+    members = staged(
+        candidates.drop("text").distinct().join(components, "doc_id").select("document", "n_chars", group), "members"
+    )
+    first = F.min_by("document.content", nulls_last(F.col("document.doc_id"), F.col("document.content")))
+    led = lookup(members, members.groupBy("group").agg(first.alias("first")), "group", "inner")
+    return led.select("document", "n_chars", "group", (F.col("document.content") == F.col("first")).alias("is_first"))
+
+
+def _removals(found: DataFrame, hot_lines: DataFrame, min_remaining: float) -> DataFrame:
+    """``(document, numbers, characters)`` of the lines that go, from the frequent ones and their documents' groups."""
+
+    def loss(goes: Column) -> Column:
+        numbers, characters = F.collect_list(F.when(goes, F.col("line_no"))), F.sum(F.when(goes, F.col("length")))
+        return F.struct(numbers.alias("numbers"), characters.alias("characters"))
+
+    spread = found.groupBy("line").agg(F.count_distinct("group").alias("n_groups"))
+    losses = (
+        lookup(found, spread, "line", "inner", hot_lines)
+        .groupBy("document", "n_chars", "is_first")
+        .agg(loss(F.lit(True)).alias("frequent"), loss(F.col("n_groups") > F.col("limit")).alias("boilerplate"))
+    )
+    depletes = F.col("n_chars") - F.col("frequent.characters") < min_remaining * F.col("n_chars")
+    lost = F.when(depletes & ~F.col("is_first"), F.col("frequent")).otherwise(F.col("boilerplate"))
+    return losses.withColumn("lost", lost).select("document", "lost.*").where(F.size("numbers") > 0)
 
 
 def _without_lines(text: Column, line_numbers: Column) -> Column:

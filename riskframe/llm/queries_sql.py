@@ -1,7 +1,7 @@
 """DuckDB SQL that states what a corpus query returns, for the tests to compare it with."""
 
 LINE_QUALITY_SQL = r"""
-WITH texts AS (
+WITH RECURSIVE texts AS (
     SELECT doc_id, source, text AS original, coalesce(text, '') AS body,
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
@@ -15,19 +15,50 @@ WITH texts AS (
 ), hosts AS (
     SELECT source, count(DISTINCT content) AS host_documents FROM lines WHERE form <> '' GROUP BY source
 ), frequent AS (
-    SELECT lines.source, form
+    SELECT lines.source, form, greatest(4, least(0.005 * host_documents, 6)) AS most
     FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
     WHERE form <> ''
     GROUP BY lines.source, form, host_documents
-    HAVING count(DISTINCT content) > greatest(4, 0.005 * host_documents)
+    HAVING count(DISTINCT content) > most
+), found AS (
+    SELECT doc_id, lines.source, lines.form, most, line_no, length(line) + (line_no > 1)::INT AS n_chars
+    FROM lines JOIN frequent ON lines.source IS NOT DISTINCT FROM frequent.source AND lines.form = frequent.form
+), holders AS (
+    SELECT doc_id,
+        [translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') FOR word IN words] AS words
+    FROM texts WHERE doc_id IN (SELECT doc_id FROM found)
+), shingle_sets AS (
+    SELECT doc_id,
+        list_distinct([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS own
+    FROM holders
+), shingles AS (
+    SELECT doc_id, len(own) AS size, unnest(own) AS shingle FROM shingle_sets
+), links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, other FROM links
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
+), members AS (
+    SELECT doc_id, component, length(body) AS whole,
+        body = first(body) OVER (PARTITION BY source, component ORDER BY doc_id) AS is_first
+    FROM (SELECT doc_id, min(other) AS component FROM reached GROUP BY doc_id) JOIN texts USING (doc_id)
+), removed AS (
+    SELECT doc_id, line_no, n_chars
+    FROM found JOIN members USING (doc_id)
+    QUALIFY count(DISTINCT component) OVER (PARTITION BY source, form) > most
+        OR (NOT is_first AND whole - sum(n_chars) OVER (PARTITION BY doc_id) < 0.3 * whole)
 ), by_lines AS (
     SELECT doc_id,
         count(*) FILTER (regexp_matches(line, '[^\x20\x09-\x0D]'))
             - count(DISTINCT line) FILTER (regexp_matches(line, '[^\x20\x09-\x0D]')) AS n_dup_lines,
-        count(frequent.form) AS n_lines_removed,
-        coalesce(sum(length(line) + (line_no > 1)::INT) FILTER (frequent.form IS NOT NULL), 0) AS n_chars_removed,
-        coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (frequent.form IS NULL), '') AS remaining
-    FROM lines LEFT JOIN frequent ON lines.source IS NOT DISTINCT FROM frequent.source AND lines.form = frequent.form
+        count(removed.n_chars) AS n_lines_removed,
+        coalesce(sum(removed.n_chars), 0) AS n_chars_removed,
+        coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (removed.n_chars IS NULL), '') AS remaining
+    FROM lines LEFT JOIN removed USING (doc_id, line_no)
     GROUP BY doc_id
 ), windows AS (
     SELECT doc_id, place, word || ' ' || lead(word) OVER in_text || ' ' || lead(word, 2) OVER in_text AS three_words

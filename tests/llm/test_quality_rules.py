@@ -8,9 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskframe.llm.line_frequency import judge_quality, remove_frequent_lines
+from riskframe.llm.queries import line_quality
+from riskframe.llm.queries_sql import LINE_QUALITY_SQL
 from riskframe.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm.corpus import odd_rows, prose, with_clashes
-from tests.support import assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame
 
 HOSTED = "doc_id bigint, text string, source string"
 
@@ -85,5 +87,40 @@ def test_copies_and_lines_that_are_rare_in_a_large_host_stay(spark):
     assert_rows(cleaned, [(*row, 0, 0, False) for row in copies + others])
 
 
+def test_boilerplate_gets_the_same_verdict_in_a_small_and_a_large_host(spark):
+    template, footer = prose(99, 96), "follow us for more"
+    pages = [(f"{template}\n{prose(seed, 24)}", prose(seed, 24), False) for seed in range(12)]
+    pages += [(f"{prose(seed, 60)}\n{footer}", prose(seed, 60), True) for seed in range(20, 27)]
+    sizes = {"small": 50, "large": 4000}
+    rows = [(doc_id, page[0], host) for host in sizes for doc_id, page in enumerate(pages)]
+    rows += [(seed, prose(seed, 12), host) for host, size in sizes.items() for seed in range(100, 100 + size)]
+    assert_rows(
+        judge_quality(frame(spark, rows, HOSTED)).where("doc_id < 100").select("source", "text", "kept"),
+        [(host, text, kept) for host in sizes for _, text, kept in pages],
+    )
+
+
+def test_near_copies_lose_their_footer_but_are_neither_wiped_out_nor_cut_up(spark, tmp_path):
+    opening, rest, footer = prose(1, 120, 120), prose(2, 180), "follow us for more"
+    copies = [f"{opening}\n{rest}\nversion {'x' * number}" for number in range(30)]
+    copies += [f"{opening} {'y' * number}\n{rest}" for number in (1, 2)]
+    rows, kept = [], []
+    for first_id, host, size in ((0, "small", 50), (10_000, None, 8000)):
+        rows += [(first_id + place, f"{text}\n{footer}", host) for place, text in enumerate(copies)]
+        rows += [(first_id + n, prose(n, 12) + f"\n{footer}" * (n < 107), host) for n in range(100, 100 + size)]
+        kept += [(first_id + place, copies[place]) for place in (0, 30, 31)]
+    frame(spark, rows, HOSTED).write.parquet(f"{tmp_path}/documents.parquet")
+    judged = line_quality(spark, str(tmp_path))
+    assert_rows(judged.where("kept").select("doc_id", "text"), kept)
+    assert_matches_sql(judged, str(tmp_path), LINE_QUALITY_SQL)
+
+
+def test_near_copies_with_null_or_repeated_ids_keep_one_text(spark):
+    copies = [f"{prose(1, 200)}\nversion {'x' * number}" for number in range(10)]
+    rows = [(doc_id, text, host) for doc_id, host in ((None, "a"), (1, "b")) for text in copies] * 2
+    kept = judge_quality(frame(spark, rows, HOSTED)).where("kept")
+    assert_rows(kept.select("doc_id", "source", "n_lines_removed"), [(None, "a", 0), (1, "b", 0)] * 2)
+
+
 def test_no_rows_give_no_verdicts(spark):
     assert_rows(judge_quality(frame(spark, [], HOSTED)), [])

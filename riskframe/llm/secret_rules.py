@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,13 @@ import pyarrow.compute as pc
 
 from riskframe.llm.ragged import as_objects
 
+_ALPHANUMERIC = re.compile(r"[A-Za-z0-9]+")
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]+")
+_HEX = re.compile(r"(?:0x)?[0-9A-Fa-f]+")
+_WORD = re.compile(r"[A-Z]?[a-z]{3,}|(?<![A-Za-z0-9])[A-Z]{3,}(?![A-Za-z0-9])")
+# Longer keys share the floor of this length, which theirs could only exceed.
+_LONGEST_MODELLED = 256
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -43,15 +51,56 @@ class Rule:
         for row, text in zip(np.flatnonzero(suspects).tolist(), as_objects(texts.filter(suspects)), strict=True):
             for match in matches_in(text):
                 secret = match[self.group] or ""
-                if len(secret) >= self.min_length and entropy(secret) >= self.min_entropy:
+                if len(secret) >= self.min_length and self.is_random(secret):
                     yield row, *match.span(self.group)
 
+    def is_random(self, secret: str) -> bool:
+        return entropy(secret) >= self.min_entropy
+
+
+@dataclass(frozen=True)
+class RandomKeyRule(Rule):
+    """Also takes a match below ``min_entropy`` if it holds a key: few short ones reach a floor that suits long ones.
+
+    A key is a run of ``min_length`` or more characters whose entropy is at most ``deviations`` standard deviations
+    below that of random ones of its length and alphabet. Entropy cannot tell keys from words, so a run of one case
+    must have a digit, and words may make up only ``max_word_share`` of the letters in a run of both cases.
+    Hexadecimal runs are left to a rule of their own.
+    """
+
+    deviations: float = 4.0
+    max_word_share: float = 0.75
+
+    def is_random(self, secret: str) -> bool:
+        runs = {*_ALPHANUMERIC.findall(secret), *_BASE64.findall(secret)}
+        return super().is_random(secret) or any(self._is_key(run) for run in runs if len(run) >= self.min_length)
+
+    def _is_key(self, run: str) -> bool:
+        if run in (run.lower(), run.upper()):
+            alphabet, plausible = 36, run.isalnum() and not run.isalpha()
+        else:
+            alphabet = 62 if run.isalnum() else 64
+            plausible = sum(map(len, _WORD.findall(run))) <= self.max_word_share * sum(map(str.isalpha, run))
+        mean, deviation = random_entropy(min(len(run), _LONGEST_MODELLED), alphabet)
+        return plausible and not _HEX.fullmatch(run) and entropy(run) >= mean - self.deviations * deviation
+
 
 def entropy(text: str) -> float:
     """Shannon entropy of the characters, in bits each."""
     return sum(count / len(text) * math.log2(len(text) / count) for count in Counter(text).values())
 
 
+@cache
+def random_entropy(length: int, alphabet: int) -> tuple[float, float]:
+    """The mean and, closely, the standard deviation of the ``entropy`` of uniform draws from ``alphabet`` symbols."""
+    chance, counts = 1 / alphabet, np.arange(length + 1)
+    weights = np.array([math.comb(length, n) * chance**n * (1 - chance) ** (length - n) for n in range(length + 1)])
+    bits = counts / length * np.log2(length / np.maximum(counts, 1))
+    (of_bits, shared), (_, of_counts) = np.cov(bits, counts, aweights=weights, ddof=0)
+    # The symbols' counts add up to the length, so the part of the variance that follows the count cancels out.
+    return float(alphabet * weights @ bits), math.sqrt(alphabet * max(of_bits - shared**2 / of_counts, 0))
+
+
 # Assigned values, cloud access key ids and long hexadecimal strings.
 BASE_RULES = (
     Rule(
@@ -74,7 +123,7 @@ CREDENTIAL_RULES = (
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("google", r"\bAIza[\w-]{35}"),
-    Rule("random", r"[\w+/=-]{32,}", min_entropy=4.6),
+    RandomKeyRule("random", r"[\w+/=-]{32,}", min_length=32, min_entropy=4.6),
 )
 
 DEFAULT_RULES = BASE_RULES + CREDENTIAL_RULES

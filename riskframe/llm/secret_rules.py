@@ -52,12 +52,25 @@ class Rule:
             for match in matches_in(text):
                 secret = match[self.group] or ""
                 if len(secret) >= self.min_length and self.is_random(secret):
-                    yield row, *match.span(self.group)
+                    yield row, *self.span(match)
+
+    def span(self, match: re.Match) -> tuple[int, int]:
+        return match.span(self.group)
 
     def is_random(self, secret: str) -> bool:
         return entropy(secret) >= self.min_entropy
 
 
+@dataclass(frozen=True)
+class ContextRule(Rule):
+    """Judges ``group`` like any rule, but reports the span of ``context``: by default the whole match."""
+
+    context: int = 0
+
+    def span(self, match: re.Match) -> tuple[int, int]:
+        return match.span(self.context)
+
+
 @dataclass(frozen=True)
 class RandomKeyRule(Rule):
     """Also takes a match below ``min_entropy`` if it holds a key: few short ones reach a floor that suits long ones.
@@ -127,3 +140,6 @@ CREDENTIAL_RULES = (
 )
 
 DEFAULT_RULES = BASE_RULES + CREDENTIAL_RULES
+
+# A report points at a whole assignment, from its keyword on, whereas redaction takes out only the value.
+REPORT_RULES = (*(ContextRule(*astuple(rule)) if rule.group else rule for rule in BASE_RULES), *CREDENTIAL_RULES)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from riskframe.llm import queries, queries_sql
 from riskframe.llm.vocabulary import vocabulary_file
 from tests.llm.test_near_duplicates import groups_by_all_pairs
-from tests.support import assert_matches_sql, assert_rows, records, table_rows
+from tests.support import assert_matches_sql, assert_rows, frame, records, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +88,7 @@ def test_secret_findings(spark, sample_dir, texts):
 
     def expected(doc_id, text):
         spans = sorted(
-            (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, length) in enumerate(kinds)
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= length
@@ -97,3 +97,12 @@ def test_secret_findings(spark, sample_dir, texts):
         return doc_id, counts[0], counts[1], counts[2], sha256(listed.encode()), listed
 
     assert_rows(queries.secret_findings(spark, sample_dir), [expected(*row) for row in texts.items()])
+
+
+def test_an_assignment_is_reported_from_its_keyword_and_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    rows = [(1, "é😀 Token = '12345678'"), (2, "password=1234567"), (3, "secret:" + "0f" * 16), (4, None)]
+    frame(spark, rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = [(1, 1, 0, 0, "assign:3:20"), (2, 0, 0, 0, ""), (3, 1, 0, 1, "assign:0:39,hex:7:39"), (4, 0, 0, 0, "")]
+    expected = [(*counts, sha256(spans.encode()), spans) for *counts, spans in found]
+    assert_rows(queries.secret_findings(spark, str(tmp_path)), expected)

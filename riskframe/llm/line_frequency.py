@@ -7,7 +7,7 @@ from riskframe.functions.columns import computed_once, nulls_last
 from riskframe.llm.documents import bind, row_key, text_or_empty, working_name
 from riskframe.llm.near_duplicates import near_duplicates
 from riskframe.llm.text_statistics import with_text_statistics
-from riskframe.operators.joins import broadcast_if_small, hot_keys, lookup
+from riskframe.operators.joins import hot_keys, lookup
 from riskframe.workspace import staged
 
 
@@ -42,8 +42,8 @@ def remove_frequent_lines(
     no rows give none.
 
     Only hashes are shuffled for counting, after partial aggregation, and hot lines and hosts are salted. Only the
-    texts that hold a frequent line are searched for near copies. All texts move in the join that picks these and in
-    the last one, unless the other side is small enough for a broadcast.
+    texts that hold a frequent line are searched for near copies, and only those that may have one are stored. All texts
+    move in the join that picks the latter and in the last one, unless the other side is small enough for a broadcast.
     """
     text = text_or_empty()
     key = row_key(F.col(host), text)
@@ -74,13 +74,15 @@ def normalised(line: Column) -> Column:
 def _hashed_lines(documents: DataFrame, key: Column, host: Column) -> DataFrame:
     """One row per line that has a letter or number. Its ``length`` includes the line break before it."""
     text = text_or_empty()
-    keyed = computed_once(documents.select("doc_id", "text", host), document=key, host_hash=F.xxhash64(host))
-    lines = keyed.select("document", "host_hash", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    of_document = {"document": key, "host_hash": F.xxhash64(host), "n_chars": F.length(text)}
+    keyed = computed_once(documents.select("doc_id", "text", host), **of_document)
+    lines = keyed.select(*of_document, F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
     return (
         computed_once(lines, form=normalised(F.col("line")))
         .where(F.col("form") != "")
         .select(
             "document",
+            "n_chars",
             "line_no",
             (F.length("line") + (F.col("line_no") > 0).cast("int")).alias("length"),
             F.struct("host_hash", F.xxhash64("form").alias("hash")).alias("line"),
@@ -106,23 +108,17 @@ def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float, ceil
 
 
 def _near_copy_groups(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """For each document in ``found``: its ``n_chars``, its ``group`` within its host, and whether it ``is_first``."""
-    holders = staged(found.select("document", "line.host_hash").distinct(), "line-holders")
+    """For each document in ``found``: its ``group`` within its host, and whether it ``is_first``."""
     # A hash of the row's key stands in for the id, which may be null or shared by different texts.
-    candidates = staged(
-        texts.join(broadcast_if_small(holders), "document").withColumns(
-            {"doc_id": F.xxhash64("document"), "n_chars": F.length(text_or_empty())}
-        ),
-        "holder-texts",
-    )
-    components = near_duplicates(candidates).select("doc_id", "component_id").distinct()
+    doc_id = F.xxhash64("document").alias("doc_id")
+    holders = staged(found.select("document", "line.host_hash").distinct(), "line-holders").select("*", doc_id)
+    linked = near_duplicates(texts.select(doc_id, "text"), among=holders)
+    components = linked.select("doc_id", "component_id").distinct()
     group = F.struct("host_hash", "component_id").alias("group")
-    members = staged(
-        candidates.drop("text").distinct().join(components, "doc_id").select("document", "n_chars", group), "members"
-    )
+    members = staged(holders.join(components, "doc_id").select("document", group), "members")
     first = F.min_by("document.content", nulls_last(F.col("document.doc_id"), F.col("document.content")))
     led = lookup(members, members.groupBy("group").agg(first.alias("first")), "group", "inner")
-    return led.select("document", "n_chars", "group", (F.col("document.content") == F.col("first")).alias("is_first"))
+    return led.select("document", "group", (F.col("document.content") == F.col("first")).alias("is_first"))
 
 
 def _removals(found: DataFrame, hot_lines: DataFrame, min_remaining: float) -> DataFrame:

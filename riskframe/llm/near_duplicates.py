@@ -36,7 +36,9 @@ _SHINGLES_PER_DOCUMENT = 1000
 _LAST_EDGES = 5000
 
 
-def near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), cell_size: int = CELL_DOCUMENTS) -> DataFrame:
+def near_duplicates(
+    documents: DataFrame, minhash: MinHash = MinHash(), cell_size: int = CELL_DOCUMENTS, among: DataFrame | None = None
+) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``documents``.
 
     Words are the runs between ASCII white space, with A-Z lower-cased. ``component_id`` is the least id that a chain
@@ -45,10 +47,14 @@ def near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), cell_siz
     A null, empty or blank text has no shingles and no links. A very long one is sketched and confirmed whole. Rows
     with one id are one document, linked through any of their texts. A row with a null id takes no part: it has no
     component and is kept. Other columns are ignored, and no rows give none.
+
+    With ``among``, only the documents whose ``doc_id`` it holds are grouped and returned. They are picked after
+    sketching, so that the join moves sketches instead of texts.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     sketch = text_function(lambda slices: map(minhash.sketches, slices), SKETCH_FIELDS)
-    sketches = staged(texts.select("doc_id", sketch("text").alias("own")).select("doc_id", "own.*"), "sketches")
+    sketches = texts.select("doc_id", sketch("text").alias("own")).select("doc_id", "own.*")
+    sketches = staged(sketches if among is None else sketches.join(among, "doc_id", "semi"), "sketches")
 
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     shared_fields = (F.first(name).alias(name) for name in ("n_shingles", "bands", "signature"))

@@ -1,12 +1,16 @@
 """Text statistics against plain Python, and boilerplate removal on worked examples."""
 
+import random
 import re
+import uuid
 from collections import Counter
+from string import ascii_lowercase
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskframe import workspace
 from riskframe.llm.line_frequency import judge_quality, remove_frequent_lines
 from riskframe.llm.queries import line_quality
 from riskframe.llm.queries_sql import LINE_QUALITY_SQL
@@ -124,3 +128,13 @@ def test_near_copies_with_null_or_repeated_ids_keep_one_text(spark):
 
 def test_no_rows_give_no_verdicts(spark):
     assert_rows(judge_quality(frame(spark, [], HOSTED)), [])
+
+
+def test_texts_without_near_copies_are_not_stored_again_for_a_shared_footer(spark, monkeypatch, tmp_path):
+    generator = random.Random(0)
+    # Random letters, made up for the test, which no codec can shrink much.
+    bodies = ["".join(generator.choices(ascii_lowercase + " ", k=40_000)) for _ in range(100)]
+    rows = [(doc_id, f"{body}\nfollow us for more", "a") for doc_id, body in enumerate(bodies)]
+    monkeypatch.setattr(workspace, "new_folder", lambda spark, purpose: str(tmp_path / uuid.uuid4().hex))
+    assert_rows(remove_frequent_lines(frame(spark, rows, HOSTED)).select("doc_id", "text"), enumerate(bodies))
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 0.2 * sum(map(len, bodies))

@@ -89,7 +89,8 @@ def _links(sets: DataFrame, texts: DataFrame, minhash: MinHash, cell_size: int)
     crowded = staged(_crowded_buckets(members, verdicts, cell_size), "crowded-buckets")
     if not crowded.isEmpty():
         marked = lookup(members, crowded, "bucket", hot=hot_buckets)
-        members, hot_buckets = _shared_buckets(_with_crowds_split(marked, candidates, minhash))
+        members = _with_crowds_split(marked, candidates, minhash)
+        hot_buckets = hot_keys(members.select("bucket", "count").distinct(), "bucket")
         candidates = staged(_centres(members, hot_buckets).join(candidates.drop("centre"), "doc_id"), "candidates")
         verdicts = staged(_held_against_centres(candidates, minhash), "centre-verdicts")
 
@@ -118,10 +119,11 @@ def _crowded_buckets(members: DataFrame, verdicts: DataFrame, cell_size: int) ->
 
 
 def _with_crowds_split(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """``(doc_id, bucket)`` with buckets of rare shingles in place of those that have a number of ``unsettled``."""
+    """The ``members`` with buckets of rare shingles in place of those that have a number of ``unsettled``."""
     in_crowd = F.col("unsettled").isNotNull()
     crowd = candidates.join(members.where(in_crowd).select("doc_id").distinct(), "doc_id", "semi")
-    return members.where(~in_crowd).select("doc_id", "bucket").union(rare_shingle_buckets(crowd, minhash))
+    split, _ = _shared_buckets(rare_shingle_buckets(crowd, minhash))
+    return staged(members.where(~in_crowd).drop("unsettled").unionByName(split), "bucket-members")
 
 
 def _centres(members: DataFrame, hot_buckets: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.documents import text_function
 from riskframe.llm.minhash import MinHash
 from riskframe.llm.ragged import Ragged
-from riskframe.operators.joins import hot_keys, lookup
+from riskframe.operators.joins import ROWS_PER_SALT, hot_keys, lookup
 from riskframe.workspace import staged
 
 
@@ -53,9 +53,15 @@ def _numbered_sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _shared_shingles(sets: DataFrame) -> DataFrame:
-    """Each use of a shingle that several sets hold, and how many its set has ``from_here`` to the commonest."""
+    """Each use of a shingle that several sets hold, and how many its set has ``from_here`` to the commonest.
+
+    A shingle meets its count once for each block of the sets that hold it, not once for each of them.
+    """
     uses = sets.select("set_no", F.explode("shingles").alias("bucket"))
     counts = staged(uses.groupBy("bucket").count().where(F.col("count") > 1), "shingle-counts")
-    counted = lookup(uses, counts, "bucket", "inner", hot_keys(counts, "bucket"))
+    block = F.pmod(F.xxhash64("set_no"), F.lit(sets.count() // ROWS_PER_SALT + 1)).alias("block")
+    holders = uses.groupBy("bucket", block).agg(F.collect_list("set_no").alias("set_nos"))
+    listed = lookup(holders, counts, "bucket", "inner", hot_keys(counts, "bucket"))
+    counted = listed.select("bucket", "count", F.explode("set_nos").alias("set_no"))
     commonest_first = Window.partitionBy("set_no").orderBy(F.desc("count"), "bucket")
     return counted.select("set_no", "bucket", F.row_number().over(commonest_first).cast("bigint").alias("from_here"))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from riskframe.llm import near_duplicates as grouping
+from riskframe.llm import prefix_filter
 from riskframe.llm.minhash import MinHash
 from riskframe.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from riskframe.llm.prefix_filter import rare_shingle_buckets
@@ -86,6 +87,20 @@ def test_linked_sets_always_share_a_bucket_of_rare_shingles(spark):
     assert all(buckets[a] & buckets[b] for a, b in links)
 
 
+def test_a_shared_passage_is_not_joined_once_for_each_text_that_holds_it(spark, monkeypatch):
+    joined, lookup = [], prefix_filter.lookup
+
+    def recorded(*arguments):
+        joined.append(lookup(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(prefix_filter, "lookup", recorded)
+    passage = " ".join(f"shared{at}" for at in range(100))
+    rows = [(doc_id, passage + "".join(f" own{doc_id}.{at}" for at in range(50))) for doc_id in range(200)]
+    assert tuples(rare_shingle_buckets(documents(spark, rows), MinHash(shingle_words=1))) == []
+    assert sum(table.count() for table in joined) == 100
+
+
 def test_odd_rows_and_pairs_at_the_threshold(spark):
     edge_cases = ["a b c d e", "a b c d e f", "p q r s", "p q r s t", "WORD", "É x", "é x", "", prose(5, 70).upper()]
     rows = odd_rows() + list(enumerate(edge_cases, 200))

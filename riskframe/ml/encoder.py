@@ -20,6 +20,7 @@ from riskframe.operators.loan_features import DURATION_FIELDS
 from riskframe.operators.ordering import running_totals
 from riskframe.operators.profiling import stacked
 from riskframe.schemas import LABEL
+from riskframe.session import keep_generated_code_compiled
 from riskframe.workspace import staged
 
 FEATURE_VECTOR = "_features"
@@ -134,6 +135,7 @@ class TreeEncoderModel(Stage, Model):
         return {"ml_attr": {"attrs": attributes, "num_attrs": len(self.feature_names())}}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        keep_generated_code_compiled(dataset.sparkSession)
         # One loop over all numbers keeps the generated code short enough for the JVM to compile.
         numbers = F.array(*(column(name).cast("double") for name in self.getOrDefault(self.numbers)))
         codes = F.array(*(column(code_of(name)).cast("double") for name in self.coded_names()))

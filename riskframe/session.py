@@ -15,6 +15,19 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+# HotSpot never compiles a method with more bytes of code than this.
+LONGEST_COMPILED_METHOD = 8000
+
+
+def keep_generated_code_compiled(spark: SparkSession) -> None:
+    """Have Spark run a stage operator by operator when its fused code would be too long for the JVM to compile.
+
+    Plans are built when an action runs, so the setting stays in the session. A value that the user chose is left be.
+    """
+    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(METHOD_LIMIT_SETTING, LONGEST_COMPILED_METHOD)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit decides where it runs."""

@@ -60,6 +60,17 @@ def test_thousands_of_levels_stay_apart_without_a_search_for_their_best_set(spar
     assert score(loaded, history).where("Prediction != defaulted").count() <= len(known) / 32
 
 
+@pytest.mark.parametrize(("chosen", "expected"), [(None, "8000"), ("20000", "20000")])
+def test_encoding_avoids_code_too_long_to_compile_unless_the_user_chose_a_limit(spark, setting, chosen, expected):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.unset(name)
+    if chosen:
+        setting(name, chosen)
+    rows = spark.range(2)
+    assert_rows(TreeEncoder().fit(rows).transform(rows).select(vector_to_array(FEATURE_VECTOR)), [([0.0],), ([1.0],)])
+    assert spark.conf.get(name) == expected
+
+
 def jobs(spark, count):
     rows = [(key, f"{key:04d}", "yes" if key else "no") for key in range(count)]
     return frame(spark, rows, "id bigint, job string, foreign_worker string")

@@ -392,6 +392,15 @@ def test_tuning_picks_the_lowest_validation_loss(spark, sample_dir, monkeypatch)
     assert better["validation_logloss"] < worse["validation_logloss"] < math.log(2)
 
 
+@pytest.mark.parametrize(("rows_per_core", "at_once"), [(0, 6), (1000, 6), (500_000, 3), (2_000_000, 1)])
+def test_fewer_fits_run_at_once_as_their_rows_fill_the_memory(spark, monkeypatch, rows_per_core, at_once):
+    sizes, pool = [], search.ThreadPoolExecutor
+    monkeypatch.setattr(search, "ThreadPoolExecutor", lambda size: sizes.append(size) or pool(size))
+    training = spark.range(rows_per_core * spark.sparkContext.defaultParallelism)
+    assert search._side_by_side(training, lambda number: -number, range(8)) == [-number for number in range(8)]
+    assert sizes == [at_once]
+
+
 def test_candidates_include_the_production_settings_and_cover_the_range_of_every_setting():
     candidates = search.candidate_settings(count=5)
     assert Boosting() in candidates

@@ -139,12 +139,22 @@ def cutoffs(scored: DataFrame) -> DataFrame:
     )
 
 
-def _variants(rows: DataFrame, replacements: Mapping[str, Column], *keep: str) -> DataFrame:
-    """Each row as it is, and once for each ``column_name`` with just that value replaced."""
-    changed = F.col("column_name")
-    repeated = rows.withColumn("column_name", F.explode(constant([_UNCHANGED, *replacements], "array<string>")))
+def _scored_variants(model: PipelineModel, rows: DataFrame, replacements: Mapping[str, Column], keep: str) -> DataFrame:
+    """The probability of each row as it is, and for each ``column_name`` with just that value replaced.
+
+    A replacement by an equal value changes nothing, so it shares the score of the row as it is.
+    """
+    every = constant([_UNCHANGED, *replacements], "array<string>")
+    differing = F.array(*(F.when(~F.col(name).eqNullSafe(other), name) for name, other in replacements.items()))
+    changed = F.col("changed")
+    repeated = rows.withColumn("differing", F.array_compact(differing)).withColumn(
+        "changed", F.explode_outer(F.array_prepend("differing", _UNCHANGED))
+    )
     values = (F.when(changed == name, other).otherwise(F.col(name)).alias(name) for name, other in replacements.items())
-    return repeated.select(changed, *keep, *values)
+    names = F.when(changed == _UNCHANGED, F.array_except(every, "differing")).otherwise(F.array(changed))
+    scored = score(model, repeated.select(names.alias("names"), keep, *values))
+    # No list is empty. From a plain explode Catalyst would infer filters on all fields, and run out of memory on them.
+    return scored.select(F.explode_outer("names").alias("column_name"), keep, PROBABILITY)
 
 
 def typical_values(history: DataFrame) -> dict[str, float | str | None]:
@@ -159,12 +169,11 @@ def reasons(model: PipelineModel, applications: DataFrame, typical: Mapping[str,
     Each application must be given once. The field that raises its chance most has ``reason_rank`` 1.
     """
     key, name = "application_id", F.col("column_name")
-    variants = _variants(applications, {field: F.lit(value) for field, value in typical.items()}, key)
+    variants = _scored_variants(model, applications, {field: F.lit(value) for field, value in typical.items()}, key)
     own = Window.partitionBy(key)
     actual, effect = F.max(F.when(name == _UNCHANGED, F.col(PROBABILITY))).over(own), F.col("effect")
     return (
-        score(model, variants)
-        .select(key, name, actual.alias(PROBABILITY), F.col(PROBABILITY).alias("typical_probability"))
+        variants.select(key, name, actual.alias(PROBABILITY), F.col(PROBABILITY).alias("typical_probability"))
         .where(name != _UNCHANGED)
         .withColumn("effect", F.col(PROBABILITY) - F.col("typical_probability"))
         .withColumn("reason_rank", F.row_number().over(own.orderBy(effect.desc(), name)))
@@ -187,11 +196,11 @@ def permutation_importance(
 ) -> DataFrame:
     """How much area under the ROC curve the model loses when each raw column is shuffled.
 
-    Every row is scored once as it is and once per column with that value replaced, all in a single pass.
+    Every row is scored once as it is and once per column whose value is replaced by another, all in a single pass.
     """
     paired = with_donors(holdout.select("application_id", LABEL, *columns), columns, "application_id", seed)
-    variants = _variants(paired, {name: F.col("donor")[name] for name in columns}, LABEL)
-    areas = checkpointed(measures(score(model, variants), by="column_name").select("column_name", "auc"))
+    variants = _scored_variants(model, paired, {name: F.col("donor")[name] for name in columns}, LABEL)
+    areas = checkpointed(measures(variants, by="column_name").select("column_name", "auc"))
 
     importance = F.col("base_auc") - F.col("shuffled_auc")
     one_row_per_column = Window.orderBy(F.desc_nulls_last("importance"), "column_name")

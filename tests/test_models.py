@@ -248,6 +248,17 @@ def test_reasons_are_the_changes_of_the_score_under_typical_values(spark, sample
         assert_rows(both, [(row["application_id"], row[PROBABILITY], row["typical_probability"]) for row in own])
 
 
+def test_values_that_are_already_typical_cost_no_further_score(spark, model, monkeypatch):
+    given = []
+    monkeypatch.setattr(evaluation, "score", lambda model, rows: given.append(rows) or score(model, rows))
+    typical = dict.fromkeys(LOAN_FEATURES) | {"age": 30.0, "credit_history": "repaid"}
+    rows = [{"application_id": 1, "age": 30, "credit_history": "repaid"}, {"application_id": 2, "age": 70}]
+    reasons = records(evaluation.reasons(model, frame(spark, rows, LOAN_APPLICATIONS), typical))
+    assert Counter(row["column_name"] for row in reasons) == dict.fromkeys(LOAN_FEATURES, 2)
+    assert {row["effect"] for row in reasons if row["application_id"] == 1} == {0}
+    assert given[0].count() == 1 + 3
+
+
 def test_fairness_report(spark, sample_dir, already_trained, probabilities):
     statement = f"""
         SELECT DISTINCT ON (application_id) application_id, defaulted, gender, foreign_worker,

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.ml.encoder import FEATURE_VECTOR, TreeEncoder
+from riskframe.ml.leaves import default_probability
 from riskframe.ml.stages import DerivedFeatures, Interactions, SmartImputer
 from riskframe.operators.labels import labelled
 from riskframe.schemas import LABEL, LOAN_FEATURES
@@ -138,9 +138,10 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
     This is a projection, unless a category has so many levels that they must be joined.
     """
-    scored = model.transform(rows.withColumn("_raw", F.struct("*")))
+    *stages, encoder, trees = model.stages
+    slotted = encoder.with_slots(PipelineModel(stages).transform(rows.withColumn("_raw", F.struct("*"))))
     probability = F.col(PROBABILITY)
-    return scored.withColumn(PROBABILITY, vector_to_array(_CLASS_PROBABILITIES)[1]).select(
+    return slotted.withColumn(PROBABILITY, default_probability(trees, encoder.feature_values())).select(
         "_raw.*", (probability > DECISION_THRESHOLD).cast("int").alias(PREDICTION), probability
     )
 

@@ -15,7 +15,7 @@ from riskframe.operators.ordering import SLICE, numbered
 from riskframe.operators.profiling import for_every_column, medians, modes, stacked
 from riskframe.operators.screening import auc, class_distributions
 from riskframe.schemas import LABEL, LOAN_FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
-from riskframe.workspace import cached, checkpointed
+from riskframe.workspace import cached, checkpointed, staged
 
 RISK_BANDS = 10
 # The fields of an application across which decisions are compared.
@@ -84,7 +84,9 @@ def loss_curve(model: PipelineModel, training: DataFrame, holdout: DataFrame) ->
 
 def risk_bands(scored: DataFrame, key: str = "application_id") -> DataFrame:
     """Predicted against observed default in ten bands of equal size, from the riskiest down."""
-    ranked = numbered(scored.select(key, LABEL, PROBABILITY), [F.desc(PROBABILITY), key], "position")
+    # Sorting reads its input twice, first for a sample, and would score every row both times.
+    scores = staged(scored.select(key, LABEL, PROBABILITY), "scores")
+    ranked = numbered(scores, [F.desc(PROBABILITY), key], "position")
     decile = F.expr(f"{RISK_BANDS} * (position - 1) div {max(ranked.count(), 1)} + 1").cast("int")
     bands = ranked.groupBy(decile.alias("decile")).agg(
         F.count("*").alias("application_count"),
